@@ -57,3 +57,21 @@ def rounded_ratio(num: Column, den: Column, digits: int = 2) -> Column:
 def unrounded_ratio(num: Column, den: Column) -> Column:
     """num / den as double; NULL on a zero divisor or NULL operand."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def rounded_ratio_sql(numerator: str, divisor: str, numerator_scale: int = 0) -> str:
+    """DuckDB text of `rounded_ratio` for checks: integer arithmetic only.
+
+    `numerator` is an integer expression worth numerator / 10**numerator_scale;
+    the result is rounded half away from zero to 2 decimals.
+    """
+    m = 10**numerator_scale
+    return (
+        f"(CASE WHEN ({divisor}) IS NULL OR ({divisor}) = 0 OR ({numerator}) IS NULL THEN NULL "
+        f"ELSE CAST(sign({numerator}) * sign({divisor}) * ((200 * abs({numerator}) + {m} * abs({divisor})) "
+        f"// (2 * {m} * abs({divisor}))) AS DOUBLE) / 100 END)"
+    )
+
+
+# Net revenue in units of 1e-4: gross cents times the default share of 66%.
+NET_UNITS_SQL = "(CAST(SUM(offer_price) * 100 AS HUGEINT) * 66)"

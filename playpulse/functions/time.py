@@ -122,3 +122,12 @@ def midnight_of_millis(c: Column | str) -> Column:
 def seconds_of_date(c: Column | str) -> Column:
     """Epoch seconds of the UTC midnight of a date column."""
     return F.unix_date(_col(c)).cast("long") * F.lit(DAY_SECONDS)
+
+
+# DuckDB text for checks: the UTC date of epoch seconds / milliseconds columns.
+def date_of_seconds_sql(col: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(({col}) / 86400) AS INTEGER))"
+
+
+def date_of_millis_sql(col: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(({col}) / 86400000) AS INTEGER))"

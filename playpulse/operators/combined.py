@@ -194,3 +194,97 @@ def kpi_range_summary_b(player_days: DataFrame, payments: DataFrame, rng: DateRa
         monetization.arpu_total_activity(player_days, payments, rng),
         monetization.arppu_total(payments, rng),
     )
+
+
+# ---------------------------------------------------------------- check SQL
+# DuckDB statements over tables registered as views under their own names, for
+# the default range 2023-05-01 .. 2023-05-31, built from the series' own SQL.
+
+
+def _merged_sql(bodies: dict[str, str], types: dict[str, str], order: list[str]) -> str:
+    parts = []
+    for name, body in bodies.items():
+        cols = ", ".join(
+            f"s.{c} AS {c}" if c == name else f"CAST(NULL AS {types[c]}) AS {c}" for c in order
+        )
+        parts.append(f"SELECT s.period, {cols} FROM ({body}) s")
+    union = " UNION ALL ".join(parts)
+    aggs = ", ".join(f"MAX({c}) AS {c}" for c in order)
+    return f"SELECT period, {aggs} FROM ({union}) u GROUP BY period"
+
+
+_TYPES = {
+    "dau": "BIGINT", "mau": "BIGINT", "arpu": "DOUBLE", "arppu": "DOUBLE", "avg_speed": "DOUBLE",
+    "attempts_avg": "DOUBLE", "boosts_received": "BIGINT", "boosts_used": "BIGINT", "cash_earned": "BIGINT",
+    "cash_spent": "BIGINT", "coins_earned": "BIGINT", "coins_spent": "BIGINT", "dau_snapshot": "BIGINT",
+    "dau_activity": "BIGINT",
+}
+
+KPI_DAILY_REPORT_A_SQL = _merged_sql(
+    {
+        "dau": audience.DAU_SNAPSHOT_BODY_SQL,
+        "mau": audience.MAU_ROLLING_SNAPSHOT_BODY_SQL,
+        "arpu": monetization.ARPU_DAILY_SNAPSHOT_BODY_SQL,
+        "arppu": monetization.ARPPU_DAILY_BODY_SQL,
+        "avg_speed": gameplay.AVG_SPEED_A_BODY_SQL,
+        "attempts_avg": gameplay.AVG_ATTEMPTS_BODY_SQL,
+        "boosts_received": economy.BOOSTS_RECEIVED_BY_CURRENCY_BODY_SQL,
+        "boosts_used": economy.BOOSTS_USED_BY_CURRENCY_BODY_SQL,
+        "cash_earned": economy.CASH_EARNED_DAILY_BODY_SQL,
+        "cash_spent": economy.CASH_SPENT_DAILY_BODY_SQL,
+    },
+    _TYPES,
+    REPORT_A_COLUMNS,
+) + " ORDER BY period"
+KPI_DAILY_REPORT_B_SQL = _merged_sql(
+    {
+        "dau": audience.DAU_ACTIVITY_BODY_SQL,
+        "mau": audience.MAU_ROLLING_ACTIVITY_BODY_SQL,
+        "arpu": monetization.ARPU_DAILY_ACTIVITY_BODY_SQL,
+        "arppu": monetization.ARPPU_DAILY_BODY_SQL,
+        "avg_speed": gameplay.AVG_SPEED_B_BODY_SQL,
+        "attempts_avg": gameplay.AVG_ATTEMPTS_BODY_SQL,
+        "boosts_received": economy.BOOSTS_RECEIVED_BY_ITEM_BODY_SQL,
+        "boosts_used": economy.BOOSTS_USED_BY_ITEM_BODY_SQL,
+        "coins_earned": economy.COINS_EARNED_DAILY_BODY_SQL,
+        "coins_spent": economy.COINS_SPENT_DAILY_BODY_SQL,
+    },
+    _TYPES,
+    REPORT_B_COLUMNS,
+) + " ORDER BY period"
+ECONOMY_NET_DAILY_SQL = (
+    "SELECT period, boosts_received, boosts_used, cash_earned, cash_spent, "
+    "COALESCE(boosts_received, 0) - COALESCE(boosts_used, 0) AS boosts_net, "
+    "COALESCE(cash_earned, 0) - COALESCE(cash_spent, 0) AS cash_net FROM ("
+    + _merged_sql(
+        {
+            "boosts_received": economy.BOOSTS_RECEIVED_BY_CURRENCY_BODY_SQL,
+            "boosts_used": economy.BOOSTS_USED_BY_CURRENCY_BODY_SQL,
+            "cash_earned": economy.CASH_EARNED_DAILY_BODY_SQL,
+            "cash_spent": economy.CASH_SPENT_DAILY_BODY_SQL,
+        },
+        _TYPES,
+        ["boosts_received", "boosts_used", "cash_earned", "cash_spent"],
+    )
+    + ") m ORDER BY period"
+)
+PROFILE_RECONCILIATION_DAU_SQL = (
+    f"WITH s AS ({audience.DAU_SNAPSHOT_BODY_SQL}), a AS ({audience.DAU_ACTIVITY_BODY_SQL}) "
+    "SELECT COALESCE(s.period, a.period) AS period, s.dau AS dau_snapshot, a.dau AS dau_activity, "
+    "a.dau - s.dau AS diff FROM s FULL OUTER JOIN a ON s.period = a.period ORDER BY period"
+)
+STICKINESS_DAILY_SQL = (
+    f"WITH d AS ({audience.DAU_ACTIVITY_BODY_SQL}), m AS ({audience.MAU_ROLLING_ACTIVITY_BODY_SQL}) "
+    "SELECT d.period, d.dau, m.mau, CAST(d.dau AS DOUBLE) / m.mau AS stickiness "
+    "FROM d JOIN m ON d.period = m.period WHERE m.mau > 0 ORDER BY period"
+)
+KPI_RANGE_SUMMARY_A_SQL = (
+    "SELECT DATE '2023-05-01' AS period_start, DATE '2023-05-31' AS period_end, m.mau, a.arpu, p.arppu "
+    f"FROM ({audience.MAU_TOTAL_SNAPSHOT_SQL}) m, ({monetization.ARPU_TOTAL_SNAPSHOT_SQL}) a, "
+    f"({monetization.ARPPU_TOTAL_SQL}) p"
+)
+KPI_RANGE_SUMMARY_B_SQL = (
+    "SELECT DATE '2023-05-01' AS period_start, DATE '2023-05-31' AS period_end, m.mau, a.arpu, p.arppu "
+    f"FROM ({audience.MAU_TOTAL_ACTIVITY_SQL}) m, ({monetization.ARPU_TOTAL_ACTIVITY_SQL}) a, "
+    f"({monetization.ARPPU_TOTAL_SQL}) p"
+)

@@ -16,7 +16,7 @@ from playpulse.functions.payload import (
     payload_cost,
     payload_currency,
 )
-from playpulse.functions.time import DateRange, as_range, date_of_millis
+from playpulse.functions.time import date_of_millis_sql, DateRange, as_range, date_of_millis
 
 # Movement codes of boosters granted and consumed; the `.Unlimited` codes count as one.
 BOOST_IN = "BoostIn"
@@ -163,3 +163,76 @@ def payload_cost_quality(raw_events: DataFrame, rng: DateRange | None = None) ->
         F.count("*").alias("purchases"), F.count(payload_cost()).alias("readable")
     )
     return _series(quality.withColumn("unreadable", F.col("purchases") - F.col("readable")))
+
+
+# ---------------------------------------------------------------- check SQL
+# DuckDB statements over tables registered as views under their own names, for
+# the default range 2023-05-01 .. 2023-05-31.
+
+_IN_RANGE = "day BETWEEN 1682899200 AND 1685491200"
+_P_MS = date_of_millis_sql("event_time")
+COST_SQL = "TRY_CAST(regexp_extract(parameters, '\"cost\":([0-9]*)', 1) AS INTEGER)"
+CURRENCY_SQL = (
+    "(CASE WHEN regexp_matches(parameters, '\"currency\":\"([^/\"]*?)\"') "
+    "THEN regexp_extract(parameters, '\"currency\":\"([^/\"]*?)\"', 1) END)"
+)
+GRANT_SQL = "lower(parameters) LIKE '%currency_given%'"
+_PURCHASES = f"{_IN_RANGE} AND event_type = 'purchase'"
+
+
+def _daily_sum_sql(table: str, value: str, where: str, name: str) -> str:
+    return (
+        f"SELECT {_P_MS} AS period, CAST(SUM({value}) AS BIGINT) AS {name} FROM {table} "
+        f"WHERE {_IN_RANGE}{where} GROUP BY 1"
+    )
+
+
+BOOSTS_RECEIVED_BY_CURRENCY_BODY_SQL = _daily_sum_sql(
+    "currency_stream",
+    "CASE WHEN currency = 'BoostIn.Unlimited' THEN 1 ELSE quantity END",
+    " AND currency IN ('BoostIn', 'BoostIn.Unlimited')",
+    "boosts_received",
+)
+BOOSTS_USED_BY_CURRENCY_BODY_SQL = _daily_sum_sql(
+    "currency_stream",
+    "CASE WHEN currency = 'BoostOut.Unlimited' THEN 1 ELSE quantity END",
+    " AND currency IN ('BoostOut', 'BoostOut.Unlimited')",
+    "boosts_used",
+)
+_ITEM_RULE = "CASE WHEN lower(item) LIKE '%unlimited%' THEN 1 ELSE quantity END"
+BOOSTS_RECEIVED_BY_ITEM_BODY_SQL = _daily_sum_sql("currency_stream", _ITEM_RULE, " AND currency = 'BoostIn'", "boosts_received")
+BOOSTS_USED_BY_ITEM_BODY_SQL = _daily_sum_sql("currency_stream", _ITEM_RULE, " AND currency = 'BoostOut'", "boosts_used")
+CASH_EARNED_DAILY_BODY_SQL = _daily_sum_sql("cash_earned", "amount", "", "cash_earned")
+CASH_SPENT_DAILY_BODY_SQL = _daily_sum_sql("cash_spent", "free_cash", "", "cash_spent")
+COINS_EARNED_DAILY_BODY_SQL = _daily_sum_sql(
+    "raw_events", COST_SQL, f" AND event_type = 'purchase' AND {GRANT_SQL}", "coins_earned"
+)
+COINS_SPENT_DAILY_BODY_SQL = _daily_sum_sql(
+    "raw_events",
+    COST_SQL,
+    " AND event_type = 'purchase' AND regexp_extract(parameters, '\"currency\":\"([^/\"]*?)\"', 1) IN ('Coins', 'RealCoins')",
+    "coins_spent",
+)
+BOOSTS_RECEIVED_BY_CURRENCY_SQL = BOOSTS_RECEIVED_BY_CURRENCY_BODY_SQL + " ORDER BY period"
+BOOSTS_USED_BY_CURRENCY_SQL = BOOSTS_USED_BY_CURRENCY_BODY_SQL + " ORDER BY period"
+BOOSTS_RECEIVED_BY_ITEM_SQL = BOOSTS_RECEIVED_BY_ITEM_BODY_SQL + " ORDER BY period"
+BOOSTS_USED_BY_ITEM_SQL = BOOSTS_USED_BY_ITEM_BODY_SQL + " ORDER BY period"
+CASH_EARNED_DAILY_SQL = CASH_EARNED_DAILY_BODY_SQL + " ORDER BY period"
+CASH_SPENT_DAILY_SQL = CASH_SPENT_DAILY_BODY_SQL + " ORDER BY period"
+COINS_EARNED_DAILY_SQL = COINS_EARNED_DAILY_BODY_SQL + " ORDER BY period"
+COINS_SPENT_DAILY_SQL = COINS_SPENT_DAILY_BODY_SQL + " ORDER BY period"
+BOOSTER_FLOW_BY_ITEM_SQL = (
+    f"SELECT {_P_MS} AS period, item, "
+    f"CAST(SUM(CASE WHEN currency = 'BoostIn' THEN {_ITEM_RULE} END) AS BIGINT) AS received, "
+    f"CAST(SUM(CASE WHEN currency = 'BoostOut' THEN {_ITEM_RULE} END) AS BIGINT) AS used "
+    f"FROM currency_stream WHERE {_IN_RANGE} AND currency IN ('BoostIn', 'BoostOut') GROUP BY 1, 2 ORDER BY period, item"
+)
+COINS_FLOW_BY_CURRENCY_SQL = (
+    f"SELECT {_P_MS} AS period, {CURRENCY_SQL} AS currency, COUNT(*) AS events, "
+    f"CAST(SUM({COST_SQL}) AS BIGINT) AS cost_sum FROM raw_events WHERE {_PURCHASES} "
+    "GROUP BY 1, 2 ORDER BY period, currency"
+)
+PAYLOAD_COST_QUALITY_SQL = (
+    f"SELECT {_P_MS} AS period, COUNT(*) AS purchases, COUNT({COST_SQL}) AS readable, "
+    f"COUNT(*) - COUNT({COST_SQL}) AS unreadable FROM raw_events WHERE {_PURCHASES} GROUP BY 1 ORDER BY period"
+)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.functions.numeric import rounded_ratio, unrounded_ratio
-from playpulse.functions.time import DateRange, as_range, date_of_millis
+from playpulse.functions.numeric import rounded_ratio, rounded_ratio_sql, unrounded_ratio
+from playpulse.functions.time import date_of_millis_sql, DateRange, as_range, date_of_millis
 
 # Completion outcome names of the first and second game profile.
 COMPLETIONS_A = ("Level.Complete", "Chains.Level.Complete")
@@ -79,3 +79,38 @@ def level_attempts_summary(attempts: DataFrame, rng: DateRange | None = None, co
     return per_level.withColumn(
         "completion_rate", unrounded_ratio(F.col("completions"), F.col("attempts"))
     ).orderBy("level")
+
+
+# ---------------------------------------------------------------- check SQL
+# DuckDB statements over tables registered as views under their own names, for
+# the default range 2023-05-01 .. 2023-05-31.
+
+_IN_RANGE = "day BETWEEN 1682899200 AND 1685491200"
+_P_MS = date_of_millis_sql("event_time")
+
+
+def _mean_sql(where: str, name: str) -> str:
+    return (
+        f"WITH g AS (SELECT event_user, {_P_MS} AS period, COUNT(level) AS n FROM attempts "
+        f"WHERE {_IN_RANGE}{where} GROUP BY 1, 2) "
+        f"SELECT period, {rounded_ratio_sql('SUM(n)', 'COUNT(*)', 0)} AS {name} FROM g GROUP BY period"
+    )
+
+
+AVG_SPEED_A_BODY_SQL = _mean_sql(" AND name IN ('Level.Complete', 'Chains.Level.Complete')", "avg_speed")
+AVG_SPEED_A_SQL = AVG_SPEED_A_BODY_SQL + " ORDER BY period"
+AVG_SPEED_B_BODY_SQL = _mean_sql(" AND name = 'Level.LevelComplete'", "avg_speed")
+AVG_SPEED_B_SQL = AVG_SPEED_B_BODY_SQL + " ORDER BY period"
+AVG_ATTEMPTS_BODY_SQL = _mean_sql("", "attempts_avg")
+AVG_ATTEMPTS_SQL = AVG_ATTEMPTS_BODY_SQL + " ORDER BY period"
+ATTEMPT_COUNTS_BY_NAME_SQL = (
+    f"SELECT {_P_MS} AS period, name, COUNT(*) AS attempts, COUNT(level) AS levels, "
+    f"COUNT(DISTINCT event_user) AS players FROM attempts WHERE {_IN_RANGE} GROUP BY 1, 2 ORDER BY period, name"
+)
+LEVEL_ATTEMPTS_SUMMARY_SQL = (
+    "SELECT level, COUNT(*) AS attempts, "
+    "COUNT(*) FILTER (WHERE name IN ('Level.Complete', 'Chains.Level.Complete', 'Level.LevelComplete')) AS completions, "
+    "COUNT(DISTINCT event_user) AS players, "
+    "CAST(COUNT(*) FILTER (WHERE name IN ('Level.Complete', 'Chains.Level.Complete', 'Level.LevelComplete')) AS DOUBLE) "
+    f"/ COUNT(*) AS completion_rate FROM attempts WHERE {_IN_RANGE} AND level IS NOT NULL GROUP BY level ORDER BY level"
+)

@@ -42,3 +42,13 @@ def clean_events(raw_events: DataFrame) -> DataFrame:
     """
     valid = raw_events.where(~invalid_event()).select(*RAW_EVENT_COLUMNS)
     return valid.dropDuplicates(["day", "event_id"])
+
+
+# ---------------------------------------------------------------- check SQL
+# DuckDB statement over raw_events registered as a view: the clean events.
+
+INGEST_RAW_EVENTS_SQL = (
+    "SELECT DISTINCT event_id, event_user, day, event_time, event_type, parameters FROM raw_events "
+    "WHERE event_id IS NOT NULL AND day IS NOT NULL AND event_time IS NOT NULL AND day % 86400 = 0 "
+    "AND day >= CAST(floor(event_time / 86400000) AS BIGINT) * 86400"
+)

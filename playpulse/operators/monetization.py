@@ -18,10 +18,12 @@ from playpulse.functions.numeric import (
     GROSS_TYPE,
     gross_sum,
     net_of,
+    NET_UNITS_SQL,
     rounded_ratio,
+    rounded_ratio_sql,
     unrounded_ratio,
 )
-from playpulse.functions.time import DateRange, as_range, date_of_seconds
+from playpulse.functions.time import date_of_seconds_sql, DateRange, as_range, date_of_seconds
 from playpulse.operators import audience
 
 
@@ -199,3 +201,77 @@ def top_payers(payments: DataFrame, rng: DateRange | None = None, k: int = 10) -
     return ranked.select("event_user", F.col("gross").cast(GROSS_TYPE).alias("gross"), "payments", "rank").orderBy(
         "rank", "event_user"
     )
+
+
+# ---------------------------------------------------------------- check SQL
+# DuckDB statements over tables registered as views under their own names, for
+# the default range 2023-05-01 .. 2023-05-31 and share 0.66; ratios use integer
+# arithmetic so that the rounding of ties is exact.
+
+_IN_RANGE = "day BETWEEN 1682899200 AND 1685491200"
+_P_DAY = date_of_seconds_sql("day")
+_NET_EXACT = "CAST(CAST(SUM(offer_price) AS DECIMAL(30, 2)) * 0.66 AS DECIMAL(38, 4))"
+
+NET_REVENUE_DAILY_BODY_SQL = (
+    f"SELECT {_P_DAY} AS period, COUNT(*) AS payments, COUNT(DISTINCT event_user) AS payers, "
+    f"CAST(SUM(offer_price) AS DECIMAL(38, 2)) AS gross, {_NET_EXACT} AS net FROM payments "
+    f"WHERE {_IN_RANGE} GROUP BY 1"
+)
+NET_REVENUE_DAILY_SQL = NET_REVENUE_DAILY_BODY_SQL + " ORDER BY period"
+_REVENUE_TOTAL = f"SELECT {NET_UNITS_SQL} AS x FROM payments WHERE {_IN_RANGE}"
+_REVENUE_DAILY = f"SELECT {_P_DAY} AS period, {NET_UNITS_SQL} AS x FROM payments WHERE {_IN_RANGE} GROUP BY 1"
+
+ARPU_TOTAL_SNAPSHOT_SQL = (
+    f"WITH r AS ({_REVENUE_TOTAL}), m AS ({audience.MAU_TOTAL_SNAPSHOT_SQL}) "
+    f"SELECT {rounded_ratio_sql('r.x', 'm.mau', 4)} AS arpu FROM r, m"
+)
+ARPU_TOTAL_ACTIVITY_SQL = (
+    f"WITH r AS ({_REVENUE_TOTAL}), m AS ({audience.MAU_TOTAL_ACTIVITY_SQL}) "
+    f"SELECT {rounded_ratio_sql('r.x', 'm.mau', 4)} AS arpu FROM r, m"
+)
+ARPU_DAILY_SNAPSHOT_BODY_SQL = (
+    f"WITH dau AS ({audience.DAU_SNAPSHOT_BODY_SQL}), rev AS ({_REVENUE_DAILY}) "
+    f"SELECT dau.period, {rounded_ratio_sql('rev.x', 'dau.dau', 4)} AS arpu "
+    "FROM dau LEFT JOIN rev ON dau.period = rev.period"
+)
+ARPU_DAILY_SNAPSHOT_SQL = ARPU_DAILY_SNAPSHOT_BODY_SQL + " ORDER BY period"
+ARPU_DAILY_ACTIVITY_BODY_SQL = (
+    f"WITH dau AS ({audience.DAU_ACTIVITY_BODY_SQL}), rev AS ({_REVENUE_DAILY}) "
+    f"SELECT dau.period, {rounded_ratio_sql('rev.x', 'dau.dau', 4)} AS arpu "
+    "FROM dau LEFT JOIN rev ON dau.period = rev.period"
+)
+ARPU_DAILY_ACTIVITY_SQL = ARPU_DAILY_ACTIVITY_BODY_SQL + " ORDER BY period"
+ARPPU_TOTAL_SQL = (
+    f"SELECT {rounded_ratio_sql(NET_UNITS_SQL, 'COUNT(DISTINCT event_user)', 4)} AS arppu "
+    f"FROM payments WHERE {_IN_RANGE}"
+)
+ARPPU_DAILY_BODY_SQL = (
+    f"SELECT {_P_DAY} AS period, {rounded_ratio_sql(NET_UNITS_SQL, 'COUNT(DISTINCT event_user)', 4)} AS arppu "
+    f"FROM payments WHERE {_IN_RANGE} GROUP BY 1"
+)
+ARPPU_DAILY_SQL = ARPPU_DAILY_BODY_SQL + " ORDER BY period"
+PAYER_CONVERSION_DAILY_SQL = (
+    f"WITH dau AS ({audience.DAU_ACTIVITY_BODY_SQL}), "
+    f"p AS (SELECT {_P_DAY} AS period, COUNT(DISTINCT event_user) AS payers FROM payments WHERE {_IN_RANGE} GROUP BY 1) "
+    "SELECT dau.period, dau.dau, COALESCE(p.payers, 0) AS payers, "
+    "CAST(COALESCE(p.payers, 0) AS DOUBLE) / dau.dau AS conversion "
+    "FROM dau LEFT JOIN p ON dau.period = p.period WHERE dau.dau > 0 ORDER BY period"
+)
+PAYER_REVENUE_SQL = (
+    "SELECT event_user, COUNT(*) AS payments, CAST(SUM(offer_price) AS DECIMAL(38, 2)) AS gross, "
+    f"{_NET_EXACT} AS net, {date_of_seconds_sql('MIN(day)')} AS first_day, "
+    f"{date_of_seconds_sql('MAX(day)')} AS last_day FROM payments "
+    f"WHERE {_IN_RANGE} AND event_user IS NOT NULL GROUP BY event_user"
+)
+REVENUE_BY_PRICE_POINT_SQL = (
+    f"SELECT {_P_DAY} AS period, offer_price, COUNT(*) AS purchases, COUNT(DISTINCT event_user) AS payers, "
+    "CAST(offer_price * COUNT(*) AS DECIMAL(38, 2)) AS gross FROM payments "
+    f"WHERE {_IN_RANGE} GROUP BY 1, 2 ORDER BY period, offer_price"
+)
+TOP_PAYERS_SQL = (
+    "WITH g AS (SELECT event_user, SUM(offer_price) AS gross, COUNT(*) AS payments FROM payments "
+    f"WHERE {_IN_RANGE} AND event_user IS NOT NULL GROUP BY event_user HAVING SUM(offer_price) IS NOT NULL), "
+    "r AS (SELECT event_user, gross, payments, 1 + (SELECT COUNT(*) FROM g h WHERE h.gross > g.gross) AS rank FROM g) "
+    "SELECT event_user, CAST(gross AS DECIMAL(38, 2)) AS gross, payments, CAST(rank AS INTEGER) AS rank "
+    "FROM r WHERE rank <= 10 ORDER BY rank, event_user"
+)

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.functions.numeric import DEFAULT_SHARE, gross_sum, net_of, rounded_ratio
+from playpulse.functions.numeric import DEFAULT_SHARE, NET_UNITS_SQL, gross_sum, net_of, rounded_ratio, rounded_ratio_sql
 from playpulse.functions.time import date_of_millis, date_of_seconds, epoch_seconds
 
 
@@ -60,3 +60,21 @@ def monthly_totals(
         rounded_ratio(F.col("net"), mau_col).alias("arpu"),
         rounded_ratio(F.col("net"), F.col("payers")).alias("arppu"),
     ).orderBy("month")
+
+
+# ---------------------------------------------------------------- check SQL
+# DuckDB statement over tables registered as views under their own names: for
+# each month of a storage day, filter the activity and payments of that month.
+
+KPI_MONTHLY_BACKFILL_SQL = (
+    "WITH months AS (SELECT DISTINCT CAST(date_trunc('month', "
+    "DATE '1970-01-01' + CAST(floor(day / 86400) AS INTEGER)) AS DATE) AS month FROM player_days), "
+    "bounds AS (SELECT month, CAST(epoch(month) AS BIGINT) AS lo, "
+    "CAST(epoch(CAST(month + INTERVAL 1 MONTH AS DATE)) AS BIGINT) AS hi FROM months), "
+    "m AS (SELECT b.month, COUNT(DISTINCT x.event_user) AS mau FROM bounds b LEFT JOIN player_days x "
+    "ON x.last_active >= b.lo * 1000 AND x.last_active < b.hi * 1000 GROUP BY b.month), "
+    f"r AS (SELECT b.month, {NET_UNITS_SQL} AS x, COUNT(DISTINCT p.event_user) AS payers "
+    "FROM bounds b LEFT JOIN payments p ON p.day >= b.lo AND p.day < b.hi GROUP BY b.month) "
+    f"SELECT m.month, m.mau, {rounded_ratio_sql('r.x', 'm.mau', 4)} AS arpu, "
+    f"{rounded_ratio_sql('r.x', 'r.payers', 4)} AS arppu FROM m JOIN r ON m.month = r.month ORDER BY month"
+)

@@ -123,3 +123,35 @@ def latest_hour_below(snapshots: DataFrame, limit: int | None) -> DataFrame:
     """One-row frame: the largest snapshot stamp, below `limit` when given."""
     hours = snapshots if limit is None else snapshots.where(F.col("hour") < limit)
     return hours.agg(F.max("hour").alias("hour"))
+
+
+# ---------------------------------------------------------------- check SQL
+# DuckDB statements over tables registered as views under their own names.
+
+BUILD_PLAYER_DAYS_SQL = (
+    "SELECT event_user, CAST(floor(event_time / 86400000) AS BIGINT) * 86400 AS day, "
+    "MAX(event_time) AS last_active FROM raw_events "
+    "WHERE event_user IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2"
+)
+# Snapshots describing 2023-05-01 .. 2023-05-31: stamps 2023-05-02 .. 2023-06-01.
+BUILD_PLAYER_SNAPSHOTS_SQL = (
+    "WITH stamps AS (SELECT 1682985600 + i * 86400 AS n FROM range(31) t(i)) "
+    "SELECT x.event_user, s.n AS hour, MAX(x.last_active) AS last_active FROM stamps s "
+    "JOIN player_days x ON x.last_active < s.n * 1000 WHERE x.event_user IS NOT NULL GROUP BY 1, 2"
+)
+APPEND_PLAYER_SNAPSHOTS_SQL = (
+    "WITH h AS (SELECT MAX(hour) AS h FROM player_snapshots), "
+    "c AS (SELECT s.event_user, s.last_active FROM player_snapshots s, h WHERE s.hour = h.h "
+    "UNION ALL SELECT p.event_user, p.last_active FROM player_days p, h WHERE p.event_user IS NOT NULL "
+    "AND p.last_active >= h.h * 1000 AND p.last_active < (h.h + 86400) * 1000) "
+    "SELECT c.event_user, h.h + 86400 AS hour, MAX(c.last_active) AS last_active FROM c, h "
+    "WHERE c.event_user IS NOT NULL GROUP BY c.event_user, h.h"
+)
+UPSERT_PLAYER_DAYS_SQL = (
+    "WITH b AS (SELECT event_user, CAST(floor(event_time / 86400000) AS BIGINT) * 86400 AS day, "
+    "event_time AS last_active FROM raw_events WHERE day = (SELECT MAX(day) FROM raw_events) "
+    "AND event_user IS NOT NULL AND event_time IS NOT NULL), "
+    "t AS (SELECT event_user, day, last_active FROM player_days WHERE event_user IS NOT NULL) "
+    "SELECT event_user, day, MAX(last_active) AS last_active FROM (SELECT * FROM t UNION ALL SELECT * FROM b) u "
+    "GROUP BY 1, 2"
+)

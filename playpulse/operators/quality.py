@@ -8,7 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.functions.time import DAY_SECONDS as D, DateRange, as_range, date_of_seconds, floor_div, midnight_of_millis
+from playpulse.functions.time import (
+    DAY_SECONDS as D,
+    DateRange,
+    as_range,
+    date_of_seconds,
+    date_of_seconds_sql,
+    floor_div,
+    midnight_of_millis,
+)
 
 
 @dataclass(frozen=True)
@@ -100,3 +108,50 @@ def late_arrival_summary(tables: dict[str, DataFrame], rng: DateRange | None = N
             ).select(F.lit(name).alias("table_name"), "period", "filed", "late", "max_lag")
         )
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", "period")
+
+
+# ---------------------------------------------------------------- check SQL
+# DuckDB statements over tables registered as views under their own names.
+
+
+def _event_midnight_sql(col: str) -> str:
+    return f"(CAST(floor(({col}) / 86400000) AS BIGINT) * 86400)"
+
+
+def _late_sql(name: str, event_col: str) -> str:
+    lag = f"CAST(floor((day - {_event_midnight_sql(event_col)}) / 86400) AS BIGINT)"
+    return (
+        f"SELECT '{name}' AS table_name, {date_of_seconds_sql('day')} AS period, COUNT(*) AS filed, "
+        f"COUNT(*) FILTER (WHERE {lag} > 0) AS late, MAX({lag}) AS max_lag FROM {name} "
+        "WHERE day BETWEEN 1682899200 AND 1685491200 GROUP BY 2"
+    )
+
+
+LATE_ARRIVAL_SUMMARY_SQL = (
+    " UNION ALL ".join(_late_sql(name, col) for name, col in LATE_TABLES) + " ORDER BY table_name, period"
+)
+
+
+def _checks_sql(spec: TableChecks) -> str:
+    total = f"(SELECT COUNT(*) FROM {spec.name})"
+    rows = [
+        ("null_user", f"(SELECT COUNT(*) FROM {spec.name} WHERE event_user IS NULL)"),
+        ("repeated", f"({total} - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {spec.name})))"),
+        ("misaligned", f"(SELECT COUNT(*) FROM {spec.name} WHERE {spec.storage} % 86400 <> 0)"),
+    ]
+    if spec.event_time is not None:
+        mid = _event_midnight_sql(spec.event_time)
+        rows.append(("late", f"(SELECT COUNT(*) FROM {spec.name} WHERE {spec.storage} > {mid})"))
+        rows.append(("early", f"(SELECT COUNT(*) FROM {spec.name} WHERE {spec.storage} < {mid})"))
+    for check_name, column in spec.measures:
+        rows.append((check_name, f"(SELECT COUNT(*) FROM {spec.name} WHERE {column} IS NULL)"))
+    return " UNION ALL ".join(
+        f"SELECT '{spec.name}' AS table_name, '{c}' AS check_name, CAST({v} AS BIGINT) AS failing, "
+        f"CAST({total} AS BIGINT) AS total_rows"
+        for c, v in rows
+    )
+
+
+VALIDATE_GAME_TABLES_SQL = (
+    " UNION ALL ".join(_checks_sql(spec) for spec in TABLE_CHECKS) + " ORDER BY table_name, check_name"
+)

@@ -111,6 +111,16 @@ def batch_storage_days(raw_events: DataFrame, days: list[str] | None) -> DataFra
     return raw_events.join(F.broadcast(latest), F.col("day") == F.col("_latest"), "left_semi")
 
 
+def adopt_player_days(spark: SparkSession, source: str, out: str) -> None:
+    """Start a merge target at `out` from a player_days table: one row per (player, day).
+
+    Repeated rows collapse and NULL players drop, the shape every later merge keeps.
+    """
+    days = read_table(spark, source, "player_days").where(F.col("event_user").isNotNull())
+    keyed = days.groupBy("event_user", "day").agg(F.max("last_active").alias("last_active"))
+    storage.overwrite_partitions(keyed, table_path(out, "player_days"), "day")
+
+
 def copy_table(spark: SparkSession, source: str, out: str, name: str, partition_col: str) -> None:
     """Copy a table into `out` as a folder partitioned by `partition_col`."""
     storage.overwrite_partitions(read_table(spark, source, name), table_path(out, name), partition_col)

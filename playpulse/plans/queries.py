@@ -293,10 +293,10 @@ def append_player_snapshots(spark: SparkSession, base: str, out: str | None = No
 
 
 def upsert_player_days(spark: SparkSession, base: str, out: str | None = None, days: list[str] | None = None) -> DataFrame:
-    """Copy player_days to a working folder, merge the latest storage day of raw events into it in place."""
+    """Adopt player_days as a merge target in a working folder, merge raw events of `days` into it in place."""
     out = _out(spark, out, "upsert")
     if not storage.path_exists(spark, table_path(out, "player_days")):
-        jobs.copy_table(spark, base, out, "player_days", "day")
+        jobs.adopt_player_days(spark, base, out)
     batch = jobs.batch_storage_days(read_table(spark, base, "raw_events"), days)
     jobs.upsert_player_days(spark, out, batch)
     return read_table(spark, out, "player_days")

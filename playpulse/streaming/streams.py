@@ -224,3 +224,33 @@ def read_aggregate(spark: SparkSession, out: str, job: str) -> DataFrame:
     if job == "revenue_daily":
         return revenue_from_state(df)
     return df.orderBy("period")
+
+
+# ---------------------------------------------------------------- check SQL
+# DuckDB statements of the final results once the whole table has streamed, over
+# tables registered as views under their own names.
+
+_P_MS = "(DATE '1970-01-01' + CAST(floor(event_time / 86400000) AS INTEGER))"
+STREAM_DAU_EVENTS_SQL = (
+    f"SELECT {_P_MS} AS period, COUNT(DISTINCT event_user) AS dau FROM raw_events GROUP BY 1 ORDER BY period"
+)
+STREAM_COINS_DAILY_SQL = (
+    f"SELECT {_P_MS} AS period, "
+    f"CAST(SUM(CASE WHEN {economy.GRANT_SQL} THEN {economy.COST_SQL} END) AS BIGINT) AS coins_earned, "
+    f"CAST(SUM(CASE WHEN {economy.CURRENCY_SQL} IN ('Coins', 'RealCoins') THEN {economy.COST_SQL} END) AS BIGINT) "
+    "AS coins_spent FROM raw_events WHERE event_type = 'purchase' GROUP BY 1 ORDER BY period"
+)
+STREAM_BOOSTS_DAILY_SQL = (
+    f"SELECT {_P_MS} AS period, "
+    "CAST(SUM(CASE WHEN currency = 'BoostIn.Unlimited' THEN 1 WHEN currency = 'BoostIn' THEN quantity END) AS BIGINT) "
+    "AS boosts_received, "
+    "CAST(SUM(CASE WHEN currency = 'BoostOut.Unlimited' THEN 1 WHEN currency = 'BoostOut' THEN quantity END) AS BIGINT) "
+    "AS boosts_used FROM currency_stream "
+    "WHERE currency IN ('BoostIn', 'BoostIn.Unlimited', 'BoostOut', 'BoostOut.Unlimited') GROUP BY 1 ORDER BY period"
+)
+STREAM_REVENUE_DAILY_SQL = (
+    "SELECT (DATE '1970-01-01' + CAST(floor(day / 86400) AS INTEGER)) AS period, COUNT(*) AS payments, "
+    "COUNT(DISTINCT event_user) AS payers, CAST(SUM(offer_price) AS DECIMAL(38, 2)) AS gross, "
+    "CAST(CAST(SUM(offer_price) AS DECIMAL(30, 2)) * 0.66 AS DECIMAL(38, 4)) AS net FROM payments "
+    "GROUP BY 1 ORDER BY period"
+)
