@@ -43,6 +43,10 @@ def read_clean_events(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(RAW_EVENTS).parquet(table_path(out, CLEAN_EVENTS)).select(*RAW_EVENTS.fieldNames())
 
 
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(RAW_EVENTS).parquet(table_path(out, QUARANTINE)).select(*RAW_EVENTS.fieldNames())
+
+
 # ---------------------------------------------------------------- player tables
 
 
