@@ -87,6 +87,21 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None
     )
 
 
+def write_staging(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write `df` whole to a staging folder, partitioned, ending with a success marker.
+
+    Dynamic partition overwrite leaves no marker at the folder root, so staging
+    copies use a static overwrite: the folder belongs to the job and is replaced
+    as a whole.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
 def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -98,10 +113,13 @@ def staged_replace(spark: SparkSession, merged: DataFrame, target: str, staging:
     complete staging copy is then swapped into the target. After a stop, rerun
     with the same `staging`: a complete copy is reused (it already holds the old
     rows it merged), an incomplete one is rewritten while the target is still
-    untouched. The staging folder is removed once the swap is done.
+    untouched. A staging copy this call wrote is removed once the swap is done;
+    one left by an earlier run is kept, since this run did not make it.
     """
-    if not is_complete(spark, staging):
-        overwrite_partitions(merged, staging, *partition_cols)
+    wrote = not is_complete(spark, staging)
+    if wrote:
+        write_staging(merged, staging, *partition_cols)
     staged = spark.read.schema(merged.schema).parquet(staging)
     overwrite_partitions(staged.select(*merged.columns), target, *partition_cols)
-    remove_own(spark, staging)
+    if wrote:
+        remove_own(spark, staging)

@@ -88,11 +88,13 @@ def test_upsert_finishes_from_a_complete_staging_copy(spark, base):
     current = read_table(spark, target, "player_days")
     merged = players.merge_player_days(current, raw)
     # A stop after the staging write and before the swap: only the copy exists.
-    storage.overwrite_partitions(merged, staging, "day")
+    storage.write_staging(merged, staging, "day")
+    assert storage.is_complete(spark, staging)
     jobs.upsert_player_days(spark, target, raw, staging=staging)
     expected = rows_of_spark(players.merge_player_days(read_table(spark, base, "player_days"), raw))
     assert_same_rows(rows_of_spark(read_table(spark, target, "player_days")), expected)
-    assert not storage.path_exists(spark, staging)
+    # The copy came from the stopped run, so the resumed one leaves it in place.
+    assert storage.is_complete(spark, staging)
 
 
 def test_monthly_backfill_resumes_with_unfinished_months(spark, base, out):
