@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import gross_sum, net_of
 from playpulse.functions.time import DAY_SECONDS as D, DateRange, as_range, date_of_millis, date_of_seconds, floor_div
+from playpulse.operators.audience import rolling_distinct_unordered
 from playpulse.operators.monetization import payments_in_range
 
 RSD = 0.01
 SKETCH_LG_K = 16
+# Distinct offsets of storage days from midnight handled with sketches.
+MAX_GRIDS = 4
 
 
 def _approx_distinct(col: str):
@@ -59,21 +62,31 @@ def mau_rolling_activity_approx(player_days: DataFrame, rng: DateRange | None =
     only offset is 0), one sketch per bucket is built with a map-side partial
     aggregate, and each point unions the `days` sketches that make its window.
     Which points get a row is decided exactly, by row counts per bucket.
+
+    Each grid costs one pass over the rows, so when storage days sit at more
+    than MAX_GRIDS offsets from midnight the exact sweep answers instead.
     """
     rng = as_range(rng)
     day = F.col("day")
     points = player_days.where(day.between(rng.start_s, rng.end_s)).select(day.alias("p")).distinct()
-    # At most one offset per second of a day: a bounded broadcast.
-    offsets = F.broadcast(points.select(F.pmod("p", F.lit(D)).alias("o")).distinct())
+    found = points.select(F.pmod("p", F.lit(D)).alias("o")).distinct().limit(MAX_GRIDS + 1).collect()
+    grids = [int(r["o"]) for r in found]
+    if len(grids) > MAX_GRIDS:
+        exact = rolling_distinct_unordered(player_days, rng, days, "mau")
+        return exact.select("period", F.col("mau").cast("double").alias("mau")).orderBy("period")
+    if not grids:
+        grids = [0]
 
     la = F.col("last_active")
     lo_ms = (rng.start_s - (days - 1) * D) * 1000
     hi_ms = (rng.end_s + D) * 1000
-    rows = player_days.where((la >= lo_ms) & (la < hi_ms)).select("event_user", floor_div("last_active", 1000).alias("s"))
-    sketches = (
-        rows.crossJoin(offsets)
-        .groupBy("o", floor_div(F.col("s") - F.col("o"), D).alias("b"))
-        .agg(F.hll_sketch_agg("event_user", SKETCH_LG_K).alias("sk"), F.count("*").alias("n"))
+    rows = player_days.where((la >= lo_ms) & (la < hi_ms)).select(
+        "event_user",
+        floor_div("last_active", 1000).alias("s"),
+        F.explode(F.array(*[F.lit(o) for o in grids])).alias("o"),
+    )
+    sketches = rows.groupBy("o", floor_div(F.col("s") - F.col("o"), D).alias("b")).agg(
+        F.hll_sketch_agg("event_user", SKETCH_LG_K).alias("sk"), F.count("*").alias("n")
     )
     want = points.select("p", F.pmod("p", F.lit(D)).alias("o"), floor_div(F.col("p") - F.pmod("p", F.lit(D)), D).alias("k"))
     # Bounded on both sides: points of the range x buckets of the window.

@@ -163,14 +163,13 @@ def kpi_daily_report_b(player_days, payments, attempts, currency_stream, raw_eve
 
 
 def _range_summary(rng: DateRange, mau: DataFrame, arpu: DataFrame, arppu: DataFrame) -> DataFrame:
-    # Three one-row aggregates side by side.
-    row = mau.crossJoin(arpu).crossJoin(arppu)
-    return row.select(
+    # Three one-row aggregates side by side; the ratios are scalar subqueries.
+    return mau.select(
         F.lit(rng.start).alias("period_start"),
         F.lit(rng.end).alias("period_end"),
         F.col("mau").cast("long").alias("mau"),
-        "arpu",
-        "arppu",
+        arpu.select("arpu").scalar().alias("arpu"),
+        arppu.select("arppu").scalar().alias("arppu"),
     )
 
 

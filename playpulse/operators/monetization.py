@@ -61,8 +61,8 @@ def net_revenue_daily(
 
 
 def _ratio_of_totals(net: DataFrame, actives: DataFrame, active_col: str, name: str) -> DataFrame:
-    # Both sides hold exactly one row: the nested-loop join pairs one row with one row.
-    return net.crossJoin(actives).select(rounded_ratio(F.col("net"), F.col(active_col)).alias(name))
+    # Both sides hold exactly one row; the active count is a scalar subquery.
+    return net.select(rounded_ratio(F.col("net"), actives.select(active_col).scalar()).alias(name))
 
 
 def arpu_total_snapshot(
@@ -189,8 +189,9 @@ def top_payers(payments: DataFrame, rng: DateRange | None = None, k: int = 10) -
         .agg(gross_sum().alias("gross"), F.count("*").alias("payments"))
         .where(F.col("gross").isNotNull())
     )
-    threshold = per_player.orderBy(F.desc("gross")).limit(k).agg(F.min("gross").alias("_threshold"))
-    leaders = per_player.crossJoin(F.broadcast(threshold)).where(F.col("gross") >= F.col("_threshold"))
+    # The k-th largest gross, evaluated once as a scalar subquery.
+    threshold = per_player.orderBy(F.desc("gross")).limit(k).agg(F.min("gross")).scalar()
+    leaders = per_player.where(F.col("gross") >= threshold)
     # At most k distinct totals reach the threshold; rank each total once.
     totals = leaders.groupBy("gross").agg(F.count("*").alias("_n"))
     higher = Window.orderBy(F.desc("gross")).rowsBetween(Window.unboundedPreceding, -1)

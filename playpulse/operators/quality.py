@@ -75,7 +75,7 @@ def check_table(df: DataFrame, spec: TableChecks) -> DataFrame:
     copies = df.groupBy(*key).agg(F.count("*").alias("_n")).agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated")
     )
-    wide = counts.crossJoin(copies)
+    wide = counts.select("*", copies.scalar().alias("repeated"))
     stacked = wide.select(
         F.lit(spec.name).alias("table_name"),
         "total_rows",

@@ -127,3 +127,23 @@ def test_approximate_totals_are_within_five_percent(spark, seed):
     exact = audience.mau_total_activity(df).first()["mau"]
     est = approx.mau_total_activity_approx(df).first()["mau"]
     assert abs(est - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("offsets", [[0, 3600], [0, 1, 2, 3, 4, 5]])
+def test_approximate_rolling_count_on_storage_days_off_midnight(spark, offsets):
+    rnd = random.Random(len(offsets))
+    rows = []
+    for i in range(3000):
+        activity_day = S + rnd.randint(-35, 12) * D
+        off = offsets[i % len(offsets)]
+        rows.append((rnd.randint(1, 400), activity_day + off, activity_day * 1000 + rnd.randint(0, D * 1000 - 1)))
+    rng = DateRange(START, START + dt.timedelta(days=11))
+    df = spark.createDataFrame(rows, PLAYER_DAYS)
+    brute = dict(_brute_rolling(rows, rng, 30))
+    est = approx.mau_rolling_activity_approx(df, rng).collect()
+    assert len(est) == len(brute)
+    by_day = {}
+    for p, v in brute.items():
+        by_day.setdefault(p - p % D, []).append(v)
+    for r in est:
+        assert any(abs(r.mau - v) <= 0.05 * v for v in by_day[S + (r.period - START).days * D])
