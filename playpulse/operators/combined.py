@@ -35,8 +35,7 @@ def economy_net_daily(
     cols = ["boosts_received", "boosts_used", "cash_earned", "cash_spent"]
     merged = merge_series(
         [
-            economy.boosts_by_currency_unordered(currency_stream, rng, economy.BOOST_IN, "boosts_received"),
-            economy.boosts_by_currency_unordered(currency_stream, rng, economy.BOOST_OUT, "boosts_used"),
+            economy.boost_flows_by_currency_unordered(currency_stream, rng),
             economy.cash_earned_unordered(cash_earned, rng),
             economy.cash_spent_unordered(cash_spent, rng),
         ],
@@ -104,8 +103,12 @@ def report_a_series(
     cash_spent: DataFrame,
     rng: DateRange | None = None,
 ) -> dict[str, DataFrame]:
-    """The ten daily series of the first profile's report, keyed by their value column."""
+    """The ten daily series of the first profile's report, keyed by their value column.
+
+    Flows read from one table (boosters granted and consumed) share one frame.
+    """
     rng = as_range(rng)
+    boosts = economy.boost_flows_by_currency_unordered(currency_stream, rng)
     return {
         "dau": audience.dau_snapshot_unordered(snapshots, rng),
         "mau": audience.mau_rolling_snapshot_unordered(snapshots, rng),
@@ -113,8 +116,8 @@ def report_a_series(
         "arppu": monetization.arppu_daily_unordered(payments, rng),
         "avg_speed": gameplay.avg_speed_unordered(attempts, rng, gameplay.COMPLETIONS_A),
         "attempts_avg": gameplay.avg_attempts_unordered(attempts, rng),
-        "boosts_received": economy.boosts_by_currency_unordered(currency_stream, rng, economy.BOOST_IN, "boosts_received"),
-        "boosts_used": economy.boosts_by_currency_unordered(currency_stream, rng, economy.BOOST_OUT, "boosts_used"),
+        "boosts_received": boosts,
+        "boosts_used": boosts,
         "cash_earned": economy.cash_earned_unordered(cash_earned, rng),
         "cash_spent": economy.cash_spent_unordered(cash_spent, rng),
     }
@@ -128,8 +131,13 @@ def report_b_series(
     raw_events: DataFrame,
     rng: DateRange | None = None,
 ) -> dict[str, DataFrame]:
-    """The ten daily series of the second profile's report, keyed by their value column."""
+    """The ten daily series of the second profile's report, keyed by their value column.
+
+    Flows read from one table (boosters, coins) share one frame.
+    """
     rng = as_range(rng)
+    boosts = economy.boost_flows_by_item_unordered(currency_stream, rng)
+    coins = economy.coin_flows_unordered(raw_events, rng)
     return {
         "dau": audience.dau_activity_unordered(player_days, rng),
         "mau": audience.rolling_distinct_unordered(player_days, rng, 30, "mau"),
@@ -137,16 +145,30 @@ def report_b_series(
         "arppu": monetization.arppu_daily_unordered(payments, rng),
         "avg_speed": gameplay.avg_speed_unordered(attempts, rng, gameplay.COMPLETIONS_B),
         "attempts_avg": gameplay.avg_attempts_unordered(attempts, rng),
-        "boosts_received": economy.boosts_by_item_unordered(currency_stream, rng, economy.BOOST_IN, "boosts_received"),
-        "boosts_used": economy.boosts_by_item_unordered(currency_stream, rng, economy.BOOST_OUT, "boosts_used"),
-        "coins_earned": economy.coins_earned_unordered(raw_events, rng),
-        "coins_spent": economy.coins_spent_unordered(raw_events, rng),
+        "boosts_received": boosts,
+        "boosts_used": boosts,
+        "coins_earned": coins,
+        "coins_spent": coins,
     }
 
 
+def series_groups(series: dict[str, DataFrame], columns: list[str]) -> list[tuple[list[str], DataFrame]]:
+    """The distinct frames of `series` with the columns each provides, in column order."""
+    groups: list[tuple[list[str], DataFrame]] = []
+    for c in columns:
+        for cols, frame in groups:
+            if frame is series[c]:
+                cols.append(c)
+                break
+        else:
+            groups.append(([c], series[c]))
+    return groups
+
+
 def daily_report(series: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     """Join daily series into one row per period, columns in the given order."""
-    merged = merge_series([series[c].select("period", c) for c in columns], columns)
+    frames = [frame.select("period", *cols) for cols, frame in series_groups(series, columns)]
+    merged = merge_series(frames, columns)
     return _ordered(merged.select("period", *columns))
 
 

@@ -68,6 +68,28 @@ def boosts_by_item_unordered(currency_stream: DataFrame, rng: DateRange | None,
     return daily_sum_unordered(currency_stream, rng, F.col("currency") == code, item_rule_value(), name)
 
 
+def boost_flows_by_currency_unordered(currency_stream: DataFrame, rng: DateRange | None = None) -> DataFrame:
+    """Per date, boosters granted and consumed under the movement-code rule, in one pass."""
+    keep_in, value_in = currency_rule(BOOST_IN)
+    keep_out, value_out = currency_rule(BOOST_OUT)
+    kept = in_range(currency_stream, rng).where(keep_in | keep_out)
+    return kept.groupBy(date_of_millis("event_time").alias("period")).agg(
+        F.sum(F.when(keep_in, value_in)).cast("long").alias("boosts_received"),
+        F.sum(F.when(keep_out, value_out)).cast("long").alias("boosts_used"),
+    )
+
+
+def boost_flows_by_item_unordered(currency_stream: DataFrame, rng: DateRange | None = None) -> DataFrame:
+    """Per date, boosters granted and consumed under the item-name rule, in one pass."""
+    currency = F.col("currency")
+    kept = in_range(currency_stream, rng).where(currency.isin(BOOST_IN, BOOST_OUT))
+    value = item_rule_value()
+    return kept.groupBy(date_of_millis("event_time").alias("period")).agg(
+        F.sum(F.when(currency == BOOST_IN, value)).cast("long").alias("boosts_received"),
+        F.sum(F.when(currency == BOOST_OUT, value)).cast("long").alias("boosts_used"),
+    )
+
+
 def boosts_received_by_currency(currency_stream: DataFrame, rng: DateRange | None = None) -> DataFrame:
     """Boosters granted per day; a `BoostIn.Unlimited` movement counts as one."""
     return _series(boosts_by_currency_unordered(currency_stream, rng, BOOST_IN, "boosts_received"))
@@ -137,6 +159,18 @@ def coins_spent_unordered(raw_events: DataFrame, rng: DateRange | None = None, c
     )
 
 
+def coin_flows_unordered(raw_events: DataFrame, rng: DateRange | None = None, currencies=COIN_CURRENCIES) -> DataFrame:
+    """Per date, coins earned and spent, in one pass over the purchase events."""
+    grant = is_currency_grant()
+    paid_in_coins = payload_currency().isin(list(currencies))
+    kept = purchases_in_range(raw_events, rng).where(grant | paid_in_coins)
+    cost = payload_cost()
+    return kept.groupBy(date_of_millis("event_time").alias("period")).agg(
+        F.sum(F.when(grant, cost)).cast("long").alias("coins_earned"),
+        F.sum(F.when(paid_in_coins, cost)).cast("long").alias("coins_spent"),
+    )
+
+
 def coins_earned_daily(raw_events: DataFrame, rng: DateRange | None = None) -> DataFrame:
     """Cost of purchase events that record a currency grant, summed per day."""
     return _series(coins_earned_unordered(raw_events, rng))

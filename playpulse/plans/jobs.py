@@ -140,7 +140,8 @@ def _with_range(df: DataFrame, rng: DateRange) -> DataFrame:
 def kpi_daily_report(spark: SparkSession, source: str, out: str, profile: str, rng: DateRange | None = None) -> DataFrame:
     """Write each daily series and the joined report of a profile ('a' or 'b') for a range.
 
-    Outputs are `<out>/<series>.parquet` and `<out>/kpi_daily_report_<profile>.parquet`,
+    Outputs are `<out>/series_<profile>_<columns>.parquet` (one per table pass)
+    and `<out>/kpi_daily_report_<profile>.parquet`,
     partitioned by `report_range`; a rerun of the range overwrites them. The
     report is built from the written series, so each series is computed once.
     """
@@ -157,10 +158,11 @@ def kpi_daily_report(spark: SparkSession, source: str, out: str, profile: str, r
     else:
         raise ValueError("profile must be 'a' or 'b'")
     written = {}
-    for col in columns:
-        path = table_path(out, f"series_{profile}_{col}")
-        storage.overwrite_partitions(_with_range(series[col].select("period", col), rng), path, "report_range")
-        written[col] = spark.read.parquet(path).where(F.col("report_range") == rng.label()).drop("report_range")
+    for cols, frame in combined.series_groups(series, columns):
+        path = table_path(out, f"series_{profile}_{'_'.join(cols)}")
+        storage.overwrite_partitions(_with_range(frame.select("period", *cols), rng), path, "report_range")
+        stored = spark.read.parquet(path).where(F.col("report_range") == rng.label()).drop("report_range")
+        written.update({c: stored for c in cols})
     report = combined.daily_report(written, columns)
     report_path = table_path(out, f"kpi_daily_report_{profile}")
     storage.overwrite_partitions(_with_range(report, rng), report_path, "report_range")
