@@ -8,6 +8,8 @@ are already complete.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,10 +159,19 @@ def kpi_daily_report(spark: SparkSession, source: str, out: str, profile: str, r
         columns = combined.REPORT_B_COLUMNS
     else:
         raise ValueError("profile must be 'a' or 'b'")
-    written = {}
-    for cols, frame in combined.series_groups(series, columns):
+    groups = combined.series_groups(series, columns)
+
+    def write_series(group: tuple[list[str], DataFrame]) -> tuple[list[str], str]:
+        cols, frame = group
         path = table_path(out, f"series_{profile}_{'_'.join(cols)}")
         storage.overwrite_partitions(_with_range(frame.select("period", *cols), rng), path, "report_range")
+        return cols, path
+
+    # The series read different tables and are independent jobs: submit them together.
+    with ThreadPoolExecutor(max_workers=len(groups)) as pool:
+        paths = list(pool.map(write_series, groups))
+    written = {}
+    for cols, path in paths:
         stored = spark.read.parquet(path).where(F.col("report_range") == rng.label()).drop("report_range")
         written.update({c: stored for c in cols})
     report = combined.daily_report(written, columns)
