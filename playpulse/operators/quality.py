@@ -54,28 +54,34 @@ def _count_if(cond: Column) -> Column:
 
 
 def check_table(df: DataFrame, spec: TableChecks) -> DataFrame:
-    """One row per check of one table: (table_name, check_name, failing, total_rows)."""
+    """One row per check of one table: (table_name, check_name, failing, total_rows).
+
+    One pass: rows are grouped by the copy key, each group carrying its row
+    count and its count of failing rows per check (a map-side partial
+    aggregate), and the groups are then summed. A group of n rows holds n - 1
+    repeats.
+    """
     storage = F.col(spec.storage)
-    aggs = [
-        F.count("*").alias("total_rows"),
-        _count_if(F.col("event_user").isNull()).alias("null_user"),
-        _count_if(F.pmod(storage, F.lit(D)) != 0).alias("misaligned"),
+    conds = [
+        ("null_user", F.col("event_user").isNull()),
+        ("misaligned", F.pmod(storage, F.lit(D)) != 0),
     ]
-    checks = ["null_user", "repeated", "misaligned"]
     if spec.event_time is not None:
         midnight = midnight_of_millis(spec.event_time)
-        aggs += [_count_if(storage > midnight).alias("late"), _count_if(storage < midnight).alias("early")]
-        checks += ["late", "early"]
-    for check_name, column in spec.measures:
-        aggs.append(_count_if(F.col(column).isNull()).alias(check_name))
-        checks.append(check_name)
-    counts = df.agg(*aggs)
+        conds += [("late", storage > midnight), ("early", storage < midnight)]
+    conds += [(check_name, F.col(column).isNull()) for check_name, column in spec.measures]
+    checks = [conds[0][0], "repeated", *[name for name, _ in conds[1:]]]
 
     key = list(spec.copy_key) if spec.copy_key else df.columns
-    copies = df.groupBy(*key).agg(F.count("*").alias("_n")).agg(
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated")
+    per_key = df.groupBy(*key).agg(
+        F.count("*").alias("_n"), *[_count_if(cond).alias(name) for name, cond in conds]
+    )
+    zero = F.lit(0).cast("long")
+    wide = per_key.agg(
+        F.coalesce(F.sum("_n"), zero).alias("total_rows"),
+        F.coalesce(F.sum(F.col("_n") - 1), zero).alias("repeated"),
+        *[F.coalesce(F.sum(name), zero).alias(name) for name, _ in conds],
     )
-    wide = counts.select("*", copies.scalar().alias("repeated"))
     stacked = wide.select(
         F.lit(spec.name).alias("table_name"),
         "total_rows",
