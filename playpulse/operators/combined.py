@@ -105,15 +105,17 @@ def report_a_series(
 ) -> dict[str, DataFrame]:
     """The ten daily series of the first profile's report, keyed by their value column.
 
-    Flows read from one table (boosters granted and consumed) share one frame.
+    Series that share inputs share one frame: dau with the daily ARPU and
+    ARPPU, and the booster flows.
     """
     rng = as_range(rng)
     boosts = economy.boost_flows_by_currency_unordered(currency_stream, rng)
+    revenue = monetization.audience_revenue_daily(audience.dau_snapshot_unordered(snapshots, rng), payments, rng)
     return {
-        "dau": audience.dau_snapshot_unordered(snapshots, rng),
+        "dau": revenue,
         "mau": audience.mau_rolling_snapshot_unordered(snapshots, rng),
-        "arpu": monetization.arpu_daily_snapshot(snapshots, payments, rng),
-        "arppu": monetization.arppu_daily_unordered(payments, rng),
+        "arpu": revenue,
+        "arppu": revenue,
         "avg_speed": gameplay.avg_speed_unordered(attempts, rng, gameplay.COMPLETIONS_A),
         "attempts_avg": gameplay.avg_attempts_unordered(attempts, rng),
         "boosts_received": boosts,
@@ -133,16 +135,18 @@ def report_b_series(
 ) -> dict[str, DataFrame]:
     """The ten daily series of the second profile's report, keyed by their value column.
 
-    Flows read from one table (boosters, coins) share one frame.
+    Series that share inputs share one frame: dau with the daily ARPU and
+    ARPPU, the booster flows, and the coin flows.
     """
     rng = as_range(rng)
     boosts = economy.boost_flows_by_item_unordered(currency_stream, rng)
     coins = economy.coin_flows_unordered(raw_events, rng)
+    revenue = monetization.audience_revenue_daily(audience.dau_activity_unordered(player_days, rng), payments, rng)
     return {
-        "dau": audience.dau_activity_unordered(player_days, rng),
+        "dau": revenue,
         "mau": audience.rolling_distinct_unordered(player_days, rng, 30, "mau"),
-        "arpu": monetization.arpu_daily_activity(player_days, payments, rng),
-        "arppu": monetization.arppu_daily_unordered(payments, rng),
+        "arpu": revenue,
+        "arppu": revenue,
         "avg_speed": gameplay.avg_speed_unordered(attempts, rng, gameplay.COMPLETIONS_B),
         "attempts_avg": gameplay.avg_attempts_unordered(attempts, rng),
         "boosts_received": boosts,

@@ -130,6 +130,31 @@ def arppu_daily(payments: DataFrame, rng: DateRange | None = None, share=DEFAULT
     return _series(arppu_daily_unordered(payments, rng, share))
 
 
+def audience_revenue_daily(
+    dau: DataFrame, payments: DataFrame, rng: DateRange | None = None, share=DEFAULT_SHARE
+) -> DataFrame:
+    """Per period: a dau series beside the daily ARPU and ARPPU it shares its inputs with.
+
+    Payments are aggregated once per day (net revenue and distinct payers) and
+    full-outer joined to `dau`. `arpu` is set on periods of `dau`, `arppu` on
+    periods with payments, as the single series would give them; each side holds
+    at most one row per period.
+    """
+    rng = as_range(rng)
+    daily = payments_in_range(payments, rng).groupBy(date_of_seconds("day").alias("period")).agg(
+        net_of(gross_sum(), share).alias("net"),
+        F.count_distinct("event_user").alias("payers"),
+        F.lit(True).alias("_paid"),
+    )
+    joined = dau.withColumn("_active", F.lit(True)).join(daily, "period", "full")
+    return joined.select(
+        "period",
+        "dau",
+        F.when(F.col("_active"), rounded_ratio(F.col("net"), F.col("dau"))).alias("arpu"),
+        F.when(F.col("_paid"), _arppu(F.col("net"), F.col("payers"))).alias("arppu"),
+    )
+
+
 def payer_conversion_daily(player_days: DataFrame, payments: DataFrame, rng: DateRange | None = None) -> DataFrame:
     """Per activity day with dau > 0: distinct payers of the day over active player rows."""
     rng = as_range(rng)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playpulse.operators import combined, economy
+from playpulse.operators import audience, combined, economy, monetization
 from playpulse.sources.tables import GameTables
 
 from tests.conftest import DATA_FOLDERS, assert_same_rows, folder, rows_of_spark
@@ -61,3 +61,19 @@ def test_series_groups_keep_column_order_and_share_frames(spark):
     groups = combined.series_groups({"x": a, "z": b, "y": a}, ["x", "z", "y"])
     assert [cols for cols, _ in groups] == [["x", "y"], ["z"]]
     assert groups[0][1] is a and groups[1][1] is b
+
+
+@pytest.mark.parametrize("name", DATA_FOLDERS)
+def test_audience_revenue_matches_the_single_series(spark, data_root, name):
+    t = GameTables(spark, folder(data_root, name))
+    cols = ["dau", "arpu", "arppu"]
+    for dau, arpu in (
+        (audience.dau_activity_unordered(t.player_days, None), monetization.arpu_daily_activity(t.player_days, t.payments)),
+        (
+            audience.dau_snapshot_unordered(t.player_snapshots, None),
+            monetization.arpu_daily_snapshot(t.player_snapshots, t.payments),
+        ),
+    ):
+        separate = _separate([dau, arpu, monetization.arppu_daily_unordered(t.payments)], cols)
+        shared = monetization.audience_revenue_daily(dau, t.payments).select("period", *cols)
+        assert_same_rows(rows_of_spark(shared), rows_of_spark(separate))
