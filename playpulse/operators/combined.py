@@ -188,37 +188,27 @@ def kpi_daily_report_b(player_days, payments, attempts, currency_stream, raw_eve
     return daily_report(series, REPORT_B_COLUMNS)
 
 
-def _range_summary(rng: DateRange, mau: DataFrame, arpu: DataFrame, arppu: DataFrame) -> DataFrame:
-    # Three one-row aggregates side by side; the ratios are scalar subqueries.
-    return mau.select(
+def _range_summary(rng: DateRange, actives: DataFrame, payments: DataFrame) -> DataFrame:
+    row = monetization.range_revenue_summary(actives, payments, rng)
+    return row.select(
         F.lit(rng.start).alias("period_start"),
         F.lit(rng.end).alias("period_end"),
         F.col("mau").cast("long").alias("mau"),
-        arpu.select("arpu").scalar().alias("arpu"),
-        arppu.select("arppu").scalar().alias("arppu"),
+        "arpu",
+        "arppu",
     )
 
 
 def kpi_range_summary_a(snapshots: DataFrame, payments: DataFrame, rng: DateRange | None = None) -> DataFrame:
     """The first profile's range totals: snapshot actives, ARPU and ARPPU."""
     rng = as_range(rng)
-    return _range_summary(
-        rng,
-        audience.mau_total_snapshot(snapshots, rng),
-        monetization.arpu_total_snapshot(snapshots, payments, rng),
-        monetization.arppu_total(payments, rng),
-    )
+    return _range_summary(rng, audience.mau_total_snapshot(snapshots, rng), payments)
 
 
 def kpi_range_summary_b(player_days: DataFrame, payments: DataFrame, rng: DateRange | None = None) -> DataFrame:
     """The second profile's range totals: distinct actives, ARPU and ARPPU."""
     rng = as_range(rng)
-    return _range_summary(
-        rng,
-        audience.mau_total_activity(player_days, rng),
-        monetization.arpu_total_activity(player_days, payments, rng),
-        monetization.arppu_total(payments, rng),
-    )
+    return _range_summary(rng, audience.mau_total_activity(player_days, rng), payments)
 
 
 # ---------------------------------------------------------------- check SQL

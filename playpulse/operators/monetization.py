@@ -118,6 +118,23 @@ def arppu_total(payments: DataFrame, rng: DateRange | None = None, share=DEFAULT
     return kept.agg(_arppu(net_of(gross_sum(), share), F.count_distinct("event_user")))
 
 
+def range_revenue_summary(actives: DataFrame, payments: DataFrame, rng: DateRange | None = None, share=DEFAULT_SHARE) -> DataFrame:
+    """One row: the range's active players (`actives`, one row with `mau`), ARPU and ARPPU.
+
+    Payments are aggregated once for both ratios; the active count is a scalar
+    subquery, computed once however often it is read.
+    """
+    mau = actives.select("mau").scalar()
+    totals = payments_in_range(payments, rng).agg(
+        net_of(gross_sum(), share).alias("net"), F.count_distinct("event_user").alias("payers")
+    )
+    return totals.select(
+        mau.alias("mau"),
+        rounded_ratio(F.col("net"), mau).alias("arpu"),
+        _arppu(F.col("net"), F.col("payers")),
+    )
+
+
 def arppu_daily_unordered(payments: DataFrame, rng: DateRange | None = None, share=DEFAULT_SHARE) -> DataFrame:
     kept = payments_in_range(payments, rng)
     return kept.groupBy(date_of_seconds("day").alias("period")).agg(
