@@ -68,6 +68,10 @@ def new_players_daily(spark: SparkSession, base: str, rng: DateRange | None = No
     return audience.new_players_daily(_t(spark, base).player_days, rng)
 
 
+def retention_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    return audience.retention_daily(_t(spark, base).player_days, rng)
+
+
 def stickiness_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
     return combined.stickiness_daily(_t(spark, base).player_days, rng)
 

@@ -147,3 +147,36 @@ def test_approximate_rolling_count_on_storage_days_off_midnight(spark, offsets):
         by_day.setdefault(p - p % D, []).append(v)
     for r in est:
         assert any(abs(r.mau - v) <= 0.05 * v for v in by_day[S + (r.period - START).days * D])
+
+
+def _brute_retention(rows, rng: DateRange, after=(1, 7, 30)):
+    days_of = {}
+    for user, _, la in rows:
+        if user is not None and la is not None:
+            days_of.setdefault(user, set()).add(la // 1000 // D)
+    out = {}
+    for days in days_of.values():
+        c = min(days)
+        if rng.start_s // D <= c <= rng.end_s // D:
+            counts = out.setdefault(c, [0] * (1 + len(after)))
+            counts[0] += 1
+            for i, k in enumerate(after):
+                counts[1 + i] += (c + k) in days
+    return out
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=0, max_size=60))
+def test_retention_equals_brute_force(spark, raw):
+    rows = []
+    for user, day_offset, ms_in_day, late, copies in raw:
+        activity_day = S + day_offset * D
+        la = None if copies == 3 and ms_in_day % 7 == 0 else activity_day * 1000 + ms_in_day
+        day = activity_day + (D if late else 0)
+        rows.extend([(user, day, la)] * (1 + copies % 2))
+    rng = DateRange(START, START + dt.timedelta(days=9))
+    got = audience.retention_daily(spark.createDataFrame(rows, PLAYER_DAYS), rng).collect()
+    expected = _brute_retention(rows, rng)
+    assert {(r.period - START).days + S // D: [r.new_players, r.d1, r.d7, r.d30] for r in got} == expected
+    for r in got:
+        assert r.d7_rate == r.d7 / r.new_players
