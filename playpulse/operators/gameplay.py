@@ -7,7 +7,7 @@ dropped. Averages are over (player, date) groups, NULL players forming one group
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import rounded_ratio, rounded_ratio_sql, unrounded_ratio
@@ -81,6 +81,30 @@ def level_attempts_summary(attempts: DataFrame, rng: DateRange | None = None, co
     ).orderBy("level")
 
 
+def level_funnel(attempts: DataFrame, rng: DateRange | None = None, completions=ALL_COMPLETIONS) -> DataFrame:
+    """Per level over the range: players who attempted it, who completed it, and who are stuck on it.
+
+    A player is stuck on a level when it is the highest level they attempted in
+    the range and they never completed it there. Rows with a NULL player or level
+    are left out. Rows shrink to one per (player, level) before the shuffle, so
+    the per-player maximum spans at most one row per level.
+    """
+    kept = attempts_in_range(attempts, rng).where(F.col("event_user").isNotNull() & F.col("level").isNotNull())
+    done = F.coalesce(F.col("name").isin(list(completions)), F.lit(False))
+    per_player_level = kept.groupBy("event_user", "level").agg(F.max(done).alias("completed"))
+    furthest = F.max("level").over(Window.partitionBy("event_user"))
+    marked = per_player_level.select("level", "completed", (F.col("level") == furthest).alias("is_furthest"))
+    return (
+        marked.groupBy("level")
+        .agg(
+            F.count("*").alias("players"),
+            F.count(F.when(F.col("completed"), F.lit(1))).alias("completers"),
+            F.count(F.when(F.col("is_furthest") & ~F.col("completed"), F.lit(1))).alias("stuck"),
+        )
+        .orderBy("level")
+    )
+
+
 # ---------------------------------------------------------------- check SQL
 # DuckDB statements over tables registered as views under their own names, for
 # the default range 2023-05-01 .. 2023-05-31.
@@ -107,6 +131,15 @@ ATTEMPT_COUNTS_BY_NAME_SQL = (
     f"SELECT {_P_MS} AS period, name, COUNT(*) AS attempts, COUNT(level) AS levels, "
     f"COUNT(DISTINCT event_user) AS players FROM attempts WHERE {_IN_RANGE} GROUP BY 1, 2 ORDER BY period, name"
 )
+LEVEL_FUNNEL_SQL = (
+    "WITH pl AS (SELECT event_user, level, "
+    "BOOL_OR(COALESCE(name IN ('Level.Complete', 'Chains.Level.Complete', 'Level.LevelComplete'), FALSE)) AS completed "
+    f"FROM attempts WHERE {_IN_RANGE} AND event_user IS NOT NULL AND level IS NOT NULL GROUP BY 1, 2), "
+    "top AS (SELECT event_user, MAX(level) AS furthest FROM pl GROUP BY 1) "
+    "SELECT level, COUNT(*) AS players, COUNT(*) FILTER (WHERE completed) AS completers, "
+    "COUNT(*) FILTER (WHERE level = furthest AND NOT completed) AS stuck "
+    "FROM pl JOIN top USING (event_user) GROUP BY level ORDER BY level"
+)
 LEVEL_ATTEMPTS_SUMMARY_SQL = (
     "SELECT level, COUNT(*) AS attempts, "
     "COUNT(*) FILTER (WHERE name IN ('Level.Complete', 'Chains.Level.Complete', 'Level.LevelComplete')) AS completions, "

@@ -14,8 +14,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from playpulse.functions.time import DateRange
-from playpulse.operators import approx, audience, players
-from playpulse.sources.schemas import PLAYER_DAYS
+from playpulse.operators import approx, audience, gameplay, players
+from playpulse.sources.schemas import ATTEMPTS, PLAYER_DAYS
 
 D = 86400
 START = dt.date(2023, 5, 1)
@@ -180,3 +180,35 @@ def test_retention_equals_brute_force(spark, raw):
     assert {(r.period - START).days + S // D: [r.new_players, r.d1, r.d7, r.d30] for r in got} == expected
     for r in got:
         assert r.d7_rate == r.d7 / r.new_players
+
+
+attempt_row = st.tuples(
+    st.one_of(st.none(), st.integers(1, 5)),
+    st.integers(-2, 12),
+    st.one_of(st.none(), st.integers(1, 6)),
+    st.sampled_from([None, "Level.Complete", "Level.LevelComplete", "Level.Fail", "Level.Start"]),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(attempt_row, min_size=0, max_size=60))
+def test_level_funnel_equals_brute_force(spark, raw):
+    rng = DateRange(START, START + dt.timedelta(days=9))
+    rows = [(user, S + d * D, (S + d * D) * 1000, name, level) for user, d, level, name in raw]
+    done_names = set(gameplay.ALL_COMPLETIONS)
+    per = {}
+    for user, day, _, name, level in rows:
+        if user is None or level is None or not rng.start_s <= day <= rng.end_s:
+            continue
+        per[(user, level)] = per.get((user, level), False) or name in done_names
+    top = {}
+    for user, level in per:
+        top[user] = max(top.get(user, level), level)
+    expected = {}
+    for (user, level), completed in per.items():
+        c = expected.setdefault(level, [0, 0, 0])
+        c[0] += 1
+        c[1] += completed
+        c[2] += level == top[user] and not completed
+    got = gameplay.level_funnel(spark.createDataFrame(rows, ATTEMPTS), rng).collect()
+    assert {r.level: [r.players, r.completers, r.stuck] for r in got} == expected
