@@ -23,7 +23,7 @@ from playpulse.functions.numeric import (
     rounded_ratio_sql,
     unrounded_ratio,
 )
-from playpulse.functions.time import date_of_seconds_sql, DateRange, as_range, date_of_seconds
+from playpulse.functions.time import DAY_SECONDS as D, date_of_seconds_sql, DateRange, as_range, date_of_seconds, floor_div
 from playpulse.operators import audience
 
 
@@ -172,6 +172,50 @@ def audience_revenue_daily(
     )
 
 
+# Days after the cohort date up to which cohort revenue is accumulated.
+LTV_DAYS = (0, 7, 30)
+
+
+def payer_ltv_cohort(
+    player_days: DataFrame, payments: DataFrame, rng: DateRange | None = None, share=DEFAULT_SHARE, after=LTV_DAYS
+) -> DataFrame:
+    """Per first-activity date in the range: new players and the net revenue they brought k days on.
+
+    A cohort is the players whose first activity (earliest `last_active` over the
+    whole table) falls on that date. `net_d<k>` sums, exactly, the net revenue of
+    the cohort's payments filed from the cohort date to k days after it (0 when
+    none); `ltv_d<K>` divides the largest horizon's revenue by the new players.
+    Payments are reduced per (player, date) before the join, and the join and
+    the per-player sums share one partitioning by player.
+    """
+    rng = as_range(rng)
+    horizon = max(after)
+    lo, hi = rng.start_s // D, rng.end_s // D
+    cohort = audience.first_activity_days(player_days).where(F.col("cohort").between(lo, hi))
+    paid = (
+        payments.where(F.col("event_user").isNotNull() & F.col("day").between(rng.start_s, rng.end_s + horizon * D))
+        .groupBy("event_user", floor_div("day", D).alias("pd"))
+        .agg(F.sum("offer_price").alias("g"))
+    )
+    lag = F.col("pd") - F.col("cohort")
+    per_player = (
+        cohort.join(paid, "event_user", "left")
+        .groupBy("event_user", "cohort")
+        .agg(*[F.sum(F.when(lag.between(0, k), F.col("g"))).alias(f"_g{k}") for k in after])
+    )
+    zero = F.lit(0).cast(GROSS_TYPE)
+    per_cohort = per_player.groupBy("cohort").agg(
+        F.count("*").alias("new_players"),
+        *[net_of(F.coalesce(gross_sum(f"_g{k}"), zero), share).alias(f"net_d{k}") for k in after],
+    )
+    return per_cohort.select(
+        date_of_seconds(F.col("cohort") * D).alias("period"),
+        "new_players",
+        *[f"net_d{k}" for k in after],
+        rounded_ratio(F.col(f"net_d{horizon}"), F.col("new_players")).alias(f"ltv_d{horizon}"),
+    ).orderBy("period")
+
+
 def payer_conversion_daily(player_days: DataFrame, payments: DataFrame, rng: DateRange | None = None) -> DataFrame:
     """Per activity day with dau > 0: distinct payers of the day over active player rows."""
     rng = as_range(rng)
@@ -255,6 +299,22 @@ _IN_RANGE = "day BETWEEN 1682899200 AND 1685491200"
 _P_DAY = date_of_seconds_sql("day")
 _NET_EXACT = "CAST(CAST(SUM(offer_price) AS DECIMAL(30, 2)) * 0.66 AS DECIMAL(38, 4))"
 
+def _cohort_gross_sql(k: int) -> str:
+    return f"COALESCE(SUM(offer_price) FILTER (WHERE pd - c BETWEEN 0 AND {k}), 0)"
+
+
+PAYER_LTV_COHORT_SQL = (
+    "WITH f AS (SELECT event_user, CAST(FLOOR(MIN(last_active) / 86400000) AS BIGINT) AS c FROM player_days "
+    "WHERE event_user IS NOT NULL AND last_active IS NOT NULL GROUP BY 1), "
+    "co AS (SELECT * FROM f WHERE c BETWEEN 19478 AND 19508), "
+    "p AS (SELECT event_user, CAST(FLOOR(day / 86400) AS BIGINT) AS pd, offer_price FROM payments "
+    "WHERE event_user IS NOT NULL AND day BETWEEN 1682899200 AND 1688083200) "
+    "SELECT CAST(to_timestamp(c * 86400) AS DATE) AS period, COUNT(DISTINCT co.event_user) AS new_players, "
+    + ", ".join(f"CAST({_cohort_gross_sql(k)} * 0.66 AS DECIMAL(38, 4)) AS net_d{k}" for k in (0, 7, 30))
+    + ", "
+    + rounded_ratio_sql(f"(CAST({_cohort_gross_sql(30)} * 100 AS HUGEINT) * 66)", "COUNT(DISTINCT co.event_user)", 4)
+    + " AS ltv_d30 FROM co LEFT JOIN p USING (event_user) GROUP BY c ORDER BY period"
+)
 NET_REVENUE_DAILY_BODY_SQL = (
     f"SELECT {_P_DAY} AS period, COUNT(*) AS payments, COUNT(DISTINCT event_user) AS payers, "
     f"CAST(SUM(offer_price) AS DECIMAL(38, 2)) AS gross, {_NET_EXACT} AS net FROM payments "

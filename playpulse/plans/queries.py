@@ -68,6 +68,11 @@ def new_players_daily(spark: SparkSession, base: str, rng: DateRange | None = No
     return audience.new_players_daily(_t(spark, base).player_days, rng)
 
 
+def payer_ltv_cohort(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    t = _t(spark, base)
+    return monetization.payer_ltv_cohort(t.player_days, t.payments, rng)
+
+
 def retention_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
     return audience.retention_daily(_t(spark, base).player_days, rng)
 

@@ -14,8 +14,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from playpulse.functions.time import DateRange
-from playpulse.operators import approx, audience, gameplay, players
-from playpulse.sources.schemas import ATTEMPTS, PLAYER_DAYS
+from playpulse.operators import approx, audience, gameplay, monetization, players
+from playpulse.sources.schemas import ATTEMPTS, PAYMENTS, PLAYER_DAYS
 
 D = 86400
 START = dt.date(2023, 5, 1)
@@ -212,3 +212,43 @@ def test_level_funnel_equals_brute_force(spark, raw):
         c[2] += level == top[user] and not completed
     got = gameplay.level_funnel(spark.createDataFrame(rows, ATTEMPTS), rng).collect()
     assert {r.level: [r.players, r.completers, r.stuck] for r in got} == expected
+
+
+payment_row = st.tuples(
+    st.one_of(st.none(), st.integers(1, 6)), st.integers(-3, 45), st.one_of(st.none(), st.integers(0, 999))
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=0, max_size=30), st.lists(payment_row, min_size=0, max_size=40))
+def test_payer_ltv_equals_brute_force(spark, raw_days, raw_pays):
+    from decimal import Decimal
+
+    days = [(u, S + d * D, (S + d * D) * 1000 + ms) for u, d, ms, _, _ in raw_days]
+    pays = [(u, S + d * D, None, None if c is None else Decimal(c) / 100) for u, d, c in raw_pays]
+    rng = DateRange(START, START + dt.timedelta(days=9))
+    first = {}
+    for u, _, la in days:
+        if u is not None:
+            first[u] = min(first.get(u, la // 1000 // D), la // 1000 // D)
+    expected = {}
+    for u, c in first.items():
+        if rng.start_s // D <= c <= rng.end_s // D:
+            e = expected.setdefault(c, [0, Decimal(0), Decimal(0), Decimal(0)])
+            e[0] += 1
+            for u2, day, _, price in pays:
+                if u2 == u and price is not None:
+                    lag = day // D - c
+                    for i, k in enumerate((0, 7, 30)):
+                        if 0 <= lag <= k:
+                            e[1 + i] += price
+    got = monetization.payer_ltv_cohort(
+        spark.createDataFrame(days, PLAYER_DAYS), spark.createDataFrame(pays, PAYMENTS), rng
+    ).collect()
+    share = Decimal("0.66")
+    assert {(r.period - START).days + S // D: [r.new_players, r.net_d0, r.net_d7, r.net_d30] for r in got} == {
+        c: [e[0], e[1] * share, e[2] * share, e[3] * share] for c, e in expected.items()
+    }
+    for r in got:
+        exact = r.net_d30 / r.new_players
+        assert abs(r.ltv_d30 - float(exact)) <= 0.005 + 1e-9
