@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.time import DateRange, as_range
-from playpulse.operators import approx, audience, combined, economy, gameplay, monetization, quality
+from playpulse.operators import approx, audience, combined, economy, gameplay, monetization, quality, sessions
 from playpulse.plans import jobs, storage
 from playpulse.sources.tables import GameTables, read_table, table_path
 from playpulse.streaming import streams
@@ -73,6 +73,10 @@ def payer_ltv_cohort(spark: SparkSession, base: str, rng: DateRange | None = Non
     return monetization.payer_ltv_cohort(t.player_days, t.payments, rng)
 
 
+def session_length_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    return sessions.session_length_daily(_t(spark, base).raw_events, rng)
+
+
 def retention_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
     return audience.retention_daily(_t(spark, base).player_days, rng)
 

@@ -14,8 +14,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from playpulse.functions.time import DateRange
-from playpulse.operators import approx, audience, gameplay, monetization, players
-from playpulse.sources.schemas import ATTEMPTS, PAYMENTS, PLAYER_DAYS
+from playpulse.operators import approx, audience, gameplay, monetization, players, sessions
+from playpulse.sources.schemas import ATTEMPTS, PAYMENTS, PLAYER_DAYS, RAW_EVENTS
 
 D = 86400
 START = dt.date(2023, 5, 1)
@@ -252,3 +252,30 @@ def test_payer_ltv_equals_brute_force(spark, raw_days, raw_pays):
     for r in got:
         exact = r.net_d30 / r.new_players
         assert abs(r.ltv_d30 - float(exact)) <= 0.005 + 1e-9
+
+
+event_row = st.tuples(
+    st.one_of(st.none(), st.integers(1, 4)),
+    st.integers(0, 3),
+    st.one_of(st.none(), st.integers(0, 3 * 3600 * 1000)),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(event_row, min_size=0, max_size=60), st.sampled_from([1000, 60_000, 30 * 60 * 1000]))
+def test_sessions_match_spark_session_windows(spark, raw, gap_ms):
+    from pyspark.sql import functions as F
+
+    # Events cluster within a few hours of a few days, so gaps near the limit occur.
+    rows = [(None, u, S + d * D, None if t is None else (S + d * D) * 1000 + t, "tap", None) for u, d, t in raw]
+    df = spark.createDataFrame(rows, RAW_EVENTS)
+    rng = DateRange(START, START + dt.timedelta(days=3))
+    got = sorted(tuple(r) for r in sessions.sessions(df, rng, gap_ms).collect())
+    ts = F.timestamp_millis("event_time")
+    windows = (
+        df.where(F.col("event_user").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("event_user", F.session_window(ts, f"{gap_ms} milliseconds").alias("w"))
+        .agg(F.min("event_time").alias("a"), F.max("event_time").alias("z"), F.count("*").alias("n"))
+        .collect()
+    )
+    assert got == sorted((r.event_user, r.a, r.z, r.n) for r in windows)
