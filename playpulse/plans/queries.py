@@ -77,6 +77,10 @@ def session_length_daily(spark: SparkSession, base: str, rng: DateRange | None =
     return sessions.session_length_daily(_t(spark, base).raw_events, rng)
 
 
+def churn_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    return audience.churn_daily(_t(spark, base).player_days, rng)
+
+
 def retention_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
     return audience.retention_daily(_t(spark, base).player_days, rng)
 

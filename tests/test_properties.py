@@ -279,3 +279,21 @@ def test_sessions_match_spark_session_windows(spark, raw, gap_ms):
         .collect()
     )
     assert got == sorted((r.event_user, r.a, r.z, r.n) for r in windows)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=0, max_size=60))
+def test_churn_equals_brute_force(spark, raw):
+    rows = [(u, S + d * D, (S + d * D) * 1000 + ms) for u, d, ms, _, _ in raw]
+    rows += [(None, S, S * 1000)]
+    rng = DateRange(START, START + dt.timedelta(days=9))
+    days_of = {}
+    for u, _, la in rows:
+        if u is not None:
+            days_of.setdefault(u, set()).add(la // 1000 // D)
+    expected = {}
+    for d in range(rng.start_s // D, rng.end_s // D + 1):
+        lasts = [max(x for x in days if x <= d) for days in days_of.values() if min(days) <= d]
+        expected[d] = [sum(d - last == k for last in lasts) for k in (7, 14, 30)]
+    got = audience.churn_daily(spark.createDataFrame(rows, PLAYER_DAYS), rng).collect()
+    assert {(r.period - START).days + S // D: [r.lapsed_7, r.lapsed_14, r.lapsed_30] for r in got} == expected
