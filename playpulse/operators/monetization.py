@@ -259,6 +259,47 @@ def revenue_by_price_point(payments: DataFrame, rng: DateRange | None = None) ->
     ).orderBy(F.asc_nulls_last("period"), F.asc_nulls_last("offer_price"))
 
 
+# Lower bounds of the payer spend tiers: gross spend over the range, in offer_price units.
+SPEND_TIER_FLOORS = (Decimal("0"), Decimal("5"), Decimal("20"), Decimal("100"))
+
+
+def payer_spend_tiers(
+    payments: DataFrame, rng: DateRange | None = None, floors=SPEND_TIER_FLOORS, share=DEFAULT_SHARE
+) -> DataFrame:
+    """Paying players binned by their gross spend over the range, with each tier's revenue.
+
+    A player falls in the tier of the largest floor at or below their exact gross
+    (`tier_floor`; `tier_ceiling` is the next floor, NULL for the top tier);
+    players below every floor form a tier with a NULL floor. Payments with a NULL
+    player or price count for no tier. `gross_share` is the tier's gross over the
+    gross of all tiers. Spend is summed per player with a map-side partial
+    aggregate; the tiers are a handful of rows.
+    """
+    bounds = sorted(Decimal(str(b)) for b in floors)
+    kept = payments_in_range(payments, rng).where(F.col("event_user").isNotNull() & F.col("offer_price").isNotNull())
+    per_player = kept.groupBy("event_user").agg(gross_sum().alias("gross"), F.count("*").alias("payments"))
+    gross = F.col("gross")
+    floor_col, ceiling_col = F.lit(None).cast(GROSS_TYPE), F.lit(bounds[0] if bounds else None).cast(GROSS_TYPE)
+    for i, b in enumerate(bounds):
+        nxt = bounds[i + 1] if i + 1 < len(bounds) else None
+        at_least = gross >= F.lit(b)
+        floor_col = F.when(at_least, F.lit(b).cast(GROSS_TYPE)).otherwise(floor_col)
+        ceiling_col = F.when(at_least, F.lit(nxt).cast(GROSS_TYPE)).otherwise(ceiling_col)
+    tiers = per_player.groupBy(floor_col.alias("tier_floor"), ceiling_col.alias("tier_ceiling")).agg(
+        F.count("*").alias("players"), F.sum("payments").alias("payments"), gross_sum("gross").alias("gross")
+    )
+    total = per_player.agg(gross_sum("gross")).scalar()
+    return tiers.select(
+        "tier_floor",
+        "tier_ceiling",
+        "players",
+        "payments",
+        "gross",
+        net_of(F.col("gross"), share).alias("net"),
+        unrounded_ratio(F.col("gross"), total).alias("gross_share"),
+    ).orderBy(F.asc_nulls_first("tier_floor"))
+
+
 def top_payers(payments: DataFrame, rng: DateRange | None = None, k: int = 10) -> DataFrame:
     """Players with the highest gross spend; rank = 1 + players with strictly larger gross.
 
@@ -371,6 +412,19 @@ REVENUE_BY_PRICE_POINT_SQL = (
     "CAST(offer_price * COUNT(*) AS DECIMAL(38, 2)) AS gross FROM payments "
     f"WHERE {_IN_RANGE} GROUP BY 1, 2 ORDER BY period, offer_price"
 )
+PAYER_SPEND_TIERS_SQL = (
+    "WITH pp AS (SELECT event_user, CAST(SUM(offer_price) AS DECIMAL(38, 2)) AS gross, COUNT(*) AS payments "
+    f"FROM payments WHERE {_IN_RANGE} AND event_user IS NOT NULL AND offer_price IS NOT NULL GROUP BY 1), "
+    "t AS (SELECT CASE WHEN gross >= 100 THEN 100 WHEN gross >= 20 THEN 20 WHEN gross >= 5 THEN 5 "
+    "WHEN gross >= 0 THEN 0 END AS tier_floor, "
+    "CASE WHEN gross >= 100 THEN NULL WHEN gross >= 20 THEN 100 WHEN gross >= 5 THEN 20 "
+    "WHEN gross >= 0 THEN 5 ELSE 0 END AS tier_ceiling, gross, payments FROM pp) "
+    "SELECT CAST(tier_floor AS DECIMAL(38, 2)) AS tier_floor, CAST(tier_ceiling AS DECIMAL(38, 2)) AS tier_ceiling, "
+    "COUNT(*) AS players, SUM(payments) AS payments, CAST(SUM(gross) AS DECIMAL(38, 2)) AS gross, "
+    "CAST(SUM(gross) * 0.66 AS DECIMAL(38, 4)) AS net, "
+    "CAST(SUM(gross) AS DOUBLE) / (SELECT CAST(SUM(gross) AS DOUBLE) FROM pp) AS gross_share "
+    "FROM t GROUP BY 1, 2 ORDER BY tier_floor NULLS FIRST"
+)
 TOP_PAYERS_SQL = (
     "WITH g AS (SELECT event_user, SUM(offer_price) AS gross, COUNT(*) AS payments FROM payments "
     f"WHERE {_IN_RANGE} AND event_user IS NOT NULL GROUP BY event_user HAVING SUM(offer_price) IS NOT NULL), "

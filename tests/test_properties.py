@@ -297,3 +297,33 @@ def test_churn_equals_brute_force(spark, raw):
         expected[d] = [sum(d - last == k for last in lasts) for k in (7, 14, 30)]
     got = audience.churn_daily(spark.createDataFrame(rows, PLAYER_DAYS), rng).collect()
     assert {(r.period - START).days + S // D: [r.lapsed_7, r.lapsed_14, r.lapsed_30] for r in got} == expected
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(payment_row, min_size=0, max_size=40))
+def test_spend_tiers_equal_brute_force(spark, raw_pays):
+    from decimal import Decimal
+
+    # Prices may be negative here, standing in for refunds, so the tier below every floor is exercised.
+    pays = [(u, S + (d % 10) * D, None, None if c is None else Decimal(c - 100) / 10) for u, d, c in raw_pays]
+    rng = DateRange(START, START + dt.timedelta(days=9))
+    gross, count = {}, {}
+    for u, _, _, price in pays:
+        if u is not None and price is not None:
+            gross[u] = gross.get(u, Decimal(0)) + price
+            count[u] = count.get(u, 0) + 1
+    floors = [Decimal(0), Decimal(5), Decimal(20), Decimal(100)]
+    expected = {}
+    for u, g in gross.items():
+        at = [f for f in floors if f <= g]
+        key = at[-1] if at else None
+        e = expected.setdefault(key, [0, 0, Decimal(0)])
+        e[0] += 1
+        e[1] += count[u]
+        e[2] += g
+    got = monetization.payer_spend_tiers(spark.createDataFrame(pays, PAYMENTS), rng).collect()
+    assert {r.tier_floor: [r.players, r.payments, r.gross] for r in got} == expected
+    total = sum(gross.values(), Decimal(0))
+    for r in got:
+        if total:
+            assert abs(r.gross_share - float(r.gross) / float(total)) < 1e-12
