@@ -259,6 +259,29 @@ def revenue_by_price_point(payments: DataFrame, rng: DateRange | None = None) ->
     ).orderBy(F.asc_nulls_last("period"), F.asc_nulls_last("offer_price"))
 
 
+def new_payers_daily(payments: DataFrame, rng: DateRange | None = None) -> DataFrame:
+    """Per day of the range: players whose first payment over the whole table is filed that day.
+
+    `first_gross` is what they spent on that first day (exact); payments with a
+    NULL player count for no one, and a payment with a NULL price still marks a
+    first day. One grouping per (player, day) with a map-side partial aggregate,
+    then the earliest day per player.
+    """
+    rng = as_range(rng)
+    per_day = (
+        payments.where(F.col("event_user").isNotNull() & F.col("day").isNotNull())
+        .groupBy("event_user", "day")
+        .agg(F.sum("offer_price").alias("g"))
+    )
+    first = per_day.groupBy("event_user").agg(F.min_by("g", "day").alias("g"), F.min("day").alias("day"))
+    kept = first.where(F.col("day").between(rng.start_s, rng.end_s))
+    return _series(
+        kept.groupBy(date_of_seconds("day").alias("period")).agg(
+            F.count("*").alias("new_payers"), gross_sum("g").alias("first_gross")
+        )
+    )
+
+
 # Lower bounds of the payer spend tiers: gross spend over the range, in offer_price units.
 SPEND_TIER_FLOORS = (Decimal("0"), Decimal("5"), Decimal("20"), Decimal("100"))
 
@@ -412,6 +435,13 @@ REVENUE_BY_PRICE_POINT_SQL = (
     "CAST(offer_price * COUNT(*) AS DECIMAL(38, 2)) AS gross FROM payments "
     f"WHERE {_IN_RANGE} GROUP BY 1, 2 ORDER BY period, offer_price"
 )
+NEW_PAYERS_DAILY_SQL = (
+    "WITH d AS (SELECT event_user, day, SUM(offer_price) AS g FROM payments "
+    "WHERE event_user IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2), "
+    "f AS (SELECT event_user, MIN(day) AS day FROM d GROUP BY 1) "
+    f"SELECT {_P_DAY} AS period, COUNT(*) AS new_payers, CAST(SUM(g) AS DECIMAL(38, 2)) AS first_gross "
+    f"FROM f JOIN d USING (event_user, day) WHERE {_IN_RANGE} GROUP BY 1 ORDER BY period"
+)
 PAYER_SPEND_TIERS_SQL = (
     "WITH pp AS (SELECT event_user, CAST(SUM(offer_price) AS DECIMAL(38, 2)) AS gross, COUNT(*) AS payments "
     f"FROM payments WHERE {_IN_RANGE} AND event_user IS NOT NULL AND offer_price IS NOT NULL GROUP BY 1), "

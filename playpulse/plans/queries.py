@@ -68,6 +68,10 @@ def new_players_daily(spark: SparkSession, base: str, rng: DateRange | None = No
     return audience.new_players_daily(_t(spark, base).player_days, rng)
 
 
+def new_payers_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    return monetization.new_payers_daily(_t(spark, base).payments, rng)
+
+
 def payer_spend_tiers(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
     return monetization.payer_spend_tiers(_t(spark, base).payments, rng)
 

@@ -327,3 +327,26 @@ def test_spend_tiers_equal_brute_force(spark, raw_pays):
     for r in got:
         if total:
             assert abs(r.gross_share - float(r.gross) / float(total)) < 1e-12
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(payment_row, min_size=0, max_size=40))
+def test_new_payers_equal_brute_force(spark, raw_pays):
+    from decimal import Decimal
+
+    pays = [(u, S + (d - 20) * D, None, None if c is None else Decimal(c) / 100) for u, d, c in raw_pays]
+    rng = DateRange(START, START + dt.timedelta(days=9))
+    first = {}
+    for u, day, _, _ in pays:
+        if u is not None:
+            first[u] = min(first.get(u, day), day)
+    expected = {}
+    for u, day in first.items():
+        if rng.start_s <= day <= rng.end_s:
+            prices = [p for u2, d2, _, p in pays if u2 == u and d2 == day and p is not None]
+            e = expected.setdefault(day, [0, None])
+            e[0] += 1
+            if prices:
+                e[1] = (e[1] or Decimal(0)) + sum(prices, Decimal(0))
+    got = monetization.new_payers_daily(spark.createDataFrame(pays, PAYMENTS), rng).collect()
+    assert {S + (r.period - START).days * D: [r.new_payers, r.first_gross] for r in got} == expected
