@@ -105,15 +105,15 @@ def report_a_series(
 ) -> dict[str, DataFrame]:
     """The ten daily series of the first profile's report, keyed by their value column.
 
-    Series that share inputs share one frame: dau with the daily ARPU and
-    ARPPU, and the booster flows.
+    Series that share inputs share one frame: dau and mau (one pass over the
+    snapshots) with the daily ARPU and ARPPU, and the booster flows.
     """
     rng = as_range(rng)
     boosts = economy.boost_flows_by_currency_unordered(currency_stream, rng)
-    revenue = monetization.audience_revenue_daily(audience.dau_snapshot_unordered(snapshots, rng), payments, rng)
+    revenue = monetization.audience_revenue_daily(audience.snapshot_audience_unordered(snapshots, rng), payments, rng)
     return {
         "dau": revenue,
-        "mau": audience.mau_rolling_snapshot_unordered(snapshots, rng),
+        "mau": revenue,
         "arpu": revenue,
         "arppu": revenue,
         "avg_speed": gameplay.avg_speed_unordered(attempts, rng, gameplay.COMPLETIONS_A),

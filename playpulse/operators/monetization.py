@@ -155,7 +155,7 @@ def audience_revenue_daily(
     Payments are aggregated once per day (net revenue and distinct payers) and
     full-outer joined to `dau`. `arpu` is set on periods of `dau`, `arppu` on
     periods with payments, as the single series would give them; each side holds
-    at most one row per period.
+    at most one row per period. Other columns of `dau` are carried along.
     """
     rng = as_range(rng)
     daily = payments_in_range(payments, rng).groupBy(date_of_seconds("day").alias("period")).agg(
@@ -164,9 +164,10 @@ def audience_revenue_daily(
         F.lit(True).alias("_paid"),
     )
     joined = dau.withColumn("_active", F.lit(True)).join(daily, "period", "full")
+    carried = [c for c in dau.columns if c != "period"]
     return joined.select(
         "period",
-        "dau",
+        *carried,
         F.when(F.col("_active"), rounded_ratio(F.col("net"), F.col("dau"))).alias("arpu"),
         F.when(F.col("_paid"), _arppu(F.col("net"), F.col("payers"))).alias("arppu"),
     )

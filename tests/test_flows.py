@@ -77,3 +77,18 @@ def test_audience_revenue_matches_the_single_series(spark, data_root, name):
         separate = _separate([dau, arpu, monetization.arppu_daily_unordered(t.payments)], cols)
         shared = monetization.audience_revenue_daily(dau, t.payments).select("period", *cols)
         assert_same_rows(rows_of_spark(shared), rows_of_spark(separate))
+
+
+@pytest.mark.parametrize("name", DATA_FOLDERS)
+def test_snapshot_audience_matches_the_single_series(spark, data_root, name):
+    t = GameTables(spark, folder(data_root, name))
+    cols = ["dau", "mau"]
+    separate = _separate(
+        [
+            audience.dau_snapshot_unordered(t.player_snapshots, None),
+            audience.mau_rolling_snapshot_unordered(t.player_snapshots, None),
+        ],
+        cols,
+    )
+    shared = audience.snapshot_audience_unordered(t.player_snapshots).select("period", *cols)
+    assert_same_rows(rows_of_spark(shared), rows_of_spark(separate))
