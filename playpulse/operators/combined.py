@@ -106,18 +106,20 @@ def report_a_series(
     """The ten daily series of the first profile's report, keyed by their value column.
 
     Series that share inputs share one frame: dau and mau (one pass over the
-    snapshots) with the daily ARPU and ARPPU, and the booster flows.
+    snapshots) with the daily ARPU and ARPPU, the two gameplay means, and the
+    booster flows.
     """
     rng = as_range(rng)
     boosts = economy.boost_flows_by_currency_unordered(currency_stream, rng)
     revenue = monetization.audience_revenue_daily(audience.snapshot_audience_unordered(snapshots, rng), payments, rng)
+    play = gameplay.gameplay_daily_unordered(attempts, rng, gameplay.COMPLETIONS_A)
     return {
         "dau": revenue,
         "mau": revenue,
         "arpu": revenue,
         "arppu": revenue,
-        "avg_speed": gameplay.avg_speed_unordered(attempts, rng, gameplay.COMPLETIONS_A),
-        "attempts_avg": gameplay.avg_attempts_unordered(attempts, rng),
+        "avg_speed": play,
+        "attempts_avg": play,
         "boosts_received": boosts,
         "boosts_used": boosts,
         "cash_earned": economy.cash_earned_unordered(cash_earned, rng),
@@ -136,19 +138,20 @@ def report_b_series(
     """The ten daily series of the second profile's report, keyed by their value column.
 
     Series that share inputs share one frame: dau with the daily ARPU and
-    ARPPU, the booster flows, and the coin flows.
+    ARPPU, the two gameplay means, the booster flows, and the coin flows.
     """
     rng = as_range(rng)
     boosts = economy.boost_flows_by_item_unordered(currency_stream, rng)
     coins = economy.coin_flows_unordered(raw_events, rng)
     revenue = monetization.audience_revenue_daily(audience.dau_activity_unordered(player_days, rng), payments, rng)
+    play = gameplay.gameplay_daily_unordered(attempts, rng, gameplay.COMPLETIONS_B)
     return {
         "dau": revenue,
         "mau": audience.rolling_distinct_unordered(player_days, rng, 30, "mau"),
         "arpu": revenue,
         "arppu": revenue,
-        "avg_speed": gameplay.avg_speed_unordered(attempts, rng, gameplay.COMPLETIONS_B),
-        "attempts_avg": gameplay.avg_attempts_unordered(attempts, rng),
+        "avg_speed": play,
+        "attempts_avg": play,
         "boosts_received": boosts,
         "boosts_used": boosts,
         "coins_earned": coins,

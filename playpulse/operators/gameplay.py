@@ -52,6 +52,31 @@ def avg_attempts_unordered(attempts: DataFrame, rng: DateRange | None = None) ->
     return _mean_levels_per_player_day(attempts_in_range(attempts, rng), "attempts_avg")
 
 
+def gameplay_daily_unordered(attempts: DataFrame, rng: DateRange | None = None, names=COMPLETIONS_A) -> DataFrame:
+    """Per date, `avg_speed` (completion names `names`) and `attempts_avg` in one pass.
+
+    One grouping per (player, date) counts both the rows with a level and the
+    completion rows with a level; completing players are the groups with any
+    completion row. `avg_speed` is NULL on a date without one, as its series has
+    no row there.
+    """
+    kept = attempts_in_range(attempts, rng)
+    done = F.col("name").isin(list(names))
+    per_player_day = kept.groupBy("event_user", date_of_millis("event_time").alias("period")).agg(
+        F.count("level").alias("n"),
+        F.count(F.when(done, F.col("level"))).alias("n_done"),
+        F.count(F.when(done, F.lit(1))).alias("rows_done"),
+    )
+    completing = F.col("rows_done") > 0
+    completers = F.count(F.when(completing, F.lit(1)))
+    return per_player_day.groupBy("period").agg(
+        F.when(completers > 0, rounded_ratio(F.sum(F.when(completing, F.col("n_done"))), completers)).alias(
+            "avg_speed"
+        ),
+        rounded_ratio(F.sum("n"), F.count("*")).alias("attempts_avg"),
+    )
+
+
 def avg_attempts(attempts: DataFrame, rng: DateRange | None = None) -> DataFrame:
     """Mean level attempts (rows with a level) per attempting player per day, any outcome."""
     return _series(avg_attempts_unordered(attempts, rng))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from playpulse.operators import audience, combined, economy, monetization
+from playpulse.operators import audience, combined, economy, gameplay, monetization
+from playpulse.sources.schemas import SCHEMAS
 from playpulse.sources.tables import GameTables
 
 from tests.conftest import DATA_FOLDERS, assert_same_rows, folder, rows_of_spark
@@ -92,3 +95,38 @@ def test_snapshot_audience_matches_the_single_series(spark, data_root, name):
     )
     shared = audience.snapshot_audience_unordered(t.player_snapshots).select("period", *cols)
     assert_same_rows(rows_of_spark(shared), rows_of_spark(separate))
+
+
+@pytest.mark.parametrize("name", DATA_FOLDERS)
+def test_gameplay_means_match_the_single_series(spark, data_root, name):
+    t = GameTables(spark, folder(data_root, name))
+    cols = ["avg_speed", "attempts_avg"]
+    for names in (gameplay.COMPLETIONS_A, gameplay.COMPLETIONS_B):
+        separate = _separate(
+            [gameplay.avg_speed_unordered(t.attempts, None, names), gameplay.avg_attempts_unordered(t.attempts, None)],
+            cols,
+        )
+        shared = gameplay.gameplay_daily_unordered(t.attempts, None, names).select("period", *cols)
+        assert_same_rows(rows_of_spark(shared), rows_of_spark(separate))
+
+
+def _scans_in_final_plan(df) -> dict[str, int]:
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    final = text.split("== Initial Plan ==")[0]
+    return {name: len(re.findall(r"FileScan parquet[^\n]*/%s\.parquet" % name, final)) for name in SCHEMAS}
+
+
+def test_daily_reports_scan_each_table_about_once(spark, data_root):
+    t = GameTables(spark, folder(data_root, "sf0.01"))
+    a = _scans_in_final_plan(
+        combined.kpi_daily_report_a(t.player_snapshots, t.payments, t.attempts, t.currency_stream, t.cash_earned, t.cash_spent)
+    )
+    assert {k: v for k, v in a.items() if v} == {
+        "player_snapshots": 1, "payments": 1, "attempts": 1, "currency_stream": 1, "cash_earned": 1, "cash_spent": 1,
+    }
+    b = _scans_in_final_plan(combined.kpi_daily_report_b(t.player_days, t.payments, t.attempts, t.currency_stream, t.raw_events))
+    # player_days feeds dau, and the rolling count reads its rows and its report days.
+    assert {k: v for k, v in b.items() if v} == {
+        "player_days": 3, "payments": 1, "attempts": 1, "currency_stream": 1, "raw_events": 1,
+    }
