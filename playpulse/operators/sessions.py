@@ -30,12 +30,24 @@ def sessions(raw_events: DataFrame, rng: DateRange | None = None, gap_ms: int =
     bucket, bounded by the player's time span, not by their event count.
     """
     rng = as_range(rng)
-    kept = raw_events.where(
-        F.col("day").between(rng.start_s, rng.end_s) & F.col("event_user").isNotNull() & F.col("event_time").isNotNull()
-    )
-    buckets = kept.groupBy("event_user", floor_div("event_time", gap_ms).alias("b")).agg(
+    kept = raw_events.where(F.col("day").between(rng.start_s, rng.end_s))
+    return sessions_from_buckets(bucket_summaries(kept, gap_ms), gap_ms)
+
+
+def bucket_summaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """(event_user, b, lo, hi, n): per player and `gap_ms` bucket, first and last event time and events.
+
+    Rows without a player or an event time are left out. The summaries merge
+    exactly, so a stream can keep them as its state.
+    """
+    known = events.where(F.col("event_user").isNotNull() & F.col("event_time").isNotNull())
+    return known.groupBy("event_user", floor_div("event_time", gap_ms).alias("b")).agg(
         F.min("event_time").alias("lo"), F.max("event_time").alias("hi"), F.count("*").alias("n")
     )
+
+
+def sessions_from_buckets(buckets: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Chain each player's bucket summaries into sessions (see `sessions`)."""
     in_time = Window.partitionBy("event_user").orderBy("b")
     starts = buckets.withColumn(
         "starts",
@@ -55,7 +67,11 @@ def session_length_daily(raw_events: DataFrame, rng: DateRange | None = None, ga
     A session's length runs from its first to its last event, so a one-event
     session lasts 0 seconds.
     """
-    per_session = sessions(raw_events, rng, gap_ms)
+    return daily_lengths(sessions(raw_events, rng, gap_ms))
+
+
+def daily_lengths(per_session: DataFrame) -> DataFrame:
+    """Per date of session start, from one row per session (event_user, start_ms, end_ms, events)."""
     daily = per_session.groupBy(date_of_millis("start_ms").alias("period")).agg(
         F.count("*").alias("sessions"),
         F.count_distinct("event_user").alias("players"),
@@ -71,16 +87,21 @@ def session_length_daily(raw_events: DataFrame, rng: DateRange | None = None, ga
     ).orderBy("period")
 
 
-# DuckDB statement over tables registered as views under their own names, for
-# the default range 2023-05-01 .. 2023-05-31 and a 30-minute gap.
-SESSION_LENGTH_DAILY_SQL = (
-    "WITH e AS (SELECT event_user, event_time, "
-    "LAG(event_time) OVER (PARTITION BY event_user ORDER BY event_time) AS prev FROM raw_events "
-    "WHERE day BETWEEN 1682899200 AND 1685491200 AND event_user IS NOT NULL AND event_time IS NOT NULL), "
-    "s AS (SELECT event_user, event_time, SUM(CASE WHEN prev IS NULL OR event_time - prev >= 1800000 THEN 1 ELSE 0 END) "
-    "OVER (PARTITION BY event_user ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM e), "
-    "t AS (SELECT event_user, sid, MIN(event_time) AS a, MAX(event_time) AS z, COUNT(*) AS n FROM s GROUP BY 1, 2) "
-    f"SELECT {date_of_millis_sql('a')} AS period, COUNT(*) AS sessions, "
-    "COUNT(DISTINCT event_user) AS players, CAST(SUM(z - a) AS DOUBLE) / 1000.0 / COUNT(*) AS avg_session_seconds, "
-    "SUM(n) / COUNT(*) AS avg_events FROM t GROUP BY 1 ORDER BY period"
-)
+def _session_length_sql(where: str) -> str:
+    return (
+        "WITH e AS (SELECT event_user, event_time, "
+        "LAG(event_time) OVER (PARTITION BY event_user ORDER BY event_time) AS prev FROM raw_events "
+        f"WHERE {where}event_user IS NOT NULL AND event_time IS NOT NULL), "
+        "s AS (SELECT event_user, event_time, SUM(CASE WHEN prev IS NULL OR event_time - prev >= 1800000 THEN 1 ELSE 0 END) "
+        "OVER (PARTITION BY event_user ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM e), "
+        "t AS (SELECT event_user, sid, MIN(event_time) AS a, MAX(event_time) AS z, COUNT(*) AS n FROM s GROUP BY 1, 2) "
+        f"SELECT {date_of_millis_sql('a')} AS period, COUNT(*) AS sessions, "
+        "COUNT(DISTINCT event_user) AS players, CAST(SUM(z - a) AS DOUBLE) / 1000.0 / COUNT(*) AS avg_session_seconds, "
+        "SUM(n) / COUNT(*) AS avg_events FROM t GROUP BY 1 ORDER BY period"
+    )
+
+
+# DuckDB statements over tables registered as views under their own names, for a
+# 30-minute gap: the default range 2023-05-01 .. 2023-05-31, and the whole table.
+SESSION_LENGTH_DAILY_SQL = _session_length_sql("day BETWEEN 1682899200 AND 1685491200 AND ")
+ALL_SESSION_LENGTH_DAILY_SQL = _session_length_sql("")

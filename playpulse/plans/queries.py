@@ -367,3 +367,7 @@ def stream_boosts_daily(spark: SparkSession, base: str, out: str | None = None)
 
 def stream_revenue_daily(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     return _aggregate(spark, base, out, "revenue_daily")
+
+
+def stream_session_length_daily(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return _aggregate(spark, base, out, "session_length_daily")

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from playpulse.functions.numeric import DEFAULT_SHARE, GROSS_TYPE, gross_sum, net_of
 from playpulse.functions.payload import COIN_CURRENCIES, is_currency_grant, payload_cost, payload_currency
 from playpulse.functions.time import date_of_millis, date_of_seconds
-from playpulse.operators import economy, ingest, players
+from playpulse.operators import economy, ingest, players, sessions
 from playpulse.plans import storage
 from playpulse.sources.schemas import PLAYER_DAYS, RAW_EVENTS, SCHEMAS
 from playpulse.sources.tables import table_path
@@ -207,6 +207,7 @@ def revenue_from_state(state: DataFrame, share: Decimal | str = DEFAULT_SHARE) -
 
 AGGREGATES = {
     "dau_events": ("raw_events", dau_events_stream),
+    "session_length_daily": ("raw_events", sessions.bucket_summaries),
     "coins_daily": ("raw_events", coins_stream),
     "boosts_daily": ("currency_stream", boosts_stream),
     "revenue_daily": ("payments", revenue_state_stream),
@@ -223,6 +224,8 @@ def read_aggregate(spark: SparkSession, out: str, job: str) -> DataFrame:
     df = spark.read.parquet(table_path(out, job))
     if job == "revenue_daily":
         return revenue_from_state(df)
+    if job == "session_length_daily":
+        return sessions.daily_lengths(sessions.sessions_from_buckets(df))
     return df.orderBy("period")
 
 

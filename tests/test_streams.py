@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from playpulse.operators import economy, ingest, monetization, players
+from playpulse.operators import economy, ingest, monetization, players, sessions
 from playpulse.plans import jobs
 from playpulse.sources.tables import read_table
 from playpulse.streaming import streams
@@ -70,7 +70,7 @@ def test_player_days_stream_matches_batch(spark, odd):
     assert_same_rows(rows_of_spark(read_table(spark, out, "player_days")), expected)
 
 
-@pytest.mark.parametrize("job", ["dau_events", "coins_daily", "boosts_daily", "revenue_daily"])
+@pytest.mark.parametrize("job", ["dau_events", "coins_daily", "boosts_daily", "revenue_daily", "session_length_daily"])
 def test_daily_aggregate_streams_restart_without_double_counting(spark, odd, job):
     table = streams.AGGREGATES[job][0]
     src = tempfile.mkdtemp(prefix="playpulse-src-")
@@ -90,6 +90,8 @@ def test_daily_aggregate_streams_restart_without_double_counting(spark, odd, job
         batch = streams.coins_stream(t)
     elif job == "boosts_daily":
         batch = streams.boosts_stream(t)
+    elif job == "session_length_daily":
+        batch = sessions.session_length_daily(t, jobs_range_all())
     else:
         batch = monetization.net_revenue_daily(t, (jobs_range_all()))
     assert_same_rows(got, rows_of_spark(batch))
