@@ -297,7 +297,7 @@ def payer_spend_tiers(
     players below every floor form a tier with a NULL floor. Payments with a NULL
     player or price count for no tier. `gross_share` is the tier's gross over the
     gross of all tiers. Spend is summed per player with a map-side partial
-    aggregate; the tiers are a handful of rows.
+    aggregate; the tiers are a handful of rows, totalled by a window over them.
     """
     bounds = sorted(Decimal(str(b)) for b in floors)
     kept = payments_in_range(payments, rng).where(F.col("event_user").isNotNull() & F.col("offer_price").isNotNull())
@@ -312,7 +312,8 @@ def payer_spend_tiers(
     tiers = per_player.groupBy(floor_col.alias("tier_floor"), ceiling_col.alias("tier_ceiling")).agg(
         F.count("*").alias("players"), F.sum("payments").alias("payments"), gross_sum("gross").alias("gross")
     )
-    total = per_player.agg(gross_sum("gross")).scalar()
+    # At most one row per floor and one below them all: a window over every tier is bounded.
+    total = F.sum("gross").over(Window.partitionBy())
     return tiers.select(
         "tier_floor",
         "tier_ceiling",
