@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import mixing, sharding
+from playpulse.llm import mixing, sharding, toxicity
 from playpulse.plans.storage import fresh_dir
 from playpulse.sources.tables import table_path
 
@@ -26,3 +26,17 @@ def shard_documents(spark: SparkSession, base: str, shards: int = 8) -> DataFram
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
     )
+
+
+def score_toxicity(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of the ids.
+
+    The other quarter, by a checksum of the id, is held out to measure the model on.
+    """
+    documents = _read(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = _read(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score(documents, model, "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )

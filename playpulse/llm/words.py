@@ -19,7 +19,10 @@ _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[_SPACE] = 0
+#: Which bytes part words: white space only, or everything but letters and digits. Bytes of
+#: other scripts count as letters.
+SPACE = _SPACE
+NO_LETTER = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -69,10 +72,10 @@ def encode(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass").lower() if isinstance(text, str) else b""
 
 
-def hash_words(texts: Sequence[bytes]) -> Words:
+def hash_words(texts: Sequence[bytes], apart: np.ndarray = SPACE) -> Words:
     """Hash every word of some lower-cased texts in a handful of numpy passes."""
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-    space = _SPACE[data]
+    space = apart[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
@@ -80,7 +83,7 @@ def hash_words(texts: Sequence[bytes]) -> Words:
     if not len(starts):
         return Words(np.zeros(0, np.uint64), bounds, starts, ends, data)
     up, down = _POWERS.get(len(data))
-    sums = np.add.reduceat(_BYTE[data] * up[: len(data)], starts)
+    sums = np.add.reduceat(np.where(apart, np.uint64(0), _BYTE)[data] * up[: len(data)], starts)
     return Words(mix(sums * down[starts]), bounds, starts, ends, data)
 
 
