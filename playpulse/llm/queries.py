@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import mixing, sharding, toxicity
+from playpulse.llm import mixing, sharding, text_dedup, toxicity
 from playpulse.plans.storage import fresh_dir
 from playpulse.sources.tables import table_path
 
@@ -40,3 +40,8 @@ def score_toxicity(spark: SparkSession, base: str, threshold: float = 0.3) -> Da
     return toxicity.score(documents, model, "doc_id").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose sets of two-word shingles are at least 80 % alike."""
+    return text_dedup.near_duplicates(_read(spark, base, "documents"), width=2, percent=80)
