@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import mixing, sharding, text_dedup, toxicity
+from playpulse.llm import mixing, pseudonyms, sharding, text_dedup, toxicity
 from playpulse.plans.storage import fresh_dir
 from playpulse.sources.tables import table_path
 
@@ -45,3 +45,8 @@ def score_toxicity(spark: SparkSession, base: str, threshold: float = 0.3) -> Da
 def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles are at least 80 % alike."""
     return text_dedup.near_duplicates(_read(spark, base, "documents"), width=2, percent=80)
+
+
+def pseudonymise_documents(spark: SparkSession, base: str, key: str = "replace this key") -> DataFrame:
+    """Every document's text with personal numbers, dates and addresses under pseudonyms."""
+    return pseudonyms.pseudonymise(_read(spark, base, "documents").select("doc_id", "text"), key)
