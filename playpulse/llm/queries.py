@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import mixing, pseudonyms, sharding, text_dedup, toxicity
+from playpulse.llm import mixing, neighbours, pseudonyms, sharding, text_dedup, toxicity, vector_dedup
 from playpulse.plans.storage import fresh_dir
 from playpulse.sources.tables import table_path
 
@@ -50,3 +50,14 @@ def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
 def pseudonymise_documents(spark: SparkSession, base: str, key: str = "replace this key") -> DataFrame:
     """Every document's text with personal numbers, dates and addresses under pseudonyms."""
     return pseudonyms.pseudonymise(_read(spark, base, "documents").select("doc_id", "text"), key)
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return vector_dedup.near_duplicates(_read(spark, base, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, base: str, every: int = 20) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all."""
+    embeddings = _read(spark, base, "embeddings")
+    return neighbours.nearest(embeddings, embeddings.where(F.col("vec_id") % every == 0))
