@@ -105,12 +105,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hal
     sets = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"))
     found = keep(candidates(sets), "candidates")
     named = found.select(F.explode(F.array("a", "b", "before")).alias("id")).distinct()
-    compared = keep(texts.join(named, "id"), "compared-texts")
+    # How many texts have candidates depends on the data, so none of these joins may broadcast.
+    compared = keep(texts.join(named.hint("merge"), "id"), "compared-texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         a = compared.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
         b = compared.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInPandas(_confirm(width, percent), "a long, b long")
+        return pairs.join(a.hint("merge"), "a").join(b.hint("merge"), "b").select("a", "b", "text_a", "text_b").mapInPandas(_confirm(width, percent), "a long, b long")
 
     firsts = keep(confirm(found.select("a", "b").distinct()), "links")
     others = found.join(firsts, ["a", "b"], "left_anti").where("before <> b").select("a", F.col("before").alias("b")).distinct()
