@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import mixing, neighbours, pseudonyms, sharding, text_dedup, toxicity, vector_dedup
+from playpulse.llm import mixing, neighbours, packing, pseudonyms, sharding, text_dedup, toxicity, vector_dedup
 from playpulse.plans.storage import fresh_dir
 from playpulse.sources.tables import table_path
 
@@ -61,3 +63,12 @@ def nearest_vectors(spark: SparkSession, base: str, every: int = 20) -> DataFram
     """The 20 nearest embeddings of every twentieth one, searched among all."""
     embeddings = _read(spark, base, "embeddings")
     return neighbours.nearest(embeddings, embeddings.where(F.col("vec_id") % every == 0))
+
+
+def pack_documents(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens.
+
+    `tokenizer` is the file of a tokenizer; left out, it is a word-level one in TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_read(spark, base, "documents"), tokenizer)
