@@ -157,7 +157,8 @@ def mix_documents(documents: DataFrame, seed: int = 1) -> DataFrame:
     The mix has as many words as the documents; no source gives more than three times its words
     and no document is taken more than three times. A null source is a source of its own, the
     last; a null or blank text has no words and is never taken. Returns doc_id, size,
-    source_size, target (of the document's source) and taken (words, repetitions counted).
+    source_size, target (of the document's source), taken (words,
+    repetitions counted) and times (how often it is taken).
     """
     size = F.coalesce(F.regexp_count(documents["text"], F.lit(WORD)), F.lit(0)).cast("long")
     members = keep(
@@ -171,5 +172,5 @@ def mix_documents(documents: DataFrame, seed: int = 1) -> DataFrame:
     return (
         mix_sources(members, targets, seed)
         .join(F.broadcast(of_source), "_pattern")
-        .select(F.col("_id").alias("doc_id"), F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("_times")).alias("taken"))
+        .select(F.col("_id").alias("doc_id"), F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("_times")).alias("taken"), F.col("_times").alias("times"))
     )

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import mixing, neighbours, packing, pseudonyms, sharding, text_dedup, toxicity, vector_dedup
+from playpulse.llm import extraction, mixing, neighbours, packing, pseudonyms, sharding, text_dedup, toxicity, vector_dedup
+from playpulse.llm.labelled_pages import labelled_pages
 from playpulse.plans.storage import fresh_dir
 from playpulse.sources.tables import table_path
 
@@ -39,9 +40,8 @@ def score_toxicity(spark: SparkSession, base: str, threshold: float = 0.3) -> Da
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = _read(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
     model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(documents, model, "doc_id").select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
-    )
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.chance(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
@@ -72,3 +72,8 @@ def pack_documents(spark: SparkSession, base: str, tokenizer: str | None = None)
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(_read(spark, base, "documents"), tokenizer)
+
+
+def extract_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page, by a model trained on composed pages."""
+    return extraction.extract(_read(spark, base, "pages"), extraction.train(labelled_pages()))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm.words import NO_LETTER, Words, chunks, hash_words
@@ -151,17 +151,15 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     return fit([np.frombuffer(r[1], np.uint64) for r in found], [np.frombuffer(r[2], np.int32) for r in found], np.array([r[0] for r in found]))
 
 
-def score(documents: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
-    """`keep` columns of every document and its `score`."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def chance(text: Column, model: ToxicityModel) -> Column:
+    """Each text's chance of being labelled toxic, as a column."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[list(keep)].assign(score=score_texts(shared.value, batch["text"].tolist()))
+    @F.pandas_udf("double")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series(score_texts(shared.value, texts.tolist()))
 
-    columns = documents.select(*dict.fromkeys([*keep, "text"]))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*keep).schema)
-    return columns.mapInPandas(run, f"{fields}, score double")
+    return run(text)
 
 
 def offending_sentences(documents: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
