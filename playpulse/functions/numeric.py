@@ -54,6 +54,17 @@ def rounded_ratio(num: Column, den: Column, digits: int = 2) -> Column:
     return (signed.cast("double") / F.lit(float(10**digits))).cast("double")
 
 
+def net_ratio(gross: Column, den: Column, share: Decimal | str | float = DEFAULT_SHARE) -> Column:
+    """gross x share / den, rounded once to 2 decimals, for a share with any number of decimals.
+
+    The share enters as a whole number over a power of ten, so nothing is cut
+    off before the division.
+    """
+    exact = Decimal(str(share))
+    decimals = max(0, -exact.as_tuple().exponent)
+    return rounded_ratio(gross * F.lit(Decimal(int(exact.scaleb(decimals)))), den.cast("long") * F.lit(10**decimals))
+
+
 def unrounded_ratio(num: Column, den: Column) -> Column:
     """num / den as double; NULL on a zero divisor or NULL operand."""
     return F.try_divide(num.cast("double"), den.cast("double"))

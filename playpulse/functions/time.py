@@ -74,6 +74,7 @@ class DateRange:
 
 
 DEFAULT_RANGE = DateRange.of("2023-05-01", "2023-05-31")
+ALL_DAYS = DateRange.of("1970-01-01", "9999-12-30")
 
 
 def as_range(rng: DateRange | tuple | None) -> DateRange:

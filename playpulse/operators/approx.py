@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import gross_sum, net_of
 from playpulse.functions.time import DAY_SECONDS as D, DateRange, as_range, date_of_millis, date_of_seconds, floor_div
-from playpulse.operators.audience import rolling_distinct_unordered
 from playpulse.operators.monetization import payments_in_range
 
 RSD = 0.01
 SKETCH_LG_K = 16
-# Distinct offsets of storage days from midnight handled with sketches.
-MAX_GRIDS = 4
 
 
 def _approx_distinct(col: str):
@@ -57,44 +54,35 @@ def dau_events_approx(raw_events: DataFrame) -> DataFrame:
 def mau_rolling_activity_approx(player_days: DataFrame, rng: DateRange | None = None, days: int = 30) -> DataFrame:
     """Approximate trailing-window distinct players per storage day present in the range.
 
-    Report points are the distinct `day` values of the range. Rows are bucketed
-    into days on the grid of each point's offset from midnight (normally the
-    only offset is 0), one sketch per bucket is built with a map-side partial
-    aggregate, and each point unions the `days` sketches that make its window.
-    Which points get a row is decided exactly, by row counts per bucket.
-
-    Each grid costs one pass over the rows, so when storage days sit at more
-    than MAX_GRIDS offsets from midnight the exact sweep answers instead.
+    Report points are the distinct `day` values of the range. Time is cut at
+    the two ends of every point's window, and at midnights, into segments that
+    lie wholly inside or outside each window. Every row falls into one segment,
+    one sketch per segment is built with a map-side partial aggregate, and each
+    point unions the sketches of its window. Which points get a row is decided
+    exactly, by row counts per segment.
     """
     rng = as_range(rng)
-    day = F.col("day")
+    day, second = F.col("day"), F.col("s")
     points = player_days.where(day.between(rng.start_s, rng.end_s)).select(day.alias("p")).distinct()
-    found = points.select(F.pmod("p", F.lit(D)).alias("o")).distinct().limit(MAX_GRIDS + 1).collect()
-    grids = [int(r["o"]) for r in found]
-    if len(grids) > MAX_GRIDS:
-        exact = rolling_distinct_unordered(player_days, rng, days, "mau")
-        return exact.select("period", F.col("mau").cast("double").alias("mau")).orderBy("period")
-    if not grids:
-        grids = [0]
+    first, after = F.col("p") - (days - 1) * D, F.col("p") + D
+    ends = points.select(F.explode(F.array(first, after)).alias("e")).distinct()
+    # At most two cuts per report day, gathered by the date they fall on.
+    cuts = ends.groupBy(floor_div("e", D).alias("b")).agg(F.sort_array(F.collect_set("e")).alias("cuts"))
 
     la = F.col("last_active")
-    lo_ms = (rng.start_s - (days - 1) * D) * 1000
-    hi_ms = (rng.end_s + D) * 1000
-    rows = player_days.where((la >= lo_ms) & (la < hi_ms)).select(
-        "event_user",
-        floor_div("last_active", 1000).alias("s"),
-        F.explode(F.array(*[F.lit(o) for o in grids])).alias("o"),
-    )
-    sketches = rows.groupBy("o", floor_div(F.col("s") - F.col("o"), D).alias("b")).agg(
-        F.hll_sketch_agg("event_user", SKETCH_LG_K).alias("sk"), F.count("*").alias("n")
+    rows = player_days.where((la >= (rng.start_s - (days - 1) * D) * 1000) & (la < (rng.end_s + D) * 1000)).select(
+        "event_user", floor_div("last_active", 1000).alias("s"), floor_div("last_active", D * 1000).alias("b")
     )
-    want = points.select("p", F.pmod("p", F.lit(D)).alias("o"), floor_div(F.col("p") - F.pmod("p", F.lit(D)), D).alias("k"))
-    # Bounded on both sides: points of the range x buckets of the window.
-    cover = want.join(
-        sketches,
-        (want.o == sketches.o) & (sketches.b <= want.k) & (sketches.b >= want.k - (days - 1)),
+    passed = F.filter("cuts", lambda e: e <= second)
+    segment = F.coalesce(F.array_max(passed), F.col("b") * D)
+    sketches = (
+        rows.join(F.broadcast(cuts), "b", "left")
+        .groupBy("b", segment.alias("start"))
+        .agg(F.hll_sketch_agg("event_user", SKETCH_LG_K).alias("sk"), F.count("*").alias("n"))
     )
-    est = cover.groupBy("p").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sk", True)).cast("double").alias("mau"), F.sum("n").alias("rows")
+    dates = F.sequence(floor_div(first, D), floor_div(after - 1, D))
+    covered = points.select("p", F.explode(dates).alias("b")).join(sketches, "b").where(
+        (F.col("start") >= first) & (F.col("start") < after)
     )
-    return est.where(F.col("rows") > 0).select(date_of_seconds("p").alias("period"), "mau").orderBy("period")
+    unions = covered.groupBy("p").agg(F.hll_sketch_estimate(F.hll_union_agg("sk", True)).cast("double").alias("mau"))
+    return unions.select(date_of_seconds("p").alias("period"), "mau").orderBy("period")

@@ -254,22 +254,6 @@ KPI_DAILY_REPORT_A_SQL = _merged_sql(
     _TYPES,
     REPORT_A_COLUMNS,
 ) + " ORDER BY period"
-KPI_DAILY_REPORT_B_SQL = _merged_sql(
-    {
-        "dau": audience.DAU_ACTIVITY_BODY_SQL,
-        "mau": audience.MAU_ROLLING_ACTIVITY_BODY_SQL,
-        "arpu": monetization.ARPU_DAILY_ACTIVITY_BODY_SQL,
-        "arppu": monetization.ARPPU_DAILY_BODY_SQL,
-        "avg_speed": gameplay.AVG_SPEED_B_BODY_SQL,
-        "attempts_avg": gameplay.AVG_ATTEMPTS_BODY_SQL,
-        "boosts_received": economy.BOOSTS_RECEIVED_BY_ITEM_BODY_SQL,
-        "boosts_used": economy.BOOSTS_USED_BY_ITEM_BODY_SQL,
-        "coins_earned": economy.COINS_EARNED_DAILY_BODY_SQL,
-        "coins_spent": economy.COINS_SPENT_DAILY_BODY_SQL,
-    },
-    _TYPES,
-    REPORT_B_COLUMNS,
-) + " ORDER BY period"
 ECONOMY_NET_DAILY_SQL = (
     "SELECT period, boosts_received, boosts_used, cash_earned, cash_spent, "
     "COALESCE(boosts_received, 0) - COALESCE(boosts_used, 0) AS boosts_net, "
@@ -291,11 +275,6 @@ PROFILE_RECONCILIATION_DAU_SQL = (
     "SELECT COALESCE(s.period, a.period) AS period, s.dau AS dau_snapshot, a.dau AS dau_activity, "
     "a.dau - s.dau AS diff FROM s FULL OUTER JOIN a ON s.period = a.period ORDER BY period"
 )
-STICKINESS_DAILY_SQL = (
-    f"WITH d AS ({audience.DAU_ACTIVITY_BODY_SQL}), m AS ({audience.MAU_ROLLING_ACTIVITY_BODY_SQL}) "
-    "SELECT d.period, d.dau, m.mau, CAST(d.dau AS DOUBLE) / m.mau AS stickiness "
-    "FROM d JOIN m ON d.period = m.period WHERE m.mau > 0 ORDER BY period"
-)
 KPI_RANGE_SUMMARY_A_SQL = (
     "SELECT DATE '2023-05-01' AS period_start, DATE '2023-05-31' AS period_end, m.mau, a.arpu, p.arppu "
     f"FROM ({audience.MAU_TOTAL_SNAPSHOT_SQL}) m, ({monetization.ARPU_TOTAL_SNAPSHOT_SQL}) a, "

@@ -18,8 +18,8 @@ from playpulse.functions.numeric import (
     GROSS_TYPE,
     gross_sum,
     net_of,
+    net_ratio,
     NET_UNITS_SQL,
-    rounded_ratio,
     rounded_ratio_sql,
     unrounded_ratio,
 )
@@ -37,14 +37,8 @@ def payments_in_range(payments: DataFrame, rng: DateRange | None = None) -> Data
     return payments.where(F.col("day").between(rng.start_s, rng.end_s))
 
 
-def _net_total(payments: DataFrame, rng: DateRange, share) -> DataFrame:
-    return payments_in_range(payments, rng).agg(net_of(gross_sum(), share).alias("net"))
-
-
-def _net_daily(payments: DataFrame, rng: DateRange, share) -> DataFrame:
-    return payments_in_range(payments, rng).groupBy(date_of_seconds("day").alias("period")).agg(
-        net_of(gross_sum(), share).alias("net")
-    )
+def _gross_daily(payments: DataFrame, rng: DateRange) -> DataFrame:
+    return payments_in_range(payments, rng).groupBy(date_of_seconds("day").alias("period")).agg(gross_sum().alias("gross"))
 
 
 def net_revenue_daily(
@@ -60,9 +54,10 @@ def net_revenue_daily(
     return _series(daily.withColumn("net", net_of(F.col("gross"), share)))
 
 
-def _ratio_of_totals(net: DataFrame, actives: DataFrame, active_col: str, name: str) -> DataFrame:
+def _arpu_total(payments: DataFrame, actives: DataFrame, rng: DateRange, share) -> DataFrame:
     # Both sides hold exactly one row; the active count is a scalar subquery.
-    return net.select(rounded_ratio(F.col("net"), actives.select(active_col).scalar()).alias(name))
+    gross = payments_in_range(payments, rng).agg(gross_sum().alias("gross"))
+    return gross.select(net_ratio(F.col("gross"), actives.select("mau").scalar(), share).alias("arpu"))
 
 
 def arpu_total_snapshot(
@@ -70,9 +65,7 @@ def arpu_total_snapshot(
 ) -> DataFrame:
     """Net revenue of the range per active player of the closing snapshot."""
     rng = as_range(rng)
-    return _ratio_of_totals(
-        _net_total(payments, rng, share), audience.mau_total_snapshot(snapshots, rng), "mau", "arpu"
-    )
+    return _arpu_total(payments, audience.mau_total_snapshot(snapshots, rng), rng, share)
 
 
 def arpu_total_activity(
@@ -80,16 +73,14 @@ def arpu_total_activity(
 ) -> DataFrame:
     """Net revenue of the range per distinct player active in the range."""
     rng = as_range(rng)
-    return _ratio_of_totals(
-        _net_total(payments, rng, share), audience.mau_total_activity(player_days, rng), "mau", "arpu"
-    )
+    return _arpu_total(payments, audience.mau_total_activity(player_days, rng), rng, share)
 
 
 def _daily_arpu(dau: DataFrame, payments: DataFrame, rng: DateRange, share) -> DataFrame:
     # The revenue side holds at most one row per day of the range.
-    revenue = F.broadcast(_net_daily(payments, rng, share))
+    revenue = F.broadcast(_gross_daily(payments, rng))
     joined = dau.join(revenue, "period", "left")
-    return _series(joined.select("period", rounded_ratio(F.col("net"), F.col("dau")).alias("arpu")))
+    return _series(joined.select("period", net_ratio(F.col("gross"), F.col("dau"), share).alias("arpu")))
 
 
 def arpu_daily_snapshot(
@@ -108,14 +99,14 @@ def arpu_daily_activity(
     return _daily_arpu(audience.dau_activity_unordered(player_days, rng), payments, rng, share)
 
 
-def _arppu(net, payers) -> F.Column:
-    return rounded_ratio(net, payers).alias("arppu")
+def _arppu(gross, payers, share) -> F.Column:
+    return net_ratio(gross, payers, share).alias("arppu")
 
 
 def arppu_total(payments: DataFrame, rng: DateRange | None = None, share=DEFAULT_SHARE) -> DataFrame:
     """Net revenue per distinct paying player over the range (one row)."""
     kept = payments_in_range(payments, rng)
-    return kept.agg(_arppu(net_of(gross_sum(), share), F.count_distinct("event_user")))
+    return kept.agg(_arppu(gross_sum(), F.count_distinct("event_user"), share))
 
 
 def range_revenue_summary(actives: DataFrame, payments: DataFrame, rng: DateRange | None = None, share=DEFAULT_SHARE) -> DataFrame:
@@ -126,19 +117,19 @@ def range_revenue_summary(actives: DataFrame, payments: DataFrame, rng: DateRang
     """
     mau = actives.select("mau").scalar()
     totals = payments_in_range(payments, rng).agg(
-        net_of(gross_sum(), share).alias("net"), F.count_distinct("event_user").alias("payers")
+        gross_sum().alias("gross"), F.count_distinct("event_user").alias("payers")
     )
     return totals.select(
         mau.alias("mau"),
-        rounded_ratio(F.col("net"), mau).alias("arpu"),
-        _arppu(F.col("net"), F.col("payers")),
+        net_ratio(F.col("gross"), mau, share).alias("arpu"),
+        _arppu(F.col("gross"), F.col("payers"), share),
     )
 
 
 def arppu_daily_unordered(payments: DataFrame, rng: DateRange | None = None, share=DEFAULT_SHARE) -> DataFrame:
     kept = payments_in_range(payments, rng)
     return kept.groupBy(date_of_seconds("day").alias("period")).agg(
-        _arppu(net_of(gross_sum(), share), F.count_distinct("event_user"))
+        _arppu(gross_sum(), F.count_distinct("event_user"), share)
     )
 
 
@@ -159,7 +150,7 @@ def audience_revenue_daily(
     """
     rng = as_range(rng)
     daily = payments_in_range(payments, rng).groupBy(date_of_seconds("day").alias("period")).agg(
-        net_of(gross_sum(), share).alias("net"),
+        gross_sum().alias("gross"),
         F.count_distinct("event_user").alias("payers"),
         F.lit(True).alias("_paid"),
     )
@@ -168,8 +159,8 @@ def audience_revenue_daily(
     return joined.select(
         "period",
         *carried,
-        F.when(F.col("_active"), rounded_ratio(F.col("net"), F.col("dau"))).alias("arpu"),
-        F.when(F.col("_paid"), _arppu(F.col("net"), F.col("payers"))).alias("arppu"),
+        F.when(F.col("_active"), net_ratio(F.col("gross"), F.col("dau"), share)).alias("arpu"),
+        F.when(F.col("_paid"), _arppu(F.col("gross"), F.col("payers"), share)).alias("arppu"),
     )
 
 
@@ -186,6 +177,7 @@ def payer_ltv_cohort(
     whole table) falls on that date. `net_d<k>` sums, exactly, the net revenue of
     the cohort's payments filed from the cohort date to k days after it (0 when
     none); `ltv_d<K>` divides the largest horizon's revenue by the new players.
+    Both are NULL for a cohort whose k days reach beyond the last day with a payment.
     Payments are reduced per (player, date) before the join, and the join and
     the per-player sums share one partitioning by player.
     """
@@ -207,13 +199,15 @@ def payer_ltv_cohort(
     zero = F.lit(0).cast(GROSS_TYPE)
     per_cohort = per_player.groupBy("cohort").agg(
         F.count("*").alias("new_players"),
-        *[net_of(F.coalesce(gross_sum(f"_g{k}"), zero), share).alias(f"net_d{k}") for k in after],
+        *[F.coalesce(gross_sum(f"_g{k}"), zero).alias(f"_g{k}") for k in after],
     )
+    last = payments.agg(F.max(floor_div("day", D))).scalar()
+    known = {k: F.when(F.col("cohort") + k <= last, F.col(f"_g{k}")) for k in after}
     return per_cohort.select(
         date_of_seconds(F.col("cohort") * D).alias("period"),
         "new_players",
-        *[f"net_d{k}" for k in after],
-        rounded_ratio(F.col(f"net_d{horizon}"), F.col("new_players")).alias(f"ltv_d{horizon}"),
+        *[net_of(known[k], share).alias(f"net_d{k}") for k in after],
+        net_ratio(known[horizon], F.col("new_players"), share).alias(f"ltv_d{horizon}"),
     ).orderBy("period")
 
 
@@ -369,6 +363,7 @@ def _cohort_gross_sql(k: int) -> str:
     return f"COALESCE(SUM(offer_price) FILTER (WHERE pd - c BETWEEN 0 AND {k}), 0)"
 
 
+_KNOWN_SQL = "CASE WHEN c + {k} <= (SELECT FLOOR(MAX(day) / 86400) FROM payments) THEN"
 PAYER_LTV_COHORT_SQL = (
     "WITH f AS (SELECT event_user, CAST(FLOOR(MIN(last_active) / 86400000) AS BIGINT) AS c FROM player_days "
     "WHERE event_user IS NOT NULL AND last_active IS NOT NULL GROUP BY 1), "
@@ -376,10 +371,10 @@ PAYER_LTV_COHORT_SQL = (
     "p AS (SELECT event_user, CAST(FLOOR(day / 86400) AS BIGINT) AS pd, offer_price FROM payments "
     "WHERE event_user IS NOT NULL AND day BETWEEN 1682899200 AND 1688083200) "
     "SELECT CAST(to_timestamp(c * 86400) AS DATE) AS period, COUNT(DISTINCT co.event_user) AS new_players, "
-    + ", ".join(f"CAST({_cohort_gross_sql(k)} * 0.66 AS DECIMAL(38, 4)) AS net_d{k}" for k in (0, 7, 30))
-    + ", "
+    + ", ".join(f"{_KNOWN_SQL.format(k=k)} CAST({_cohort_gross_sql(k)} * 0.66 AS DECIMAL(38, 4)) END AS net_d{k}" for k in (0, 7, 30))
+    + f", {_KNOWN_SQL.format(k=30)} "
     + rounded_ratio_sql(f"(CAST({_cohort_gross_sql(30)} * 100 AS HUGEINT) * 66)", "COUNT(DISTINCT co.event_user)", 4)
-    + " AS ltv_d30 FROM co LEFT JOIN p USING (event_user) GROUP BY c ORDER BY period"
+    + " END AS ltv_d30 FROM co LEFT JOIN p USING (event_user) GROUP BY c ORDER BY period"
 )
 NET_REVENUE_DAILY_BODY_SQL = (
     f"SELECT {_P_DAY} AS period, COUNT(*) AS payments, COUNT(DISTINCT event_user) AS payers, "

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.functions.numeric import DEFAULT_SHARE, NET_UNITS_SQL, gross_sum, net_of, rounded_ratio, rounded_ratio_sql
+from playpulse.functions.numeric import DEFAULT_SHARE, NET_UNITS_SQL, gross_sum, net_ratio, rounded_ratio_sql
 from playpulse.functions.time import date_of_millis, date_of_seconds, epoch_seconds
 
 
@@ -37,28 +37,32 @@ def monthly_totals(
     days, pays = player_days, payments
     if months:
         lo, hi = _month_bounds(months)
-        wanted = [_dt.date.fromisoformat(m).replace(day=1) for m in months]
-        days_in = player_days.where(F.col("day").between(lo, hi - 1))
-        listed = days_in.select(month_of_day.alias("month")).where(F.col("month").isin(wanted)).distinct()
         la = F.col("last_active")
-        days = player_days.where((la >= lo * 1000) & (la < hi * 1000))
-        pays = payments.where(F.col("day").between(lo, hi - 1))
-    else:
-        listed = player_days.select(month_of_day.alias("month")).distinct()
-    mau = days.groupBy(month_of_activity.alias("month")).agg(F.count_distinct("event_user").alias("mau"))
-    revenue = pays.groupBy(month_of_day.alias("month")).agg(
-        net_of(gross_sum(), share).alias("net"), F.count_distinct("event_user").alias("payers")
+        days = days.where(F.col("day").between(lo, hi - 1) | ((la >= lo * 1000) & (la < hi * 1000)))
+        pays = pays.where(F.col("day").between(lo, hi - 1))
+    # Each player's months once, then one grouping for the players of a month and for its storage days.
+    seen = days.select("event_user", month_of_day.alias("filed"), month_of_activity.alias("active")).distinct()
+    either = seen.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("active").alias("month"), "event_user", F.lit(False).alias("listed")),
+                F.struct(F.col("filed").alias("month"), F.lit(None).cast("long").alias("event_user"), F.lit(True).alias("listed")),
+            )
+        )
     )
-    # Months are calendar months: a few hundred rows at most on every side.
-    joined = listed.where(F.col("month").isNotNull()).join(F.broadcast(mau), "month", "left").join(
-        F.broadcast(revenue), "month", "left"
+    mau = either.groupBy("month").agg(F.count_distinct("event_user").alias("mau"), F.max("listed").alias("listed"))
+    mau = mau.where(F.col("listed") & F.col("month").isNotNull())
+    if months:
+        mau = mau.where(F.col("month").isin([_dt.date.fromisoformat(m).replace(day=1) for m in months]))
+    revenue = pays.groupBy(month_of_day.alias("month")).agg(
+        gross_sum().alias("gross"), F.count_distinct("event_user").alias("payers")
     )
-    mau_col = F.coalesce(F.col("mau"), F.lit(0)).cast("long")
-    return joined.select(
+    # Months are calendar months: a few hundred rows at most on either side.
+    return mau.join(F.broadcast(revenue), "month", "left").select(
         "month",
-        mau_col.alias("mau"),
-        rounded_ratio(F.col("net"), mau_col).alias("arpu"),
-        rounded_ratio(F.col("net"), F.col("payers")).alias("arppu"),
+        "mau",
+        net_ratio(F.col("gross"), F.col("mau"), share).alias("arpu"),
+        net_ratio(F.col("gross"), F.col("payers"), share).alias("arppu"),
     ).orderBy("month")
 
 

@@ -44,10 +44,13 @@ def merge_player_days(target: DataFrame, batch_events: DataFrame) -> DataFrame:
     time; NULL players and repeated target rows collapse or drop. Merging is a
     maximum, so merging a batch twice or batches in any grouping agrees.
     """
-    current = target.where(F.col("event_user").isNotNull()).select(*PLAYER_DAY_COLUMNS)
-    incoming = player_days_from_events(batch_events)
-    both = current.unionByName(incoming)
-    return both.groupBy("event_user", "day").agg(F.max("last_active").alias("last_active"))
+    return latest_per_day(target.select(*PLAYER_DAY_COLUMNS).unionByName(player_days_from_events(batch_events)))
+
+
+def latest_per_day(player_days: DataFrame) -> DataFrame:
+    """One row per (player, day) with the latest activity; rows without a player drop."""
+    known = player_days.where(F.col("event_user").isNotNull())
+    return known.groupBy("event_user", "day").agg(F.max("last_active").alias("last_active"))
 
 
 def snapshots_from_player_days(player_days: DataFrame, rng: DateRange | None = None) -> DataFrame:

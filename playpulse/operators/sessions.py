@@ -3,8 +3,9 @@
 `raw_events` carries no session id, so a session is a run of one player's
 events in which consecutive events are less than `gap` apart; an event at
 least `gap` after the previous one starts a new session (the rule of Spark's
-`session_window`). Events are taken from the storage days of the range, and
-sessions are dated by the UTC date of their first event.
+`session_window`). Sessions are chained over all valid events, each delivery
+counted once, and dated by the UTC date of their first event; the range picks
+sessions, not events, so none is cut at its ends.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.time import DateRange, as_range, date_of_millis, date_of_millis_sql, floor_div
+from playpulse.operators.ingest import INGEST_RAW_EVENTS_SQL, clean_events
 
 # Inactivity, in milliseconds, that ends a session.
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -30,15 +32,14 @@ def sessions(raw_events: DataFrame, rng: DateRange | None = None, gap_ms: int =
     bucket, bounded by the player's time span, not by their event count.
     """
     rng = as_range(rng)
-    kept = raw_events.where(F.col("day").between(rng.start_s, rng.end_s))
-    return sessions_from_buckets(bucket_summaries(kept, gap_ms), gap_ms)
+    chained = sessions_from_buckets(bucket_summaries(clean_events(raw_events), gap_ms), gap_ms)
+    return chained.where((F.col("start_ms") >= rng.start_s * 1000) & (F.col("start_ms") < rng.after_s * 1000))
 
 
 def bucket_summaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """(event_user, b, lo, hi, n): per player and `gap_ms` bucket, first and last event time and events.
 
-    Rows without a player or an event time are left out. The summaries merge
-    exactly, so a stream can keep them as its state.
+    Rows without a player or an event time are left out.
     """
     known = events.where(F.col("event_user").isNotNull() & F.col("event_time").isNotNull())
     return known.groupBy("event_user", floor_div("event_time", gap_ms).alias("b")).agg(
@@ -87,21 +88,20 @@ def daily_lengths(per_session: DataFrame) -> DataFrame:
     ).orderBy("period")
 
 
-def _session_length_sql(where: str) -> str:
+# DuckDB statement over raw_events registered as a view, for a 30-minute gap and the default range
+# 2023-05-01 .. 2023-05-31; without its last condition, for all sessions.
+def _session_length_sql(which: str) -> str:
     return (
-        "WITH e AS (SELECT event_user, event_time, "
-        "LAG(event_time) OVER (PARTITION BY event_user ORDER BY event_time) AS prev FROM raw_events "
-        f"WHERE {where}event_user IS NOT NULL AND event_time IS NOT NULL), "
+        f"WITH c AS ({INGEST_RAW_EVENTS_SQL}), e AS (SELECT event_user, event_time, "
+        "LAG(event_time) OVER (PARTITION BY event_user ORDER BY event_time) AS prev FROM c WHERE event_user IS NOT NULL), "
         "s AS (SELECT event_user, event_time, SUM(CASE WHEN prev IS NULL OR event_time - prev >= 1800000 THEN 1 ELSE 0 END) "
         "OVER (PARTITION BY event_user ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM e), "
         "t AS (SELECT event_user, sid, MIN(event_time) AS a, MAX(event_time) AS z, COUNT(*) AS n FROM s GROUP BY 1, 2) "
         f"SELECT {date_of_millis_sql('a')} AS period, COUNT(*) AS sessions, "
         "COUNT(DISTINCT event_user) AS players, CAST(SUM(z - a) AS DOUBLE) / 1000.0 / COUNT(*) AS avg_session_seconds, "
-        "SUM(n) / COUNT(*) AS avg_events FROM t GROUP BY 1 ORDER BY period"
+        f"SUM(n) / COUNT(*) AS avg_events FROM t {which}GROUP BY 1 ORDER BY period"
     )
 
 
-# DuckDB statements over tables registered as views under their own names, for a
-# 30-minute gap: the default range 2023-05-01 .. 2023-05-31, and the whole table.
-SESSION_LENGTH_DAILY_SQL = _session_length_sql("day BETWEEN 1682899200 AND 1685491200 AND ")
+SESSION_LENGTH_DAILY_SQL = _session_length_sql("WHERE a >= 1682899200000 AND a < 1685577600000 ")
 ALL_SESSION_LENGTH_DAILY_SQL = _session_length_sql("")

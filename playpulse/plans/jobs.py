@@ -1,9 +1,9 @@
 """Batch jobs that write: ingest, table builders, merges, reports and backfills.
 
 Every job takes the folder it reads tables from and the folder it writes to.
-Reruns are safe: outputs are replaced partition by partition, merges go
-through a durable staging copy, and the monthly backfill skips months that
-are already complete.
+Reruns are safe: a job replaces everything it covers, merges go through a
+durable staging copy, and the monthly backfill skips months that are already
+complete.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.functions.time import DateRange, as_range, date_of_seconds, epoch_seconds
+from playpulse.functions.time import DAY_SECONDS, DateRange, as_range, date_of_seconds, epoch_seconds
 from playpulse.operators import combined, ingest, players, quality
 from playpulse.operators.monthly import monthly_totals
 from playpulse.plans import storage
-from playpulse.sources.schemas import PLAYER_DAYS, RAW_EVENTS, SCHEMAS
+from playpulse.sources.schemas import RAW_EVENTS, SCHEMAS
 from playpulse.sources.tables import GameTables, read_table, table_path
 
 CLEAN_EVENTS = "raw_events_clean"
@@ -35,10 +35,14 @@ def ingest_raw_events(spark: SparkSession, source: str, out: str, days: list[str
     by storage day too.
     """
     raw = read_table(spark, source, "raw_events")
-    if days:
-        raw = raw.where(F.col("day").isin([epoch_seconds(d) for d in days]))
-    storage.overwrite_partitions(ingest.quarantined_events(raw), table_path(out, QUARANTINE), "day")
-    storage.overwrite_partitions(ingest.clean_events(raw), table_path(out, CLEAN_EVENTS), "day")
+    covered = [epoch_seconds(d) for d in days or ()]
+    if covered:
+        raw = raw.where(F.col("day").isin(covered))
+    for events, name in ((ingest.quarantined_events(raw), QUARANTINE), (ingest.clean_events(raw), CLEAN_EVENTS)):
+        if covered:
+            storage.overwrite_covered(events, table_path(out, name), "day", covered)
+        else:
+            storage.overwrite_table(events, table_path(out, name), "day")
 
 
 def read_clean_events(spark: SparkSession, out: str) -> DataFrame:
@@ -55,7 +59,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 def build_player_days(spark: SparkSession, source: str, out: str) -> None:
     """Derive player_days from raw events and write it partitioned by day."""
     derived = players.player_days_from_events(read_table(spark, source, "raw_events"))
-    storage.overwrite_partitions(derived, table_path(out, "player_days"), "day")
+    storage.overwrite_table(derived, table_path(out, "player_days"), "day")
 
 
 def build_player_snapshots(spark: SparkSession, source: str, out: str, rng: DateRange | None = None) -> None:
@@ -63,8 +67,10 @@ def build_player_snapshots(spark: SparkSession, source: str, out: str, rng: Date
 
     Rerunning a range replaces exactly that range's snapshots.
     """
-    snaps = players.snapshots_from_player_days(read_table(spark, source, "player_days"), as_range(rng))
-    storage.overwrite_partitions(snaps, table_path(out, "player_snapshots"), "hour")
+    rng = as_range(rng)
+    snaps = players.snapshots_from_player_days(read_table(spark, source, "player_days"), rng)
+    stamps = range(rng.start_s + DAY_SECONDS, rng.end_s + DAY_SECONDS + 1, DAY_SECONDS)
+    storage.overwrite_covered(snaps, table_path(out, "player_snapshots"), "hour", stamps)
 
 
 def append_player_snapshot(
@@ -93,28 +99,21 @@ def upsert_player_days(
 ) -> None:
     """Merge raw events into the player_days table at `target_base`, in place.
 
-    Only the day partitions the batch touches are read and replaced. Pass the
-    same `staging` folder when rerunning after a stop.
+    Only the day partitions the batch touches are read and replaced. After a
+    stop, the next merge with the same `staging` folder (by default one beside
+    the table) also brings in what the stopped one had merged.
     """
-    target_path = table_path(target_base, "player_days")
-    batch = events.where(F.col("event_user").isNotNull() & F.col("event_time").isNotNull())
-    touched = players.player_days_from_events(batch).select("day").distinct()
-    if storage.path_exists(spark, target_path):
-        current = spark.read.schema(PLAYER_DAYS).parquet(target_path).select(*PLAYER_DAYS.fieldNames())
-        # The batch touches a bounded set of days; prune the target to them.
-        current = current.join(F.broadcast(touched), "day", "left_semi")
-    else:
-        current = spark.createDataFrame([], PLAYER_DAYS)
-    merged = players.merge_player_days(current, batch)
-    storage.staged_replace(spark, merged, target_path, staging or storage.fresh_dir(spark, "upsert"), "day")
+    target = table_path(target_base, "player_days")
+    rows = players.player_days_from_events(events)
+    storage.merge_partitions(spark, rows, target, staging or f"{target}_staging", "day", players.latest_per_day)
 
 
 def batch_storage_days(raw_events: DataFrame, days: list[str] | None) -> DataFrame:
     """The raw events filed on `days` (UTC dates), default the latest storage day."""
     if days:
         return raw_events.where(F.col("day").isin([epoch_seconds(d) for d in days]))
-    latest = raw_events.agg(F.max("day").alias("_latest"))
-    return raw_events.join(F.broadcast(latest), F.col("day") == F.col("_latest"), "left_semi")
+    latest = raw_events.agg(F.max("day")).first()[0]
+    return raw_events.where(F.col("day") == latest)
 
 
 def adopt_player_days(spark: SparkSession, source: str, out: str) -> None:
@@ -122,21 +121,38 @@ def adopt_player_days(spark: SparkSession, source: str, out: str) -> None:
 
     Repeated rows collapse and NULL players drop, the shape every later merge keeps.
     """
-    days = read_table(spark, source, "player_days").where(F.col("event_user").isNotNull())
-    keyed = days.groupBy("event_user", "day").agg(F.max("last_active").alias("last_active"))
-    storage.overwrite_partitions(keyed, table_path(out, "player_days"), "day")
+    path = table_path(out, "player_days")
+    storage.overwrite_table(players.latest_per_day(read_table(spark, source, "player_days")), path, "day")
+    storage.mark(spark, path, storage.COPIED_MARKER)
+
 
+def carry_snapshot(spark: SparkSession, source: str, out: str, described: str | None = None) -> None:
+    """Copy to `out` the one snapshot of `source` that the next one is carried forward from."""
+    snaps = read_table(spark, source, "player_snapshots")
+    below = None if described is None else players.snapshot_stamps(described, None)
+    latest = players.latest_hour_below(snaps, below).first()["hour"]
+    path = table_path(out, "player_snapshots")
+    storage.overwrite_table(snaps.where(F.col("hour") == latest), path, "hour")
+    storage.mark(spark, path, storage.COPIED_MARKER)
 
-def copy_table(spark: SparkSession, source: str, out: str, name: str, partition_col: str) -> None:
-    """Copy a table into `out` as a folder partitioned by `partition_col`."""
-    storage.overwrite_partitions(read_table(spark, source, name), table_path(out, name), partition_col)
+
+def has_copy(spark: SparkSession, out: str, name: str) -> bool:
+    """True if a table was copied to `out` whole; a copy that was stopped half-way doesn't count."""
+    return storage.is_marked(spark, table_path(out, name), storage.COPIED_MARKER)
 
 
 # ---------------------------------------------------------------- reports
 
 
-def _with_range(df: DataFrame, rng: DateRange) -> DataFrame:
-    return df.withColumn("report_range", F.lit(rng.label()))
+def _write_range(df: DataFrame, path: str, rng: DateRange) -> DataFrame:
+    """Replace a range's rows of a report, of which there may be none, and return them read back."""
+    own = range_path(path, rng)
+    storage.overwrite(df, own)
+    return df.sparkSession.read.schema(df.schema).parquet(own)
+
+
+def range_path(path: str, rng: DateRange) -> str:
+    return f"{path.rstrip('/')}/report_range={rng.label()}"
 
 
 def kpi_daily_report(spark: SparkSession, source: str, out: str, profile: str, rng: DateRange | None = None) -> DataFrame:
@@ -161,27 +177,20 @@ def kpi_daily_report(spark: SparkSession, source: str, out: str, profile: str, r
         raise ValueError("profile must be 'a' or 'b'")
     groups = combined.series_groups(series, columns)
 
-    def write_series(group: tuple[list[str], DataFrame]) -> tuple[list[str], str]:
+    def write_series(group: tuple[list[str], DataFrame]) -> dict[str, DataFrame]:
         cols, frame = group
         path = table_path(out, f"series_{profile}_{'_'.join(cols)}")
-        storage.overwrite_partitions(_with_range(frame.select("period", *cols), rng), path, "report_range")
-        return cols, path
+        return dict.fromkeys(cols, _write_range(frame.select("period", *cols), path, rng))
 
     # The series read different tables and are independent jobs: submit them together.
     with ThreadPoolExecutor(max_workers=len(groups)) as pool:
-        paths = list(pool.map(write_series, groups))
-    written = {}
-    for cols, path in paths:
-        stored = spark.read.parquet(path).where(F.col("report_range") == rng.label()).drop("report_range")
-        written.update({c: stored for c in cols})
-    report = combined.daily_report(written, columns)
-    report_path = table_path(out, f"kpi_daily_report_{profile}")
-    storage.overwrite_partitions(_with_range(report, rng), report_path, "report_range")
-    return read_report(spark, report_path, rng)
+        written = {c: stored for part in pool.map(write_series, groups) for c, stored in part.items()}
+    report = _write_range(combined.daily_report(written, columns), table_path(out, f"kpi_daily_report_{profile}"), rng)
+    return report.orderBy(F.asc_nulls_last("period"))
 
 
 def read_report(spark: SparkSession, path: str, rng: DateRange) -> DataFrame:
-    df = spark.read.parquet(path).where(F.col("report_range") == rng.label()).drop("report_range")
+    df = spark.read.parquet(range_path(path, rng))
     return df.orderBy(F.asc_nulls_last("period")) if "period" in df.columns else df
 
 
@@ -195,15 +204,13 @@ def kpi_range_summary(spark: SparkSession, source: str, out: str, profile: str,
         row = combined.kpi_range_summary_b(t.player_days, t.payments, rng)
     else:
         raise ValueError("profile must be 'a' or 'b'")
-    path = table_path(out, f"kpi_range_summary_{profile}")
-    storage.overwrite_partitions(_with_range(row, rng), path, "report_range")
-    return read_report(spark, path, rng)
+    return _write_range(row, table_path(out, f"kpi_range_summary_{profile}"), rng)
 
 
 def kpi_monthly_backfill(spark: SparkSession, source: str, out: str, months: list[str] | None = None) -> DataFrame:
     """Recompute the second profile's monthly totals, one output partition per month.
 
-    Months already complete in `out` are skipped, so after a stop a rerun does
+    All unfinished months are computed in one pass. Months already complete in `out` are skipped, so after a stop a rerun does
     only the unfinished months; pass `months` (first dates, 'YYYY-MM-01') to
     recompute chosen months, which replaces them.
     """
@@ -220,9 +227,10 @@ def kpi_monthly_backfill(spark: SparkSession, source: str, out: str, months: lis
         todo = [m for m in todo if m not in done]
     else:
         todo = list(months)
+    if todo:
+        totals = monthly_totals(t.player_days, t.payments, todo)
+        storage.overwrite_partitions(totals.withColumn("month_key", F.col("month").cast("string")), path, "month_key")
     for month in todo:
-        one = monthly_totals(t.player_days, t.payments, [month])
-        storage.overwrite_partitions(one.withColumn("month_key", F.col("month").cast("string")), path, "month_key")
         _mark_month(spark, path, month)
     if not storage.path_exists(spark, path):
         return spark.createDataFrame([], "month date, mau bigint, arpu double, arppu double")

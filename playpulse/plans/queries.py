@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.functions.time import DateRange, as_range
+from playpulse.functions.payload import COIN_CURRENCIES
+from playpulse.functions.time import ALL_DAYS, DateRange, as_range
 from playpulse.operators import approx, audience, combined, economy, gameplay, monetization, quality, sessions
 from playpulse.plans import jobs, storage
-from playpulse.sources.tables import GameTables, read_table, table_path
+from playpulse.sources.tables import GameTables, read_table
 from playpulse.streaming import streams
 
 
@@ -157,12 +158,12 @@ def top_payers(spark: SparkSession, base: str, rng: DateRange | None = None, k:
 # ---------------------------------------------------------------- gameplay
 
 
-def avg_speed_a(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
-    return gameplay.avg_speed(_t(spark, base).attempts, rng, gameplay.COMPLETIONS_A)
+def avg_speed_a(spark: SparkSession, base: str, rng: DateRange | None = None, names=gameplay.COMPLETIONS_A) -> DataFrame:
+    return gameplay.avg_speed(_t(spark, base).attempts, rng, names)
 
 
-def avg_speed_b(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
-    return gameplay.avg_speed(_t(spark, base).attempts, rng, gameplay.COMPLETIONS_B)
+def avg_speed_b(spark: SparkSession, base: str, rng: DateRange | None = None, names=gameplay.COMPLETIONS_B) -> DataFrame:
+    return gameplay.avg_speed(_t(spark, base).attempts, rng, names)
 
 
 def avg_attempts(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
@@ -216,8 +217,10 @@ def coins_earned_daily(spark: SparkSession, base: str, rng: DateRange | None = N
     return economy.coins_earned_daily(_t(spark, base).raw_events, rng)
 
 
-def coins_spent_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
-    return economy.coins_spent_daily(_t(spark, base).raw_events, rng)
+def coins_spent_daily(
+    spark: SparkSession, base: str, rng: DateRange | None = None, currencies=COIN_CURRENCIES
+) -> DataFrame:
+    return economy.coins_spent_daily(_t(spark, base).raw_events, rng, currencies)
 
 
 def coins_flow_by_currency(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
@@ -248,8 +251,10 @@ def validate_game_tables(spark: SparkSession, base: str, out: str | None = None)
 # ---------------------------------------------------------------- approximate
 
 
-def mau_rolling_activity_approx(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
-    return approx.mau_rolling_activity_approx(_t(spark, base).player_days, rng)
+def mau_rolling_activity_approx(
+    spark: SparkSession, base: str, rng: DateRange | None = None, days: int = 30
+) -> DataFrame:
+    return approx.mau_rolling_activity_approx(_t(spark, base).player_days, rng, days)
 
 
 def mau_total_activity_approx(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
@@ -313,10 +318,10 @@ def build_player_snapshots(
 
 
 def append_player_snapshots(spark: SparkSession, base: str, out: str | None = None, described: str | None = None) -> DataFrame:
-    """Copy the snapshots to a working folder, append the next snapshot there and return its rows."""
+    """Copy the latest snapshot to a working folder, append the next one there and return its rows."""
     out = _out(spark, out, "append-snapshot")
-    if not storage.path_exists(spark, table_path(out, "player_snapshots")):
-        jobs.copy_table(spark, base, out, "player_snapshots", "hour")
+    if not jobs.has_copy(spark, out, "player_snapshots"):
+        jobs.carry_snapshot(spark, base, out, described)
     n = jobs.append_player_snapshot(spark, out, read_table(spark, base, "player_days"), described)
     return read_table(spark, out, "player_snapshots").where(F.col("hour") == n)
 
@@ -324,7 +329,7 @@ def append_player_snapshots(spark: SparkSession, base: str, out: str | None = No
 def upsert_player_days(spark: SparkSession, base: str, out: str | None = None, days: list[str] | None = None) -> DataFrame:
     """Adopt player_days as a merge target in a working folder, merge raw events of `days` into it in place."""
     out = _out(spark, out, "upsert")
-    if not storage.path_exists(spark, table_path(out, "player_days")):
+    if not jobs.has_copy(spark, out, "player_days"):
         jobs.adopt_player_days(spark, base, out)
     batch = jobs.batch_storage_days(read_table(spark, base, "raw_events"), days)
     jobs.upsert_player_days(spark, out, batch)
@@ -370,4 +375,5 @@ def stream_revenue_daily(spark: SparkSession, base: str, out: str | None = None)
 
 
 def stream_session_length_daily(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    return _aggregate(spark, base, out, "session_length_daily")
+    """Sessions over the clean events that the ingest stream stores, each delivery counted once."""
+    return sessions.session_length_daily(stream_ingest_raw_events(spark, base, out), ALL_DAYS)

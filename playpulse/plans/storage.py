@@ -4,20 +4,28 @@ Scratch data (staged merges, checkpoints, stream state) lives under the shared
 folder the cluster names in `spark.checkpoint.dir`. Only a local session with
 no such setting gets a fresh folder of its own, so tests run anywhere.
 
-Outputs are Parquet tables partitioned by a key column and written with
-dynamic partition overwrite: a rerun replaces exactly the partitions it
-produces and leaves the others alone.
+Outputs are Parquet tables partitioned by a key column. A rerun replaces what
+the job covers, partitions without a new row included, and leaves the rest
+alone. Rows are gathered by partition before a write, so the number of files
+follows the size of the partitions, not the number of tasks.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
+#: Marks a staging copy whose rows have reached their table.
+APPLIED_MARKER = "_APPLIED"
+#: Marks a table that a job copied whole into its working folder.
+COPIED_MARKER = "_COPIED"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -37,6 +45,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def mark(spark: SparkSession, path: str, marker: str) -> None:
+    """Leave an empty file in a table's folder; readers skip names that start with an underscore."""
+    fs, p = _hadoop_path(spark, f"{path.rstrip('/')}/{marker}")
+    fs.create(p, True).close()
+
+
+def is_marked(spark: SparkSession, path: str, marker: str) -> bool:
+    return path_exists(spark, f"{path.rstrip('/')}/{marker}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished (its success marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
@@ -51,7 +69,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging data), recursively."""
+    """Delete a folder this run created itself (staging data), its success marker first."""
+    fs, done = _hadoop_path(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    fs.delete(done, False)
     fs, p = _hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -65,7 +85,7 @@ def scratch_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     named = sc.getConf().get(CHECKPOINT_CONF, None)
     if not named:
-        if not sc.master.startswith("local"):
+        if not re.match(r"local(\[|$)", sc.master):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         named = tempfile.mkdtemp(prefix="playpulse-")
     sc.setCheckpointDir(named)
@@ -77,49 +97,75 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Write `df` partitioned by `partition_cols`, replacing only the partitions it holds."""
+def _write(df: DataFrame, path: str, mode: str, partition_cols: tuple[str, ...]) -> None:
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
         .partitionBy(*partition_cols)
         .parquet(path)
     )
 
 
-def write_staging(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Write `df` whole to a staging folder, partitioned, ending with a success marker.
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write `df` partitioned by `partition_cols`, replacing only the partitions it holds."""
+    _write(df, path, "dynamic", partition_cols)
+
 
-    Dynamic partition overwrite leaves no marker at the folder root, so staging
-    copies use a static overwrite: the folder belongs to the job and is replaced
-    as a whole.
+def overwrite_table(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replace a whole partitioned table. Its success marker appears when it is complete."""
+    _write(df, path, "static", partition_cols)
+
+
+def overwrite_covered(df: DataFrame, path: str, column: str, covered: Iterable[int]) -> None:
+    """Replace the partitions `covered`, whether or not `df` has rows for them.
+
+    A covered partition that existed and gets no row is replaced by an empty one.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    overwrite_partitions(df, path, column)
+    stale = {f"{column}={v}" for v in covered} & set(list_dirs(df.sparkSession, path))
+    if stale:
+        stale -= {f"{column}={r[0]}" for r in df.select(column).distinct().collect()}
+    for name in sorted(stale):
+        overwrite(df.limit(0).drop(column), f"{path.rstrip('/')}/{name}")
 
 
 def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def staged_replace(spark: SparkSession, merged: DataFrame, target: str, staging: str, *partition_cols: str) -> None:
-    """Replace partitions of `target` with `merged`, surviving a stop at any point.
+def merge_partitions(
+    spark: SparkSession, rows: DataFrame, target: str, staging: str, column: str, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge `rows` into the partitions of `target` that they touch, surviving a stop at any point.
+
+    `combine` turns old and new rows into merged ones; merging the same rows again must change
+    nothing, and order must not matter. The merged partitions are first written whole to a copy
+    under `staging` and then swapped in. A complete copy that a stopped run left there, whose
+    rows may not have reached the table, is merged along with `rows`: nothing it held is lost,
+    and nothing merged since is undone. Copies of earlier runs are marked as applied and kept;
+    the copy of this run is removed.
 
-    `merged` may read `target`. It is first written whole to `staging`; only a
-    complete staging copy is then swapped into the target. After a stop, rerun
-    with the same `staging`: a complete copy is reused (it already holds the old
-    rows it merged), an incomplete one is rewritten while the target is still
-    untouched. A staging copy this call wrote is removed once the swap is done;
-    one left by an earlier run is kept, since this run did not make it.
+    The touched partition values, at most one per day of data, steer the scan of the target as
+    literals, so only those partitions are read.
     """
-    wrote = not is_complete(spark, staging)
-    if wrote:
-        write_staging(merged, staging, *partition_cols)
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    overwrite_partitions(staged.select(*merged.columns), target, *partition_cols)
-    if wrote:
-        remove_own(spark, staging)
+    staging = staging.rstrip("/")
+    copies = [f"{staging}/{name}" for name in list_dirs(spark, staging)]
+    left = [c for c in copies if is_complete(spark, c) and not is_marked(spark, c, APPLIED_MARKER)]
+    schema = rows.schema
+    incoming = rows
+    for copy in left:
+        incoming = incoming.unionByName(spark.read.schema(schema).parquet(copy).select(*rows.columns))
+    touched = [r[0] for r in incoming.select(column).distinct().collect()]
+    if path_exists(spark, target):
+        current = spark.read.schema(schema).parquet(target).select(*rows.columns)
+        incoming = incoming.unionByName(current.where(F.col(column).isin(touched)))
+    elif not touched:
+        overwrite_table(rows.limit(0), target, column)
+    if touched:
+        own = f"{staging}/copy-{uuid.uuid4().hex[:12]}"
+        overwrite_table(combine(incoming), own, column)
+        overwrite_partitions(spark.read.schema(schema).parquet(own).select(*rows.columns), target, column)
+        for copy in left:
+            mark(spark, copy, APPLIED_MARKER)
+        remove_own(spark, own)

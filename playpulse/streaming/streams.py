@@ -19,9 +19,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from playpulse.functions.numeric import DEFAULT_SHARE, GROSS_TYPE, gross_sum, net_of
 from playpulse.functions.payload import COIN_CURRENCIES, is_currency_grant, payload_cost, payload_currency
 from playpulse.functions.time import date_of_millis, date_of_seconds
-from playpulse.operators import economy, ingest, players, sessions
+from playpulse.operators import economy, ingest, players
 from playpulse.plans import storage
-from playpulse.sources.schemas import PLAYER_DAYS, RAW_EVENTS, SCHEMAS
+from playpulse.sources.schemas import RAW_EVENTS, SCHEMAS
 from playpulse.sources.tables import table_path
 
 CLEAN = "raw_events_clean"
@@ -78,8 +78,9 @@ def ingest_batch(spark: SparkSession, out: str):
     Quarantined rows of batch b go to partition batch_id=b. Clean rows are
     de-duplicated within the batch and against events already stored by
     earlier batches for the same storage days (copies share their day), then
-    written to (day, batch_id=b). A replayed batch replaces its own output, so
-    after a stop nothing is lost or written twice.
+    written to (day, batch_id=b). The batch's days, a few dates, are fetched
+    first and prune the stored events as literals. A replayed batch replaces
+    its own output, so after a stop nothing is lost or written twice.
     """
     clean_path = table_path(out, CLEAN)
     quarantine_path = table_path(out, QUARANTINE)
@@ -95,10 +96,8 @@ def ingest_batch(spark: SparkSession, out: str):
                 .where(F.col(BATCH_COL) != batch_id)
                 .select("day", "event_id")
             )
-            # Prune the stored side to the storage days of this batch.
-            days = fresh.select("day").distinct()
-            stored = stored.join(F.broadcast(days), "day", "left_semi")
-            fresh = fresh.join(stored, ["day", "event_id"], "left_anti")
+            days = [r["day"] for r in batch.select("day").distinct().collect()]
+            fresh = fresh.join(stored.where(F.col("day").isin(days)), ["day", "event_id"], "left_anti")
         storage.overwrite_partitions(fresh.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), clean_path, "day", BATCH_COL)
 
     return handle
@@ -123,25 +122,15 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 def player_days_batch(spark: SparkSession, out: str):
     """Per batch: upsert the batch's (player, event date) maxima into player_days.
 
-    Late events update the row of their own event date. The merge reads only
-    the day partitions the batch touches and is swapped in from a staging copy
-    named after the batch, so a replayed batch finishes the same swap.
+    Late events update the row of their own event date. A replayed batch, or
+    one whose swap was stopped half-way, is merged again without any change.
     """
     target = table_path(out, "player_days")
-    staging_root = f"{out.rstrip('/')}/_staging/player_days"
+    staging = f"{out.rstrip('/')}/_staging/player_days"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{staging_root}/batch={batch_id}"
-        incoming = players.player_days_from_events(batch)
-        if storage.path_exists(spark, target):
-            touched = incoming.select("day").distinct()
-            current = spark.read.schema(PLAYER_DAYS).parquet(target).select(*PLAYER_DAYS.fieldNames())
-            current = current.join(F.broadcast(touched), "day", "left_semi")
-        else:
-            current = spark.createDataFrame([], PLAYER_DAYS)
-        both = current.unionByName(incoming)
-        merged = both.groupBy("event_user", "day").agg(F.max("last_active").alias("last_active"))
-        storage.staged_replace(spark, merged, target, staging, "day")
+        rows = players.player_days_from_events(batch)
+        storage.merge_partitions(spark, rows, target, staging, "day", players.latest_per_day)
 
     return handle
 
@@ -151,26 +140,32 @@ def start_player_days(spark, source, out, available_now=True, max_files_per_trig
     return _start(stream, out, "player_days", player_days_batch(spark, out), available_now, mode="append")
 
 
-# ---------------------------------------------------------------- stateful daily aggregates
+# ---------------------------------------------------------------- daily aggregates
+# Each batch is reduced to summaries that add up, and these are stored by event date and batch.
+# Readers add them up. A batch writes only the dates it touches, whatever came before, late events
+# count in full, and a replayed batch replaces its own summaries.
 
 
-def _rewrite_result(path: str):
+def summary_batch(out: str, job: str, summarise):
+    path = table_path(out, job)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole result: replacing it is idempotent.
-        storage.overwrite(batch, path)
+        rows = summarise(batch).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        storage.overwrite_partitions(rows, path, "period", BATCH_COL)
 
     return handle
 
 
-def dau_events_stream(raw_events: DataFrame) -> DataFrame:
-    """Distinct players per UTC date of event time: de-duplicate (date, player), then count."""
-    dated = raw_events.select(date_of_millis("event_time").alias("period"), "event_user")
-    return dated.dropDuplicates(["period", "event_user"]).groupBy("period").agg(
-        F.count("event_user").alias("dau")
-    )
+def active_players(raw_events: DataFrame) -> DataFrame:
+    """Each player once per UTC date of event time; a date without known players keeps one row."""
+    return raw_events.select(date_of_millis("event_time").alias("period"), "event_user").distinct()
+
+
+def dau_from_summaries(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("period").agg(F.count_distinct("event_user").alias("dau"))
 
 
-def coins_stream(raw_events: DataFrame, currencies=COIN_CURRENCIES) -> DataFrame:
+def coins(raw_events: DataFrame, currencies=COIN_CURRENCIES) -> DataFrame:
     purchases = raw_events.where(F.col("event_type") == "purchase")
     cost = payload_cost()
     return purchases.groupBy(date_of_millis("event_time").alias("period")).agg(
@@ -179,7 +174,7 @@ def coins_stream(raw_events: DataFrame, currencies=COIN_CURRENCIES) -> DataFrame
     )
 
 
-def boosts_stream(currency_stream: DataFrame) -> DataFrame:
+def boosts(currency_stream: DataFrame) -> DataFrame:
     keep_in, value_in = economy.currency_rule(economy.BOOST_IN)
     keep_out, value_out = economy.currency_rule(economy.BOOST_OUT)
     kept = currency_stream.where(keep_in | keep_out)
@@ -189,44 +184,48 @@ def boosts_stream(currency_stream: DataFrame) -> DataFrame:
     )
 
 
-def revenue_state_stream(payments: DataFrame) -> DataFrame:
-    """Per (storage date, payer): payment rows and exact gross; the daily figures sum these."""
+def _added_up(*columns: str):
+    def read(stored: DataFrame) -> DataFrame:
+        return stored.groupBy("period").agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+
+    return read
+
+
+def payer_totals(payments: DataFrame) -> DataFrame:
+    """Per storage date and payer: payment rows and exact gross."""
     return payments.groupBy(date_of_seconds("day").alias("period"), "event_user").agg(
         F.count("*").alias("payments"), gross_sum().alias("gross")
     )
 
 
-def revenue_from_state(state: DataFrame, share: Decimal | str = DEFAULT_SHARE) -> DataFrame:
-    daily = state.groupBy("period").agg(
+def revenue_from_summaries(stored: DataFrame, share: Decimal | str = DEFAULT_SHARE) -> DataFrame:
+    daily = stored.groupBy("period").agg(
         F.sum("payments").cast("long").alias("payments"),
-        F.count("event_user").alias("payers"),
+        F.count_distinct("event_user").alias("payers"),
         F.sum("gross").cast(GROSS_TYPE).alias("gross"),
     )
-    return daily.withColumn("net", net_of(F.col("gross"), share)).orderBy("period")
+    return daily.withColumn("net", net_of(F.col("gross"), share))
 
 
+#: Per job: the table it streams, the summaries of a batch, and the result of all summaries.
 AGGREGATES = {
-    "dau_events": ("raw_events", dau_events_stream),
-    "session_length_daily": ("raw_events", sessions.bucket_summaries),
-    "coins_daily": ("raw_events", coins_stream),
-    "boosts_daily": ("currency_stream", boosts_stream),
-    "revenue_daily": ("payments", revenue_state_stream),
+    "dau_events": ("raw_events", active_players, dau_from_summaries),
+    "coins_daily": ("raw_events", coins, _added_up("coins_earned", "coins_spent")),
+    "boosts_daily": ("currency_stream", boosts, _added_up("boosts_received", "boosts_used")),
+    "revenue_daily": ("payments", payer_totals, revenue_from_summaries),
 }
 
 
 def start_aggregate(spark, job, source, out, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
-    table, build = AGGREGATES[job]
-    stream = build(read_stream(spark, source, table, max_files_per_trigger))
-    return _start(stream, out, job, _rewrite_result(table_path(out, job)), available_now, mode="complete")
+    table, summarise, _ = AGGREGATES[job]
+    stream = read_stream(spark, source, table, max_files_per_trigger)
+    return _start(stream, out, job, summary_batch(out, job, summarise), available_now, mode="append")
 
 
 def read_aggregate(spark: SparkSession, out: str, job: str) -> DataFrame:
-    df = spark.read.parquet(table_path(out, job))
-    if job == "revenue_daily":
-        return revenue_from_state(df)
-    if job == "session_length_daily":
-        return sessions.daily_lengths(sessions.sessions_from_buckets(df))
-    return df.orderBy("period")
+    _, summarise, result = AGGREGATES[job]
+    schema = summarise(spark.createDataFrame([], SCHEMAS[AGGREGATES[job][0]])).schema
+    return result(spark.read.schema(schema).parquet(table_path(out, job))).orderBy("period")
 
 
 # ---------------------------------------------------------------- check SQL

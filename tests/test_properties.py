@@ -155,6 +155,7 @@ def _brute_retention(rows, rng: DateRange, after=(1, 7, 30)):
         if user is not None and la is not None:
             days_of.setdefault(user, set()).add(la // 1000 // D)
     out = {}
+    last = max((max(days) for days in days_of.values()), default=0)
     for days in days_of.values():
         c = min(days)
         if rng.start_s // D <= c <= rng.end_s // D:
@@ -162,7 +163,8 @@ def _brute_retention(rows, rng: DateRange, after=(1, 7, 30)):
             counts[0] += 1
             for i, k in enumerate(after):
                 counts[1 + i] += (c + k) in days
-    return out
+    # Days after the last activity are still to come.
+    return {c: [n[0], *(v if c + k <= last else None for k, v in zip(after, n[1:]))] for c, n in out.items()}
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
@@ -171,7 +173,7 @@ def test_retention_equals_brute_force(spark, raw):
     rows = []
     for user, day_offset, ms_in_day, late, copies in raw:
         activity_day = S + day_offset * D
-        la = None if copies == 3 and ms_in_day % 7 == 0 else activity_day * 1000 + ms_in_day
+        la = None if user is None or copies == 3 and ms_in_day % 7 == 0 else activity_day * 1000 + ms_in_day
         day = activity_day + (D if late else 0)
         rows.extend([(user, day, la)] * (1 + copies % 2))
     rng = DateRange(START, START + dt.timedelta(days=9))
@@ -179,7 +181,7 @@ def test_retention_equals_brute_force(spark, raw):
     expected = _brute_retention(rows, rng)
     assert {(r.period - START).days + S // D: [r.new_players, r.d1, r.d7, r.d30] for r in got} == expected
     for r in got:
-        assert r.d7_rate == r.d7 / r.new_players
+        assert r.d7_rate == (None if r.d7 is None else r.d7 / r.new_players)
 
 
 attempt_row = st.tuples(
@@ -246,10 +248,14 @@ def test_payer_ltv_equals_brute_force(spark, raw_days, raw_pays):
         spark.createDataFrame(days, PLAYER_DAYS), spark.createDataFrame(pays, PAYMENTS), rng
     ).collect()
     share = Decimal("0.66")
+    last = max((day // D for _, day, _, _ in pays), default=0)
     assert {(r.period - START).days + S // D: [r.new_players, r.net_d0, r.net_d7, r.net_d30] for r in got} == {
-        c: [e[0], e[1] * share, e[2] * share, e[3] * share] for c, e in expected.items()
+        c: [e[0], *(g * share if c + k <= last else None for k, g in zip((0, 7, 30), e[1:]))] for c, e in expected.items()
     }
     for r in got:
+        if r.net_d30 is None:
+            assert r.ltv_d30 is None
+            continue
         exact = r.net_d30 / r.new_players
         assert abs(r.ltv_d30 - float(exact)) <= 0.005 + 1e-9
 
@@ -267,10 +273,11 @@ def test_sessions_match_spark_session_windows(spark, raw, gap_ms):
     from pyspark.sql import functions as F
 
     # Events cluster within a few hours of a few days, so gaps near the limit occur.
-    rows = [(None, u, S + d * D, None if t is None else (S + d * D) * 1000 + t, "tap", None) for u, d, t in raw]
+    rows = [(i, u, S + d * D, None if t is None else (S + d * D) * 1000 + t, "tap", None) for i, (u, d, t) in enumerate(raw)]
     df = spark.createDataFrame(rows, RAW_EVENTS)
     rng = DateRange(START, START + dt.timedelta(days=3))
-    got = sorted(tuple(r) for r in sessions.sessions(df, rng, gap_ms).collect())
+    repeated = df.unionByName(df.where("event_id % 3 = 0"))
+    got = sorted(tuple(r) for r in sessions.sessions(repeated, rng, gap_ms).collect())
     ts = F.timestamp_millis("event_time")
     windows = (
         df.where(F.col("event_user").isNotNull() & F.col("event_time").isNotNull())
@@ -350,3 +357,53 @@ def test_new_payers_equal_brute_force(spark, raw_pays):
                 e[1] = (e[1] or Decimal(0)) + sum(prices, Decimal(0))
     got = monetization.new_payers_daily(spark.createDataFrame(pays, PAYMENTS), rng).collect()
     assert {S + (r.period - START).days * D: [r.new_payers, r.first_gross] for r in got} == expected
+
+
+def test_sessions_are_not_cut_at_the_ends_of_the_range(spark):
+    minute = 60_000
+    around_midnight = [(S * 1000 + m * minute) for m in (-20, -5, 10, 25)]
+    rows = [(i, 1, (t // 1000 // D) * D, t, "tap", None) for i, t in enumerate(around_midnight)]
+    df = spark.createDataFrame(rows, RAW_EVENTS)
+    before = DateRange(START - dt.timedelta(days=1), START - dt.timedelta(days=1))
+    assert [tuple(r) for r in sessions.sessions(df, before).collect()] == [(1, around_midnight[0], around_midnight[-1], 4)]
+    assert sessions.sessions(df, DateRange(START, START)).count() == 0
+
+
+def test_approximate_rolling_count_with_many_storage_day_offsets(spark):
+    # Storage days at eight different offsets from midnight, players active all through.
+    rows = [(u, S + d * D + (d % 8) * 3600, (S + ((u * 7 + d) % 20) * D + u % D) * 1000) for d in range(16) for u in range(1, 120)]
+    df = spark.createDataFrame(rows, PLAYER_DAYS)
+    rng = DateRange(START, START + dt.timedelta(days=16))
+    for days in (3, 30):
+        brute = _brute_rolling(rows, rng, days)
+        exact = sorted(v for _, v in (brute.items() if isinstance(brute, dict) else brute))
+        est = sorted(r.mau for r in approx.mau_rolling_activity_approx(df, rng, days).collect())
+        assert len(est) == len(exact)
+        assert all(abs(a - b) <= 0.05 * b for a, b in zip(est, exact))
+
+
+def test_approximate_daily_counts_are_close_to_exact_ones(spark):
+    from decimal import Decimal
+
+    pays = [(u % 300, S + d * D, None, Decimal("1.50")) for d in range(3) for u in range(400 * (d + 1))]
+    df = spark.createDataFrame(pays, PAYMENTS)
+    exact = {r.period: r for r in monetization.net_revenue_daily(df, DateRange(START, START + dt.timedelta(days=5))).collect()}
+    got = approx.arppu_daily_approx(df, DateRange(START, START + dt.timedelta(days=5))).collect()
+    assert {r.period for r in got} == set(exact)
+    for r in got:
+        want = float(exact[r.period].net) / exact[r.period].payers
+        assert abs(r.arppu - want) <= 0.05 * want
+    events = spark.createDataFrame([(i, i % (200 * (d + 1)), S + d * D, (S + d * D) * 1000, "tap", None) for d in range(3) for i in range(900)], RAW_EVENTS)
+    dau = {(r.period - START).days: r.dau for r in approx.dau_events_approx(events).collect()}
+    assert all(abs(dau[d] - 200 * (d + 1)) <= 10 * (d + 1) for d in range(3))
+
+
+def test_revenue_per_player_is_rounded_once_for_any_share(spark):
+    from decimal import Decimal
+
+    pays = spark.createDataFrame([(1, S, None, Decimal("0.05"))], PAYMENTS)
+    days = spark.createDataFrame([(1, S, S * 1000)], PLAYER_DAYS)
+    rng = DateRange(START, START)
+    for share, expected in (("0.6999", 0.03), ("0.7", 0.04), ("0.69999999", 0.03), ("1", 0.05)):
+        assert monetization.arpu_total_activity(days, pays, rng, share).first().arpu == expected
+        assert monetization.arppu_total(pays, rng, share).first().arppu == expected

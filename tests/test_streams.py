@@ -8,8 +8,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from playpulse.operators import economy, ingest, monetization, players, sessions
-from playpulse.plans import jobs
+from playpulse.functions.time import ALL_DAYS
+from playpulse.operators import economy, ingest, monetization, players
+from playpulse.plans import storage
+from playpulse.sources.schemas import RAW_EVENTS
 from playpulse.sources.tables import read_table
 from playpulse.streaming import streams
 from tests.conftest import assert_same_rows, folder, rows_of_spark
@@ -70,7 +72,7 @@ def test_player_days_stream_matches_batch(spark, odd):
     assert_same_rows(rows_of_spark(read_table(spark, out, "player_days")), expected)
 
 
-@pytest.mark.parametrize("job", ["dau_events", "coins_daily", "boosts_daily", "revenue_daily", "session_length_daily"])
+@pytest.mark.parametrize("job", ["dau_events", "coins_daily", "boosts_daily", "revenue_daily"])
 def test_daily_aggregate_streams_restart_without_double_counting(spark, odd, job):
     table = streams.AGGREGATES[job][0]
     src = tempfile.mkdtemp(prefix="playpulse-src-")
@@ -84,34 +86,56 @@ def test_daily_aggregate_streams_restart_without_double_counting(spark, odd, job
     got = rows_of_spark(streams.read_aggregate(spark, out, job))
 
     t = read_table(spark, odd, table)
-    if job == "dau_events":
-        batch = streams.dau_events_stream(t)
-    elif job == "coins_daily":
-        batch = streams.coins_stream(t)
-    elif job == "boosts_daily":
-        batch = streams.boosts_stream(t)
-    elif job == "session_length_daily":
-        batch = sessions.session_length_daily(t, jobs_range_all())
-    else:
-        batch = monetization.net_revenue_daily(t, (jobs_range_all()))
+    _, summarise, result = streams.AGGREGATES[job]
+    batch = monetization.net_revenue_daily(t, ALL_DAYS) if job == "revenue_daily" else result(summarise(t)).orderBy("period")
     assert_same_rows(got, rows_of_spark(batch))
     if job == "coins_daily":
-        earned = {r.period.isoformat(): r.coins_earned for r in economy.coins_earned_daily(t, jobs_range_all()).collect()}
+        earned = {r.period.isoformat(): r.coins_earned for r in economy.coins_earned_daily(t, ALL_DAYS).collect()}
         by_period = {r[0]: r[1] for r in got}
         for p, v in earned.items():
             assert by_period[p] == v
 
 
-def jobs_range_all():
-    from playpulse.functions.time import DateRange
-
-    return DateRange.of("1970-01-01", "2100-12-31")
-
-
 def test_scratch_root_is_the_session_checkpoint_folder(spark):
-    from playpulse.plans import storage
-
     root = storage.scratch_root(spark).removeprefix("file:")
     named = spark.sparkContext.getConf().get("spark.checkpoint.dir").removeprefix("file:").rstrip("/")
     assert root.startswith(named)
     assert storage.fresh_dir(spark, "x") != storage.fresh_dir(spark, "x")
+
+
+def test_a_late_batch_writes_only_the_dates_it_touches(spark):
+    out = tempfile.mkdtemp(prefix="playpulse-stream-")
+    day = 1683849600
+    handle = streams.summary_batch(out, "dau_events", streams.active_players)
+    events = lambda *rows: spark.createDataFrame([(i, u, day, d * 1000, "tap", None) for i, (u, d) in enumerate(rows)], RAW_EVENTS)
+    handle(events((1, day), (2, day), (1, day + 86400)), 0)
+    before = {f: os.path.getmtime(f) for f in _files(f"{out}/dau_events.parquet")}
+    handle(events((3, day), (1, day)), 1)
+    handle(events((3, day), (1, day)), 1)
+    assert {f: t for f in before if (t := os.path.getmtime(f))} == before
+    assert [r.dau for r in streams.read_aggregate(spark, out, "dau_events").collect()] == [3, 1]
+
+
+def _files(folder: str) -> list[str]:
+    return [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+
+
+@pytest.mark.parametrize("job", ["ingest", "player_days"])
+def test_batches_read_only_the_touched_days_of_their_target(spark, odd, job, monkeypatch):
+    src = tempfile.mkdtemp(prefix="playpulse-src-")
+    out = tempfile.mkdtemp(prefix="playpulse-stream-")
+    _split_by_day(f"{odd}/raw_events.parquet", src, "raw_events", days_from=1683800000, days_to=1684100000)
+    start = {"ingest": streams.start_ingest, "player_days": streams.start_player_days}[job]
+    streams.run_to_end(start(spark, src, out))
+    plans, write = [], storage._write
+
+    def record(df, path, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, *rest)
+
+    monkeypatch.setattr(storage, "_write", record)
+    _split_by_day(f"{odd}/raw_events.parquet", src, "raw_events", days_from=1684100001, days_to=1684200000)
+    streams.run_to_end(start(spark, src, out))
+    name = {"ingest": streams.CLEAN, "player_days": "player_days"}[job]
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and f"{name}.parquet" in line]
+    assert scans and all("PartitionFilters: [" in s and "day" in s.split("PartitionFilters: [")[1].split("]")[0] and ("IN (" in s or "= 16" in s) for s in scans), scans
