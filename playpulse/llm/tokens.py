@@ -9,13 +9,16 @@ import numpy as np
 
 #: Words remembered by each Python worker.
 REMEMBERED = 400_000
+#: Marks that end words without changing how the letters before them are encoded.
+_MARKS = b"!#$%&()*+,-./:;<=>?@[]^_{|}~"
 
 
 class WordEncoder:
     """Encodes with a tokenizer that splits at white space and ignores the case of ASCII letters.
 
     For such a tokenizer the ids of a text are those of its words in turn, so only new words are
-    encoded. Ids are returned as little-endian unsigned 32-bit bytes.
+    encoded, all those made of letters in one call. Ids are returned as little-endian unsigned
+    32-bit bytes.
     """
 
     def __init__(self, path: str) -> None:
@@ -25,6 +28,41 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        names = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(names.values()) + 1, bool)  # ids that end a run of letters or marks
+        self.ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        return [np.array(c.ids, "<u4").tobytes() for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters, encoded as one text and cut where each word ends."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        cuts = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+        if len(cuts) != len(words) or len(ids) * 4 != cuts[-1]:
+            return self._encode_each(words)  # a letter that becomes several characters in lower case
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        known, stems, others = self.known, {}, []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            text = stem.decode("utf-8", "replace")
+            if text.isalpha():
+                stems[word] = stem, text
+            else:
+                others.append(word)
+        new = {stem: text for stem, text in stems.values() if stem not in known}
+        if new:
+            known.update(zip(new, self._encode_letters(list(new.values()))))
+        marks = {word[len(stem) :] for word, (stem, _) in stems.items() if len(stem) < len(word)}
+        others += [m for m in marks if m not in known]
+        if others:
+            known.update(zip(others, self._encode_each([w.decode("utf-8", "replace") for w in others])))
+        for word, (stem, _) in stems.items():
+            if len(stem) < len(word):
+                known[word] = known[stem] + known[word[len(stem) :]]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for a null one."""
@@ -37,8 +75,7 @@ class WordEncoder:
             if len(known) > REMEMBERED:
                 known.clear()
                 new = list(dict.fromkeys(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(c.ids, "<u4").tobytes() for c in coded)))
+            self._learn(new)
         return b"".join(map(known.__getitem__, words))
 
 
