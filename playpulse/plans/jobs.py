@@ -8,16 +8,18 @@ complete.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.time import DAY_SECONDS, DateRange, as_range, date_of_seconds, epoch_seconds
-from playpulse.operators import combined, ingest, players, quality
+from playpulse.operators import alerts, combined, ingest, lifecycle, players, quality
 from playpulse.operators.monthly import monthly_totals
 from playpulse.plans import storage
-from playpulse.sources.schemas import RAW_EVENTS, SCHEMAS
+from playpulse.sources.schemas import RAW_EVENTS, SCHEMAS, STORAGE_COLUMN
 from playpulse.sources.tables import GameTables, read_table, table_path
 
 CLEAN_EVENTS = "raw_events_clean"
@@ -250,6 +252,62 @@ def _mark_month(spark: SparkSession, path: str, month: str) -> None:
     marker.write.mode("overwrite").parquet(f"{_marker_dir(path)}/month={month}")
 
 
+def kpi_alerts_daily(spark: SparkSession, source: str, out: str, rng: DateRange | None = None, days: int = 28, limit: float = 3) -> DataFrame:
+    """Check the second profile's daily KPIs against their recent past and write the result of the range."""
+    rng = as_range(rng)
+    longer = DateRange(rng.start - timedelta(days=days), rng.end)
+    checked = alerts.kpi_alerts_daily(kpi_daily_report(spark, source, out, "b", longer), rng, days, limit)
+    return _write_range(checked, table_path(out, "kpi_alerts_daily"), rng).orderBy("period", "kpi")
+
+
+# ---------------------------------------------------------------- players
+
+
+def player_profiles(spark: SparkSession, source: str, out: str, as_of: str | None = None) -> DataFrame:
+    """Write the player profiles of a date, replacing those of an earlier run for it."""
+    as_of = as_of or "2023-05-31"
+    t = GameTables(spark, source)
+    profiles = lifecycle.player_profiles(t.player_days, t.attempts, t.payments, t.currency_stream, t.cash_earned, t.cash_spent, as_of)
+    path = f"{table_path(out, 'player_profiles')}/as_of={as_of}"
+    storage.overwrite(profiles, path)
+    return spark.read.schema(profiles.schema).parquet(path)
+
+
+def churn_risk_scores(spark: SparkSession, source: str, out: str, as_of: str | None = None) -> DataFrame:
+    """Score the recently active players of a date; save the scores, the model and its quality."""
+    as_of = as_of or "2023-05-22"
+    t = GameTables(spark, source)
+    storage.scratch_root(spark)
+    scores, fitted = lifecycle.churn_risk_scores(t.player_days, t.attempts, t.payments, as_of)
+    base = f"{out.rstrip('/')}/churn_risk/as_of={as_of}"
+    if fitted.model is not None:
+        fitted.model.write().overwrite().save(f"{base}/model")
+    storage.overwrite(spark.createDataFrame([(fitted.area_under_roc,)], "area_under_roc double"), f"{base}/quality.parquet")
+    storage.overwrite(scores, f"{base}/scores.parquet")
+    return spark.read.schema(scores.schema).parquet(f"{base}/scores.parquet")
+
+
+def erase_players(spark: SparkSession, source: str, out: str, erased: Collection[int]) -> DataFrame:
+    """Write a copy of every telemetry table without the given players; count the rows removed and kept.
+
+    Rows without a player stay. Each copy is replaced as a whole, so a rerun after a stop leaves
+    complete copies; `out` must not be `source`.
+    """
+    if out.rstrip("/") == source.rstrip("/"):
+        raise ValueError("the copies need a folder of their own")
+    theirs = F.coalesce(F.col("event_user").isin(list(erased)), F.lit(False))
+    counts = []
+    for name, column in STORAGE_COLUMN.items():
+        table = read_table(spark, source, name)
+        storage.overwrite_table(table.where(~theirs), table_path(out, name), column)
+        copy = read_table(spark, out, name)
+        if not copy.where(theirs).isEmpty():
+            raise RuntimeError(f"{name} still has rows of erased players")
+        kept = copy.count()
+        counts.append((name, table.count() - kept, kept))
+    return spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint")
+
+
 # ---------------------------------------------------------------- checks
 
 

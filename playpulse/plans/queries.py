@@ -11,17 +11,23 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.payload import COIN_CURRENCIES
 from playpulse.functions.time import ALL_DAYS, DateRange, as_range
-from playpulse.operators import approx, audience, combined, economy, gameplay, monetization, quality, sessions
+from playpulse.operators import approx, asof, audience, combined, economy, gameplay, lifecycle, monetization, quality, sessions
 from playpulse.plans import jobs, storage
 from playpulse.sources.tables import GameTables, read_table
 from playpulse.streaming import streams
 
 
+#: The player id of the automated test account.
+TEST_ACCOUNT = 90_000_001
+
+
 def _t(spark: SparkSession, base: str) -> GameTables:
     return GameTables(spark, base)
 
@@ -236,6 +242,40 @@ def economy_net_daily(spark: SparkSession, base: str, rng: DateRange | None = No
     return combined.economy_net_daily(t.currency_stream, t.cash_earned, t.cash_spent, rng)
 
 
+def boosts_per_level(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    t = _t(spark, base)
+    return asof.boosts_per_level(t.currency_stream, t.attempts, rng)
+
+
+def revenue_by_level(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    t = _t(spark, base)
+    return asof.revenue_by_level(t.payments, t.attempts, rng)
+
+
+def cash_ledger_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return asof.cash_ledger_audit(t.cash_earned, t.cash_spent)
+
+
+# ---------------------------------------------------------------- players
+
+
+def player_growth_weekly(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    return lifecycle.player_growth_weekly(_t(spark, base).player_days, rng)
+
+
+def player_profiles(spark: SparkSession, base: str, out: str | None = None, as_of: str | None = None) -> DataFrame:
+    return jobs.player_profiles(spark, base, _out(spark, out, "profiles"), as_of)
+
+
+def churn_risk_scores(spark: SparkSession, base: str, out: str | None = None, as_of: str | None = None) -> DataFrame:
+    return jobs.churn_risk_scores(spark, base, _out(spark, out, "churn-risk"), as_of)
+
+
+def erase_players(spark: SparkSession, base: str, out: str | None = None, players: Collection[int] = (TEST_ACCOUNT,)) -> DataFrame:
+    return jobs.erase_players(spark, base, _out(spark, out, "erased"), players)
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -280,6 +320,12 @@ def kpi_daily_report_b(spark: SparkSession, base: str, out: str | None = None, r
     return jobs.kpi_daily_report(spark, base, _out(spark, out, "report-b"), "b", rng)
 
 
+def kpi_alerts_daily(
+    spark: SparkSession, base: str, out: str | None = None, rng: DateRange | None = None, days: int = 28, limit: float = 3
+) -> DataFrame:
+    return jobs.kpi_alerts_daily(spark, base, _out(spark, out, "alerts"), rng, days, limit)
+
+
 def kpi_range_summary_a(spark: SparkSession, base: str, out: str | None = None, rng: DateRange | None = None) -> DataFrame:
     return jobs.kpi_range_summary(spark, base, _out(spark, out, "summary-a"), "a", rng)
 
