@@ -25,6 +25,8 @@ MAX_PATTERNS = 50_000
 REPEAT_COSTS = (0, 1, 3)
 #: Documents that are weighed one by one where a pattern's selection ends, on average.
 EDGE_DOCUMENTS = 1000
+#: Part of a pattern's words above which a document is decided before the others.
+LARGE = 0.01
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -108,29 +110,44 @@ def select_documents(members: DataFrame, flows: DataFrame, seed: int) -> DataFra
 
     `members` has _id, _size and _pattern; `flows` has one row per pattern: _pattern, _words (the
     sum of _size), _documents and _flow. Every document is taken flow // words times. The rest is
-    filled by documents in an order drawn from `seed`: whole hash ranges while they fit, then one
-    by one inside the range where the rest ends, so that the sum comes within a few words of it.
+    filled in an order drawn from `seed`. Documents that hold more than a LARGE part of their
+    pattern, of which there are few, are decided first. Then whole hash ranges of the others
+    follow while they fit, and single documents inside the range where the rest ends, so that the
+    sum comes within a few words of it.
     """
     plan = flows.select(
-        "_pattern",
+        "_pattern", "_words",
         F.expr("case when _words > 0 then _flow div _words else 0 end").alias("_repeats"),
         F.expr("case when _words > 0 then _flow % _words else 0 end").alias("_rest"),
         F.greatest(F.lit(1), (F.col("_documents") / EDGE_DOCUMENTS).cast("long")).alias("_ranges"),
     )
-    order = F.xxhash64("_id", F.lit(seed))
-    dealt = members.join(F.broadcast(plan), "_pattern").withColumn("_order", order).withColumn("_range", F.pmod("_order", "_ranges"))
-    sums = dealt.groupBy("_pattern", "_range", "_rest").agg(F.sum("_size").alias("_sum"))
+    large = F.col("_size") > F.col("_words") * LARGE
+    dealt = members.join(F.broadcast(plan), "_pattern").withColumn("_order", F.xxhash64("_id", F.lit(seed)))
+    chosen = dealt.where(large).selectExpr(
+        "*", "sum(_size) over (partition by _pattern order by _order, _id) as _sum", "sum(_size) over (partition by _pattern) as _all"
+    ).withColumn(
+        # As many as their part of the rest, or as the others can't make up for.
+        "_extra", F.expr("cast(_sum <= _rest and (_sum * 1.0D * _words <= _rest * 1.0D * _all or _sum - _size < _rest - (_words - _all)) as long)")
+    )
+    taken = chosen.groupBy("_pattern").agg(F.sum(F.col("_size") * F.col("_extra")).alias("_taken"))
+    others = (
+        dealt.where(~large).join(F.broadcast(taken), "_pattern", "left")
+        .withColumn("_rest", F.col("_rest") - F.coalesce("_taken", F.lit(0))).withColumn("_range", F.pmod("_order", "_ranges"))
+    )
+    sums = others.groupBy("_pattern", "_range", "_rest").agg(F.sum("_size").alias("_sum"))
     ranges = sums.selectExpr(
         "_pattern", "_range", "_sum",
         "_rest - coalesce(sum(_sum) over (partition by _pattern order by _range rows between unbounded preceding and 1 preceding), 0) as _need",
     )
-    dealt = dealt.join(ranges, ["_pattern", "_range"])
-    whole = dealt.where("_need >= _sum or _need <= 0").selectExpr("_id", "_size", "_pattern", "_repeats", "cast(_need >= _sum and _need > 0 as long) as _extra")
-    edge = dealt.where("_need < _sum and _need > 0")
+    others = others.join(ranges, ["_pattern", "_range"])
+    columns = ["_id", "_size", "_pattern", "_repeats", "_extra"]
+    whole = others.where("_need >= _sum or _need <= 0").withColumn("_extra", F.expr("cast(_need >= _sum and _need > 0 as long)"))
+    edge = others.where("_need < _sum and _need > 0")
     filled = edge.select("_id", "_size", "_pattern", "_repeats", "_order", "_need").groupBy("_pattern").applyInPandas(
         _fill, "_id long, _size long, _pattern array<string>, _repeats long, _extra long"
     )
-    return whole.unionByName(filled).select("_id", "_size", "_pattern", (F.col("_repeats") + F.col("_extra")).alias("_times"))
+    every = chosen.select(columns).unionByName(whole.select(columns)).unionByName(filled)
+    return every.select("_id", "_size", "_pattern", (F.col("_repeats") + F.col("_extra")).alias("_times"))
 
 
 def mix_sources(members: DataFrame, targets: Mapping[str | None, float], seed: int = 1) -> DataFrame:

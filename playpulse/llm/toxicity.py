@@ -80,7 +80,7 @@ def fit(features: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarr
     start. Without any toxic or any clean document the model scores every text alike.
     """
     rate = float(toxic.mean()) if len(toxic) else 0.0
-    model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -20.0, rate)
+    model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf, rate)
     kept = [i for i, f in enumerate(features) if len(f)]
     if not 0 < rate < 1 or not kept:
         return model
