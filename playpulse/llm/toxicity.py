@@ -1,6 +1,7 @@
 """Toxicity by multiple-instance learning: sentences are scored, documents are labelled.
 
-A sentence's chance of being toxic is a logistic function of its words. A document is toxic if any
+A sentence's chance of being toxic is a logistic function of its words and their stems, the first
+few bytes, since insults inflect. A document is toxic if any
 sentence is, so its chance is the noisy-or of its sentences' chances, with a leak for labels that
 no sentence explains. Training sees document labels only, yet learns which sentences offend.
 """
@@ -18,9 +19,13 @@ from pyspark.sql import functions as F
 from playpulse.llm.words import NO_LETTER, Words, chunks, hash_words
 
 #: Labelled documents that a model learns from at most, drawn by a hash of their id.
-TRAINING_ROWS = 10_000
-#: A word takes part if this many training documents have it.
+TRAINING_ROWS = 6_000
+#: Bytes of a word that make its stems.
+STEMS = (4, 6)
+#: A word or stem takes part if this many training documents have it and if it is this much more
+#: frequent, as a log ratio, in toxic ones.
 LEAST_DOCUMENTS = 4
+LEAST_ODDS = 1.0
 #: Least log odds of a label that no sentence explains.
 LEAST_LEAK = float(np.log(0.01 / 0.99))
 #: Log-likelihood that a unit of weight has to earn. A word seen in a few mislabelled documents
@@ -33,7 +38,7 @@ _STOP[list(b".!?\n")] = True
 
 @dataclass
 class ToxicityModel:
-    """Words that count, as sorted 64-bit hashes, with their weights. All others weigh 0."""
+    """Words and stems that count, as sorted 32-bit hashes, with their weights. All others weigh 0."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -45,6 +50,15 @@ class ToxicityModel:
         return np.where(self.words[at] == hashes, self.weights[at], 0.0) if len(self.words) else np.zeros(len(hashes))
 
 
+def _parts(words: Words) -> np.ndarray:
+    """Hashes of every word and its stems, one after the other: PARTS for each word."""
+    columns = [words.hashes, *(words.stems(size) + np.uint64(size) for size in STEMS)]
+    return (np.stack(columns, axis=1).ravel() >> np.uint64(32)).astype(np.uint32)
+
+
+PARTS = 1 + len(STEMS)
+
+
 def _sentences(words: Words) -> np.ndarray:
     """Index of the first word of each sentence; a text's first word starts one too."""
     if not len(words.starts):
@@ -58,7 +72,7 @@ def _log_clean(model: ToxicityModel, hashes: np.ndarray, sentences: np.ndarray)
     """Per sentence, the log of the chance that it isn't toxic."""
     if not len(sentences):
         return np.zeros(0)
-    return -np.logaddexp(0, np.add.reduceat(model.weigh(hashes), sentences) + model.bias)
+    return -np.logaddexp(0, np.add.reduceat(model.weigh(hashes), sentences * PARTS) + model.bias)
 
 
 def score_texts(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
@@ -67,7 +81,7 @@ def score_texts(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
     for part in chunks(texts):
         words = hash_words(part, NO_LETTER)
         sentences = _sentences(words)
-        logs = np.concatenate([[0.0], np.cumsum(_log_clean(model, words.hashes, sentences))])
+        logs = np.concatenate([[0.0], np.cumsum(_log_clean(model, _parts(words), sentences))])
         ends = np.searchsorted(sentences, words.bounds)
         out.append(1 - (1 - model.leak) * np.exp(np.minimum(0, logs[ends[1:]] - logs[ends[:-1]])))
     return np.concatenate(out) if out else np.zeros(0)
@@ -76,11 +90,11 @@ def score_texts(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
 def fit(features: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarray, rounds: int = 150) -> ToxicityModel:
     """Maximise the likelihood of document labels, with a penalty on large weights.
 
-    `features` has the hashed words of each document, `sentences` the indices at which its sentences
-    start. Without any toxic or any clean document the model scores every text alike.
+    `features` has the hashed words and stems of each document, `sentences` the indices at which
+    its sentences start. Without any toxic or any clean document the model scores every text alike.
     """
     rate = float(toxic.mean()) if len(toxic) else 0.0
-    model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf, rate)
+    model = ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -np.inf, rate)
     kept = [i for i, f in enumerate(features) if len(f)]
     if not 0 < rate < 1 or not kept:
         return model
@@ -97,15 +111,18 @@ def fit(features: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarr
     bad = np.concatenate([u for u, t in zip(once, y) if t])
     at = np.minimum(np.searchsorted(names, bad), len(names) - 1)
     bad = np.bincount(at[names[at] == bad], minlength=len(names))
-    column = np.minimum(np.searchsorted(names, words), len(names) - 1)
-    used = names[column] == words
-    sentence = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
-    words, sentence = column[used], sentence[used]
 
     # Start from each word's own log odds: from 0, words that share documents with a word found
     # earlier would never be learned.
     odds = np.log((bad + 0.5) / (y.sum() + 1)) - np.log((seen - bad + 0.5) / ((~y).sum() + 1))
-    theta = np.append(np.maximum(odds, 0), [0.0, 0.0])
+    names, odds = names[odds >= LEAST_ODDS], odds[odds >= LEAST_ODDS]
+    if not len(names):
+        return model
+    sentence = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
+    column = np.minimum(np.searchsorted(names, words), len(names) - 1)
+    used = names[column] == words
+    words, sentence = column[used], sentence[used]
+    theta = np.append(odds, [0.0, 0.0])
     theta[-2], theta[-1] = -6.0, np.log(0.02 / 0.98)  # bias of a sentence, log odds of the leak
     speed, scale = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
@@ -131,7 +148,7 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text in batch["text"]:
             words = hash_words(next(chunks([text])), NO_LETTER)
-            rows.append((words.hashes.tobytes(), _sentences(words).astype(np.int32).tobytes()))
+            rows.append((_parts(words).tobytes(), (_sentences(words) * PARTS).astype(np.int32).tobytes()))
         yield pd.DataFrame({"toxic": batch["toxic"], "words": [r[0] for r in rows], "sentences": [r[1] for r in rows]})
 
 
@@ -148,7 +165,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
     found = known.mapInPandas(_features, "toxic int, words binary, sentences binary").limit(rows + rows // 10).collect()
     found.sort(key=lambda r: (r[1], r[0]))  # the sum of the same numbers in the same order
-    return fit([np.frombuffer(r[1], np.uint64) for r in found], [np.frombuffer(r[2], np.int32) for r in found], np.array([r[0] for r in found]))
+    return fit([np.frombuffer(r[1], np.uint32) for r in found], [np.frombuffer(r[2], np.int32) for r in found], np.array([r[0] for r in found]))
 
 
 def chance(text: Column, model: ToxicityModel) -> Column:
@@ -175,7 +192,7 @@ def offending_sentences(documents: DataFrame, model: ToxicityModel, least: float
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = hash_words(next(chunks([text])), NO_LETTER)
                 sentences = _sentences(words)
-                chance = 1 - np.exp(_log_clean(shared.value, words.hashes, sentences))
+                chance = 1 - np.exp(_log_clean(shared.value, _parts(words), sentences))
                 last = np.append(sentences[1:], len(words.starts)) - 1
                 hit = np.flatnonzero(chance >= least)
                 if len(hit):

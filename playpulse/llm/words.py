@@ -65,6 +65,14 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    values: np.ndarray  # what each byte adds to the hash of its word
+
+    def stems(self, size: int) -> np.ndarray:
+        """Hashes of the first `size` bytes of every word; of the whole word if it is shorter."""
+        if not len(self.starts):
+            return self.hashes
+        edges = np.stack([self.starts, np.minimum(self.starts + size, self.ends)], axis=1).ravel()
+        return mix(np.add.reduceat(self.values, edges)[::2] * _POWERS.get(len(self.data))[1][self.starts])
 
 
 def encode(text: str | None) -> bytes:
@@ -81,10 +89,10 @@ def hash_words(texts: Sequence[bytes], apart: np.ndarray = SPACE) -> Words:
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     bounds = np.searchsorted(starts, np.concatenate([[1], 1 + np.cumsum(sizes)]))
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), bounds, starts, ends, data)
+        return Words(np.zeros(0, np.uint64), bounds, starts, ends, data, np.zeros(0, np.uint64))
     up, down = _POWERS.get(len(data))
-    sums = np.add.reduceat(np.where(apart, np.uint64(0), _BYTE)[data] * up[: len(data)], starts)
-    return Words(mix(sums * down[starts]), bounds, starts, ends, data)
+    values = np.where(apart, np.uint64(0), _BYTE)[data] * up[: len(data)]
+    return Words(mix(np.add.reduceat(values, starts) * down[starts]), bounds, starts, ends, data, values)
 
 
 def chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
