@@ -98,9 +98,6 @@ def fit(features: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarr
     kept = [i for i, f in enumerate(features) if len(f)]
     if not 0 < rate < 1 or not kept:
         return model
-    sizes = np.array([len(features[i]) for i in kept])
-    words = np.concatenate([features[i] for i in kept])
-    starts = np.concatenate([sentences[i] + shift for i, shift in zip(kept, np.cumsum(sizes) - sizes)])
     document = np.concatenate([np.full(len(sentences[i]), n) for n, i in enumerate(kept)])
     y = toxic[kept].astype(bool)
     once = [np.unique(features[i]) for i in kept]
@@ -118,15 +115,18 @@ def fit(features: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarr
     names, odds = names[odds >= LEAST_ODDS], odds[odds >= LEAST_ODDS]
     if not len(names):
         return model
-    sentence = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
-    column = np.minimum(np.searchsorted(names, words), len(names) - 1)
-    used = names[column] == words
-    words, sentence = column[used], sentence[used]
+    found, count = [], 0
+    for i in kept:
+        at = np.minimum(np.searchsorted(names, features[i]), len(names) - 1)
+        used = np.flatnonzero(names[at] == features[i])
+        found.append((at[used], count + np.searchsorted(sentences[i], used, "right") - 1))
+        count += len(sentences[i])
+    words, sentence = (np.concatenate(part) for part in zip(*found))
     theta = np.append(odds, [0.0, 0.0])
     theta[-2], theta[-1] = -6.0, np.log(0.02 / 0.98)  # bias of a sentence, log odds of the leak
     speed, scale = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
-        raw = np.bincount(sentence, theta[words], len(starts)) + theta[-2]
+        raw = np.bincount(sentence, theta[words], count) + theta[-2]
         chance = 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
         leak = 1 / (1 + np.exp(-theta[-1]))
         clean = (1 - leak) * np.exp(-np.bincount(document, np.logaddexp(0, raw), len(kept)))
