@@ -135,8 +135,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, end: int = 0, capacity:
         encoder, close, step = word_encoder(tokenizer), end.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + close
+            for doc_id, coded in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
+                ids = coded + close
                 for at in range(0, len(ids), step):
                     part = ids[at : at + step]
                     rows.append((doc_id, at // step, at // 4, len(part) // 4, crc32(part), *([part] if with_ids else [])))

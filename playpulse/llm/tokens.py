@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 #: Words remembered by each Python worker.
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 #: Marks that end words without changing how the letters before them are encoded.
 _MARKS = b"!#$%&()*+,-./:;<=>?@[]^_{|}~"
+#: Texts whose new words are encoded in one call.
+TOGETHER = 128
+#: A full stop or comma that is encoded together with the mark before it.
+_JOINED_MARK = re.compile(r"(?:[^\w\s]|_)[.,]\s")
 
 
 class WordEncoder:
@@ -64,19 +71,27 @@ class WordEncoder:
             if len(stem) < len(word):
                 known[word] = known[stem] + known[word[len(stem) :]]
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text; none for a null one."""
-        if not isinstance(text, str):
-            return b""
-        words = text.encode("utf-8", "replace").lower().split()
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; none for a null one. New words are learned for TOGETHER texts at a time."""
+        texts, known = iter(texts), self.known
+        while some := list(islice(texts, TOGETHER)):
+            split = list(map(_words, some))
             if len(known) > REMEMBERED:
                 known.clear()
-                new = list(dict.fromkeys(words))
-            self._learn(new)
-        return b"".join(map(known.__getitem__, words))
+            new = {w for words in split for w in words if w not in known}
+            if new:
+                self._learn(sorted(new))
+            for words in split:
+                yield b"".join(map(known.__getitem__, words))
+
+
+def _words(text: str | None) -> list[bytes]:
+    if not isinstance(text, str):
+        return []
+    data = text.encode("utf-8", "replace").lower()
+    if not _JOINED_MARK.search(text):  # then words are the same with and without a full stop or comma
+        data = data.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
+    return data.split()
 
 
 @lru_cache(4)
