@@ -92,6 +92,17 @@ def test_near_copies_equal_brute_force(spark, width):
     assert got == brute_groups(rows, width, 80)
 
 
+def test_near_copies_round_a_common_passage(spark):
+    # Every text is 79 % like all others, which stand first and between it and its one near copy.
+    passage, rows = prose(random.Random(8), 100).split(), []
+    for i in range(250):
+        own = [f"{i}-{n}" for n in range(13)]
+        rows += [(i, " ".join(passage + own)), (250 + i, " ".join(passage + own[:3] + [f"new-{w}" for w in own[3:]]))]
+    got = text_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id, x.kept) for x in got} == brute_groups(rows, 5, 80)
+    assert sum(x.kept for x in got) == 250
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert text_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
