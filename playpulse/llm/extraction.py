@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from playpulse.llm.labelled_pages import MARK
 
 _PIECE = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-z/!?][^>]*(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
+    r"""|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>]).*?(?:</(?P=raw)(?:[\s/][^>]*)?>|\Z)"""
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-z/!?][^>]*(?:>|\Z)""",
     re.I | re.S,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -98,7 +99,8 @@ def blocks_of(html: str | None) -> list[Block]:
                     del stack[depth:]
                     break
         else:
-            for closed in ("p", *_CLOSES.get(tag, ())):
+            # Custom elements, which have a hyphen in their name, may stand inside a paragraph.
+            for closed in () if "-" in tag else ("p", *_CLOSES.get(tag, ())):
                 if stack[-1][0] == closed:
                     stack.pop()
             if tag not in _VOID:

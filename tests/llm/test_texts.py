@@ -215,6 +215,19 @@ def test_main_text_of_a_page(spark, model):
     assert got[2].text == got[3].text == "" and all(r.n_chars == len(r.text) for r in got.values()) and len(got) == 5
 
 
+@pytest.mark.parametrize(
+    "skipped",
+    [
+        '<svg class="x>y" />', "<svg/>", "<svg-icon></svg-icon>", "<title-bar></title-bar>", "<select-menu open></select-menu>",
+        "<svg><path d='m0'/><text>no</text></svg>", "<script>no</script >", "<select/><option>no</select>", "<style>no</style x>",
+    ],
+)
+def test_text_after_skipped_and_custom_elements_stays(skipped):
+    found = extraction.blocks_of(f"<p>one</p>{skipped}<p>two {skipped} three</p><svg><g/></svg><p>four</p>")
+    assert " ".join(b.text for b in found) == "one two three four"
+    assert all("leaf:p" in b.context for b in found)
+
+
 def test_viterbi_finds_the_best_labelling(model):
     blocks = [b for html in labelled_pages(5, seed=5) for b in extraction.blocks_of(html)][:9]
     own = [model.weigh(b.context) + model.weigh(extraction._text_features(b.text, b.linked)) for b in blocks]
