@@ -1,12 +1,14 @@
 """Approximate nearest neighbours by largest inner product, with one pruned graph per shard.
 
-Vectors are dealt into shards of bounded size. In each shard a directed graph is grown: a greedy
+Vectors are dealt into shards of bounded size and similar length. In each shard a directed graph is grown: a greedy
 search from a central vector proposes neighbours for every vector, and robust pruning keeps those
 that aren't better reached through a closer one, with a relaxed rule that leaves some longer edges
 to travel by. Queries walk each shard's graph with a beam, and the shards' finds are merged.
 
 One more coordinate turns inner products into distances: it lifts every stored vector to the
-length of the longest, so that the nearest stored vector is the one with the largest product.
+length of the longest in its shard, so that the nearest stored vector is the one with the largest
+product. Lengths in a shard differ by a factor of two at most, or single precision would hide the
+shorter vectors.
 """
 
 from __future__ import annotations
@@ -133,9 +135,25 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, rela
     return edges, start
 
 
+def _octave(vectors: pd.Series) -> pd.Series:
+    """The power of two that is closest to each vector's length, without overflow."""
+    if not len(vectors):
+        return pd.Series([], dtype="int32")
+    rows = matrix(vectors)
+    most = np.abs(rows).max(axis=1, keepdims=True)
+    return pd.Series(np.rint(np.log2(most[:, 0]) + np.log2(_squares(rows / most)) / 2).astype(np.int32))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.sqrt(_squares(vectors))[:, None]
+
+
 def _lift(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max()
     squares = _squares(vectors)
-    return np.concatenate([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]], axis=1).astype(np.float32)
+    lifted = np.concatenate([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]], axis=1)
+    return (lifted / np.sqrt(squares.max())).astype(np.float32)
 
 
 def _build(degree: int, beam: int):
@@ -157,7 +175,7 @@ def _search(beam: int, most: int):
         names, ids, out = asked["query_id"].to_numpy(), shard["id"].to_numpy(), []
         for at in range(0, len(questions), STEP):
             some = questions[at : at + STEP]
-            level = np.pad(some, ((0, 0), (0, 1))).astype(np.float32)
+            level = np.pad(_unit(some), ((0, 0), (0, 1))).astype(np.float32)
             found, _ = beam_search(points, edges, int(shard["start"].iloc[0]), level, beam)
             row, column = np.nonzero(found >= 0)
             hit = found[row, column]
@@ -191,10 +209,15 @@ def nearest(
         .select("vec_id", "embedding", "place", F.min("vec_id").over(Window.partitionBy("embedding")).alias("id")),
         "vector-members",
     )
-    distinct = members.where("place = 1").select("id", "embedding")
-    shards = max(1, -(-distinct.count() // shard_rows))
+    distinct = members.where("place = 1").select("id", "embedding", F.pandas_udf(_octave, "int")("embedding").alias("octave"))
+    shards, dealt = 0, []
+    for octave, held in distinct.groupBy("octave").count().orderBy("octave").collect():
+        dealt.append((octave, shards, -(-held // shard_rows)))
+        shards += dealt[-1][2]
+    shards = max(1, shards)
+    dealt = vectors.sparkSession.createDataFrame(dealt, "octave int, start long, parts long")
     graphs = keep(
-        distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+        distinct.join(F.broadcast(dealt), "octave").select("id", "embedding", (F.col("start") + F.pmod(F.xxhash64("id"), "parts")).alias("shard"))
         .groupBy("shard").applyInPandas(_build(degree, beam // 2), "id long, embedding array<double>, shard long, place int, edges array<int>, start int"),
         "vector-graphs",
     )

@@ -177,3 +177,15 @@ def test_search_finds_the_nearest_vectors(spark):
     few = df.where("vec_id < 5")
     assert neighbours.nearest(few, few).count() == 20
     assert neighbours.nearest(df.limit(0), df).count() == 0
+
+
+def test_search_finds_neighbours_beside_huge_and_tiny_vectors(spark):
+    r = np.random.default_rng(9)
+    base = r.normal(size=(600, 16))
+    base[:3] *= np.array([[1e4], [1e20], [1e-20]])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "vec_id long, embedding array<double>")
+    found = {(x.query_id, x.vec_id) for x in neighbours.nearest(df, df.where("vec_id < 40"), 10).collect()}
+    score = base[:40] @ base.T
+    score[np.arange(40), np.arange(40)] = -np.inf
+    best = {(q, int(i)) for q in range(40) for i in np.argsort(-score[q])[:10]}
+    assert len(found) == 400 and len(found & best) >= 0.95 * 400
