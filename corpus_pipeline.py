@@ -33,10 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group that shares 80 % of five-word runs.
 
-    Repeated rows of one document count as copies too. Texts without words all stay.
+    Every row counts by itself, so different texts under one id and texts without an id stay.
+    Texts without words all stay.
     """
-    kept = text_dedup.near_duplicates(docs, width=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    # Rows are numbered in the order of their ids; the text spreads those without one.
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    rows = keep(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = text_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
+    kept = found.where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str = "replace this key") -> DataFrame:
@@ -46,8 +51,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, key: s
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them. Those without words are never taken."""
-    times = mixing.mix_documents(docs).where("times > 0").select("doc_id", F.col("times").alias("_times"))
-    taken = docs.join(times.hint("merge"), "doc_id")
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    times = mixing.mix_documents(rows.withColumn("doc_id", F.col("_row"))).where("times > 0")
+    taken = rows.join(times.select(F.col("doc_id").alias("_row"), F.col("times").alias("_times")).hint("merge"), "_row")
     return taken.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).select(*docs.columns)
 
 

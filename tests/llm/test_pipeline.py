@@ -53,3 +53,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_empty_tables_go_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, _folder(spark, tmp_path / "none", [], set())).count() == 0
+
+
+def test_texts_without_an_id_or_under_one_id_stay(spark):
+    r = random.Random(9)
+    texts = [prose(r, 60) for _ in range(6)]
+    ids = [None, None, 5, 5, 5, 7]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip([*ids, None, 5, 9], [*texts, texts[0], texts[2], texts[5]])]
+    docs = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "")
+    expected = sorted(zip(ids, texts), key=lambda x: x[1])
+    assert sorted(((x.doc_id, x.text) for x in docs.collect()), key=lambda x: x[1]) == expected
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert sorted(((x.doc_id, x.text) for x in mixed.collect()), key=lambda x: x[1]) == expected
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    assert sorted(x.doc_id or 0 for x in packed) == sorted(i or 0 for i in ids)
