@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import extraction, mixing, neighbours, packing, pseudonyms, sharding, text_dedup, toxicity, vector_dedup
+from playpulse.llm import collocations, extraction, mixing, neighbours, packing, passages, pseudonyms, sharding, text_dedup, toxicity, vector_dedup
 from playpulse.llm.labelled_pages import labelled_pages
 from playpulse.plans.storage import fresh_dir
 from playpulse.sources.tables import table_path
@@ -77,3 +77,17 @@ def pack_documents(spark: SparkSession, base: str, tokenizer: str | None = None)
 def extract_pages(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page, by a model trained on composed pages."""
     return extraction.extract(_read(spark, base, "pages"), extraction.train(labelled_pages()))
+
+
+def find_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Phrases of two or three words that stand together more often than chance, 2000 for each language."""
+    return collocations.collocations(_read(spark, base, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that earlier documents hold too."""
+    cut = passages.remove_repeats(_read(spark, base, "documents"), fresh_dir(spark, "suffix-levels"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -95,6 +95,14 @@ def hash_words(texts: Sequence[bytes], apart: np.ndarray = SPACE) -> Words:
     return Words(mix(np.add.reduceat(values, starts) * down[starts]), bounds, starts, ends, data, values)
 
 
+def hash_places(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the `size` bytes that begin at each place of `data`."""
+    up, down = _POWERS.get(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: max(0, len(sums) - size)])
+
+
 def chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
     """Lower-cased UTF-8 texts in runs of about CHUNK_BYTES."""
     part: list[bytes] = []
