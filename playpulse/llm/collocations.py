@@ -21,12 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.llm.hash_filter import HashFilter, deal, frequent, in_steps, part_power, totals
+from playpulse.llm.hash_filter import HashFilter, deal, frequent, in_steps, part_power, slices, totals
 from playpulse.llm.scratch import keep
-from playpulse.llm.words import Words, chunks, hash_words, mix
+from playpulse.llm.words import CHUNK_BYTES, Words, chunks, hash_words, mix
 
 #: One in so many places ends a chunk.
 CHUNK_WORDS = 64
+#: Bytes of text or chunks that a task counts before it passes the sums on.
+STEP_BYTES = 1 << 22
 #: A part that makes up at least one in so many words is looked up in a broadcast table, which
 #: holds no more than that many phrases of each length.
 HEAVY = 10_000
@@ -42,7 +44,7 @@ def _parse(most: int, chunk_words: int):
     shared = most - 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_steps(batches, "text"):
+        for batch in in_steps(batches, "text", STEP_BYTES):
             found: Counter = Counter()
             langs = iter(batch["lang"])
             for part in chunks(batch["text"]):
@@ -110,12 +112,16 @@ class _Phrases:
 
 def _count_hashes(most: int, filters, power: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_steps(batches, "chunk"):
-            phrases = _Phrases(batch, most)
-            for known in filters.value:
-                phrases.grow(known)
-            some = phrases.whole[-1] & phrases.own
-            hashes, counts, _ = totals(phrases.hashes[-1][some], phrases.weight[some])
+        for batch in in_steps(batches, "chunk", STEP_BYTES):
+            found, weights = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for piece in slices(batch, "chunk", CHUNK_BYTES):
+                phrases = _Phrases(piece, most)
+                for known in filters.value:
+                    phrases.grow(known)
+                some = phrases.whole[-1] & phrases.own
+                found.append(phrases.hashes[-1][some])
+                weights.append(phrases.weight[some])
+            hashes, counts, _ = totals(np.concatenate(found), np.concatenate(weights))
             counts = np.minimum(counts, 0xFFFFFFFF).astype("<u4")
             rows = [(part, slots, counts[at].tobytes()) for part, at, slots in deal(hashes, power)]
             yield pd.DataFrame(rows, columns=["part", "slots", "counts"])
@@ -125,19 +131,29 @@ def _count_hashes(most: int, filters, power: int):
 
 def _count_texts(most: int, filters):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_steps(batches, "chunk"):
-            phrases, langs = _Phrases(batch, most), batch["lang"].to_numpy()
-            sums = pd.Series(np.bincount(phrases.row, phrases.weight * phrases.own, len(batch)).astype(np.int64)).groupby(langs).sum()
+        for batch in in_steps(batches, "chunk", STEP_BYTES):
+            data, size, words, found = [], 0, [], [[] for _ in range(most)]
+            for piece in slices(batch, "chunk", CHUNK_BYTES):
+                phrases = _Phrases(piece, most)
+                words.append(np.bincount(phrases.row, phrases.weight * phrases.own, len(piece)).astype(np.int64))
+                for n, known in enumerate(filters.value):
+                    some = np.flatnonzero(phrases.whole[-1] & phrases.own & known.has(phrases.hashes[-1]))
+                    places = size + phrases.words.starts[some], size + phrases.words.ends[some + n]
+                    found[n].append((phrases.hashes[-1][some], phrases.weight[some], *places, piece.index[phrases.row[some]]))
+                    if n + 1 < most:
+                        phrases.grow(known)
+                data.append(phrases.words.data.tobytes())
+                size += len(data[-1])
+            if not data:
+                continue
+            text, langs = b"".join(data), batch["lang"].to_numpy()
+            sums = pd.Series(np.concatenate(words)).groupby(langs).sum()
             yield pd.DataFrame({"lang": sums.index, "phrase": "", "words": 0, "n": sums.to_numpy()})
-            data, starts, ends = phrases.words.data.tobytes(), phrases.words.starts, phrases.words.ends
-            for n, known in enumerate(filters.value, 1):
-                some = np.flatnonzero(phrases.whole[-1] & phrases.own & known.has(phrases.hashes[-1]))
-                _, counts, first = totals(phrases.hashes[-1][some], phrases.weight[some])
-                at = some[first]
-                texts = [b" ".join(data[a:b].split()).decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at + n - 1].tolist())]
-                yield pd.DataFrame({"lang": langs[phrases.row[at]], "phrase": texts, "words": n, "n": counts})
-                if n < most:
-                    phrases.grow(known)
+            for n, parts in enumerate(found, 1):
+                hashes, weights, starts, ends, rows = map(np.concatenate, zip(*parts))
+                _, counts, first = totals(hashes, weights)
+                phrase = [b" ".join(text[a:b].split()).decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                yield pd.DataFrame({"lang": langs[rows[first]], "phrase": phrase, "words": n, "n": counts})
 
     return run
 

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 
 from playpulse.llm.labelled_pages import MARK
 
+#: What follows a tag's name. A quote opens a value only after an equals sign; elsewhere it is a stray one.
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
 _PIECE = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))|<svg(?=[\s/]){_REST}(?<=/)>"""
     r"""|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>]).*?(?:</(?P=raw)(?:[\s/][^>]*)?>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-z/!?][^>]*(?:>|\Z)""",
+    rf"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*+)(?P<rest>{_REST})>|<[a-z/!?][^>]*(?:>|\Z)""",
     re.I | re.S,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -20,14 +20,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm.hash_filter import HashFilter, deal, in_steps, part_power, slice_of, totals
+from playpulse.llm.hash_filter import HashFilter, deal, in_steps, pack, part_power, slice_of, totals, unpack
 from playpulse.llm.words import CHUNK_BYTES, hash_places, mix
 from playpulse.plans.storage import is_complete, list_dirs
 
 #: Bytes of a suffix that its fingerprint covers. Fewer make fewer entries but more false proposals.
-BEGINNING = 16
-#: Strings compared in one step.
-STEP = 1 << 17
+BEGINNING = 20
+#: Bytes of text that a task handles in one step, and strings compared in one.
+STEP_BYTES, STEP = 1 << 22, 1 << 15
+
+
+#: What tells a span: its document's id, a hash of the text, and the bytes from start to stop.
+SPAN = ["doc", "mark", "start", "stop"]
 
 
 def _chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
@@ -79,7 +83,7 @@ def _arrays(length: int, power: int):
     """The suffix arrays of some texts by part, with the number of texts (2 for more) at each entry."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_steps(batches, "text"):
+        for batch in in_steps(batches, "text", STEP_BYTES):
             found, owners, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
             for part in _chunks(batch["text"]):
                 keys, text, _, _ = _stretches(part, np.frombuffer(b"".join(part), np.uint8), length)
@@ -102,7 +106,7 @@ def _scan(rows: pd.DataFrame) -> pd.DataFrame:
     """Scan a batch's array of one part with those of all levels, and merge it with the levels it absorbs."""
 
     def joined(some: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        slots, texts = np.frombuffer(b"".join(some["slots"]), "<u4"), np.frombuffer(b"".join(some["texts"]), np.uint8)
+        slots, texts = unpack(some["slots"]), np.frombuffer(b"".join(some["texts"]), np.uint8)
         slots, texts, _ = totals(slots, texts.astype(np.int64))
         return slots, texts
 
@@ -111,8 +115,8 @@ def _scan(rows: pd.DataFrame) -> pd.DataFrame:
     shared = slots[texts > 1]
     level, _ = joined(rows[rows["role"] != "read"])
     return pd.DataFrame({
-        "part": rows["part"].iloc[:1], "slots": [level.tobytes()], "texts": [np.ones(len(level), np.uint8).tobytes()],
-        "shared": [shared[np.isin(shared, new, assume_unique=True)].tobytes()],
+        "part": rows["part"].iloc[:1], "slots": [pack(level)], "texts": [np.ones(len(level), np.uint8).tobytes()],
+        "shared": [pack(shared[np.isin(shared, new, assume_unique=True)])],
     })
 
 
@@ -157,8 +161,7 @@ class SuffixLevels:
         power = self.power
 
         def bits(rows: pd.DataFrame) -> pd.DataFrame:
-            slots = np.frombuffer(b"".join(rows["shared"]), "<u4")
-            return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [slice_of(slots, power)]})
+            return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [slice_of(unpack(rows["shared"]), power)]})
 
         written = self._written()
         if not written:
@@ -171,7 +174,7 @@ def _propose(length: int, power: int, known):
     """Text round shared beginnings, for comparison; and spans that another text of the step already explains."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_steps(batches, "text"):
+        for batch in in_steps(batches, "text", STEP_BYTES):
             found, before = [], 0
             for part in _chunks(batch["text"]):
                 joined = b"".join(part)
@@ -188,7 +191,15 @@ def _propose(length: int, power: int, known):
             rows = rows.drop(columns="text").drop_duplicates(["doc", "mark", "start"])
             least = rows.groupby(pd.factorize(rows["piece"])[0])["doc"].transform("min")
             rows["piece"] = rows["piece"].where(rows["doc"] == least, None)
-            yield rows[["part", "doc", "mark", "start", "stop", "piece"]]
+            # Explained spans that follow each other in a text become one.
+            open_, apart = rows["piece"].notna().to_numpy(), (rows[["doc", "mark"]].diff() != 0).any(axis=1).to_numpy()
+            new = open_ | apart | np.append(True, open_[:-1])[: len(rows)] | (rows["start"] > rows["stop"].shift()).to_numpy()
+            stops = rows["stop"].to_numpy()[np.append(np.flatnonzero(new)[1:], len(rows)) - 1] if len(rows) else []
+            rows = rows[new].assign(stop=stops).sort_values("part", kind="stable")
+            yield pd.DataFrame([
+                (part, *(some[c].to_numpy("<i8").tobytes() for c in SPAN), some["piece"].notna().to_numpy().tobytes(), b"".join(some["piece"].dropna()))
+                for part, some in rows.groupby("part")
+            ], columns=["part", *SPAN, "open", "pieces"])
 
     return run
 
@@ -196,13 +207,14 @@ def _propose(length: int, power: int, known):
 def _compare(length: int):
     """Spans of strings that also begin in a document with a smaller id."""
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        explained = rows["piece"].isna()
-        done, rows = rows.loc[explained, ["doc", "mark", "start", "stop"]], rows[~explained]
+    def run(packed: pd.DataFrame) -> pd.DataFrame:
+        rows = pd.DataFrame({c: np.frombuffer(b"".join(packed[c]), "<i8") for c in SPAN})
+        open_ = np.frombuffer(b"".join(packed["open"]), bool)
+        done, rows = rows[~open_], rows[open_]
         if len(rows) < 2:
             return done
-        sizes = rows["piece"].map(len).to_numpy(np.int64)
-        data = np.frombuffer(b"".join(rows["piece"]), np.uint8)
+        sizes = (rows["stop"] - rows["start"]).to_numpy()
+        data = np.frombuffer(b"".join(packed["pieces"]), np.uint8)
         strings = sizes - length + 1
         row = np.repeat(np.arange(len(rows)), strings)
         offset = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
@@ -252,7 +264,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], **dict(zip(("n_bytes", "spans", "kept"), map(list, zip(*rows)) if rows else ([], [], [])))})
 
 
-def remove_repeats(documents: DataFrame, folder: str, length: int = 50, batches: int = 4) -> DataFrame:
+def remove_repeats(documents: DataFrame, folder: str, length: int = 50, batches: int = 3) -> DataFrame:
     """Remove every byte that lies in a string of `length` bytes which also begins in a document with a smaller id.
 
     `documents` has doc_id and text, taken as UTF-8; null texts are empty. Returns one row per input
@@ -272,7 +284,7 @@ def remove_repeats(documents: DataFrame, folder: str, length: int = 50, batches:
         levels.add(rows.where(F.pmod("mark", F.lit(batches)) == n))
     known = spark.sparkContext.broadcast(levels.shared())
     proposed = rows.select("doc", "mark", "text").mapInPandas(
-        _propose(length, levels.power, known), "part int, doc long, mark long, start long, stop long, piece binary"
+        _propose(length, levels.power, known), "part int, doc binary, mark binary, start binary, stop binary, open binary, pieces binary"
     )
     spans = proposed.groupBy("part").applyInPandas(_compare(length), "doc long, mark long, start long, stop long")
     spans = spans.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("s"))

@@ -24,9 +24,10 @@ from __future__ import annotations
 import re
 from datetime import date, timedelta
 from functools import lru_cache
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 from math import isqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 _NUMBERS = r"""
-(?P<secret>(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])
+(?P<secret>(?<![A-Za-z0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![A-Za-z0-9])
   |(?i:(?<=token)|(?<=secret)|(?<=password)|(?<=api_key)|(?<=apikey))\s?[=:]\s?["'][\w+/=.-]{12,}["'])
 |(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
 |(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))
@@ -81,17 +82,21 @@ def _refill(form: str, characters: str) -> str:
 
 
 def _characters(text: str, key: bytes, kind: str, classes: tuple[str, ...] = _CLASSES) -> str:
-    """Permute letters and digits within their classes; other characters stay."""
+    """Permute letters and digits within their classes; other characters stay.
+
+    The halves of the text take turns: each is shifted, character by character, by a keyed stream
+    that the other one decides. The work grows with the length of the text.
+    """
     sets = [next((s for s in classes if c in s), c) for c in text]
-    value = size = 0 if not text else 1
-    value = 0
-    for c, s in zip(text, sets):
-        value, size = value * len(s) + s.index(c), size * len(s)
-    value, out = permute(value, size, key, kind), []
-    for s in reversed(sets):
-        value, i = divmod(value, len(s))
-        out.append(s[i])
-    return "".join(reversed(out))
+    sizes = np.array([len(s) for s in sets], np.int64)
+    halves = np.array_split(np.array([s.index(c) for s, c in zip(sets, text)], np.int64), 2)
+    sizes = np.array_split(sizes, 2)
+    form = blake2b("".join(s[0] for s in sets).encode("utf-8", "replace"), key=key, person=kind.encode()[:16]).digest()
+    for step in range(ROUNDS):
+        turn = step % 2
+        told = shake_256(form + bytes([step]) + halves[1 - turn].astype("<u1").tobytes()).digest(4 * len(halves[turn]))
+        halves[turn] = (halves[turn] + np.frombuffer(told, "<u4")) % sizes[turn]
+    return "".join(s[i] for s, i in zip(sets, np.concatenate(halves).tolist()))
 
 
 def luhn_digit(body: str) -> str:
@@ -157,7 +162,12 @@ def _date(text: str, key: bytes) -> str:
         at = (day - _FIRST_DAY).days
         if not 0 <= at < _DAYS:
             return text
-        new = _FIRST_DAY + timedelta(permute(at, _DAYS, key, "date"))
+        # A day up to 12 could be a month, so such dates are permuted among themselves: the order of
+        # the parts can be told as before.
+        new = day
+        while new is day or (new.day <= 12) != (day.day <= 12):
+            at = permute(at, _DAYS, key, "date")
+            new = _FIRST_DAY + timedelta(at)
         return mark.join(f"{new.year:04d}" if p == "y" else f"{new.month if p == 'm' else new.day:02d}" for p in order)
     return text
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from playpulse.llm import collocations, extraction, mixing, neighbours, packing, passages, pseudonyms, sharding, text_dedup, toxicity, vector_dedup
 from playpulse.llm.labelled_pages import labelled_pages
+from playpulse.llm.token_files import SEPARATOR, write_token_files
+from playpulse.llm.token_scan import count_tokens
 from playpulse.plans.storage import fresh_dir
 from playpulse.sources.tables import table_path
 
@@ -17,6 +19,10 @@ def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:
     """Words taken from each document so that the sources reach their target weights."""
     return mixing.mix_documents(_read(spark, base, "documents"))
@@ -31,7 +37,7 @@ def shard_documents(spark: SparkSession, base: str, shards: int = 8) -> DataFram
     )
 
 
-def score_toxicity(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+def score_toxicity(spark: SparkSession, base: str, threshold: float = toxicity.TOXIC) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters of the ids.
 
     The other quarter, by a checksum of the id, is held out to measure the model on.
@@ -70,8 +76,15 @@ def pack_documents(spark: SparkSession, base: str, tokenizer: str | None = None)
 
     `tokenizer` is the file of a tokenizer; left out, it is a word-level one in TOKENIZER_DIR.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(_read(spark, base, "documents"), tokenizer)
+    return packing.pack_documents(_read(spark, base, "documents"), tokenizer or _tokenizer())
+
+
+def count_document_tokens(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every document, counted in flat token files written from the whole table."""
+    folder = fresh_dir(spark, "token-files")
+    rows = write_token_files(_read(spark, base, "documents"), folder, tokenizer or _tokenizer())
+    named = count_tokens(spark, folder, SEPARATOR).selectExpr("regexp_extract(file, '[^/]*$', 0) as name", "document", "start", "tokens")
+    return rows.join(named, ["name", "document"]).select("doc_id", "name", "document", "start", "tokens")
 
 
 def extract_pages(spark: SparkSession, base: str) -> DataFrame:

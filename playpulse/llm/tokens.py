@@ -17,7 +17,11 @@ _MARKS = b"!#$%&()*+,-./:;<=>?@[]^_{|}~"
 #: Texts whose new words are encoded in one call.
 TOGETHER = 128
 #: A full stop or comma that is encoded together with the mark before it.
-_JOINED_MARK = re.compile(r"(?:[^\w\s]|_)[.,]\s")
+_JOINED_MARK = re.compile(r"(?:[^\w\s]|[_\x1c-\x1f])[.,]\s")
+#: ASCII text with every mark as a full stop and all white space as a space, for a quick look at the same.
+_MARKS_ALIKE = bytes(32 if b in b" \t\n\r\v\f" else b if b > 127 or chr(b).isalnum() else 46 for b in range(256))
+#: The one letter that becomes two characters in lower case, of which the second is a mark.
+_DOTTED_I = "\u0130"
 
 
 class WordEncoder:
@@ -26,14 +30,18 @@ class WordEncoder:
     For such a tokenizer the ids of a text are those of its words in turn, so only new words are
     encoded, all those made of letters in one call. Ids are returned as little-endian unsigned
     32-bit bytes.
+
+    A text that names a special token, such as an end of text, gets that token's id, as the
+    tokenizer does it. With `plain`, such names are text like any other, so the special ids never occur.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, plain: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [] if plain else [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = plain
         self.known: dict[bytes, bytes] = {}
         names = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(names.values()) + 1, bool)  # ids that end a run of letters or marks
@@ -75,26 +83,38 @@ class WordEncoder:
         """The ids of each text; none for a null one. New words are learned for TOGETHER texts at a time."""
         texts, known = iter(texts), self.known
         while some := list(islice(texts, TOGETHER)):
-            split = list(map(_words, some))
+            split = [None if self._is_special(text) else _words(text) for text in some]
             if len(known) > REMEMBERED:
                 known.clear()
-            new = {w for words in split for w in words if w not in known}
+            new = {w for words in split for w in words or () if w not in known}
             if new:
                 self._learn(sorted(new))
-            for words in split:
-                yield b"".join(map(known.__getitem__, words))
+            for text, words in zip(some, split):
+                yield self._encode_each([text])[0] if words is None else b"".join(map(known.__getitem__, words))
+
+    def _is_special(self, text: str | None) -> bool:
+        """Whether the ids of a text may differ from those of its words."""
+        if not isinstance(text, str):
+            return False
+        if not text.isascii() and _DOTTED_I in text:
+            return True
+        if not self.special or "<" not in text:
+            return False
+        data = text.encode("utf-8", "replace").lower()
+        return any(name in data for name in self.special)
 
 
 def _words(text: str | None) -> list[bytes]:
     if not isinstance(text, str):
         return []
     data = text.encode("utf-8", "replace").lower()
-    if not _JOINED_MARK.search(text):  # then words are the same with and without a full stop or comma
+    alike = data.translate(_MARKS_ALIKE) if text.isascii() else b""
+    if b".. " not in alike if alike else not _JOINED_MARK.search(text):  # then words are the same with and without a full stop or comma
         data = data.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
     return data.split()
 
 
 @lru_cache(4)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, plain: bool = False) -> WordEncoder:
     """One encoder per file and Python worker."""
-    return WordEncoder(path)
+    return WordEncoder(path, plain)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from playpulse.llm.words import NO_LETTER, Words, chunks, hash_words
 
+#: The chance from which a document counts as toxic.
+TOXIC = 0.3
 #: Labelled documents that a model learns from at most, drawn by a hash of their id.
 TRAINING_ROWS = 6_000
 #: Bytes of a word that make its stems.

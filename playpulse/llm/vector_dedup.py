@@ -21,10 +21,10 @@ from playpulse.llm.vectors import dimension, matrix, usable
 
 #: Vectors that the rotations are learned from at most, drawn by a hash of their id.
 TRAINING_ROWS = 20_000
-#: Tables, and bits in each table's keys. Two vectors with a cosine of 0.98 meet in one of 16
-#: tables of 16 bits with a chance of 99.9 %.
-TABLES = 16
-BITS = 16
+#: The part of near copies that may share no table entry.
+MISSED = 0.001
+#: Bits in a key at most, and what keeping a vector in one more table costs, counted in comparisons.
+MOST_BITS, ENTRY_COST = 24, 40
 #: Vectors of one table entry that are compared in one step. Larger entries are cut into blocks.
 BLOCK = 2048
 
@@ -40,6 +40,22 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarra
     return axes @ turn
 
 
+def plan_keys(centred: np.ndarray, rows: int, least_cosine: float) -> tuple[int, int]:
+    """The number of tables, and of bits in their keys, for centred unit vectors and `rows` rows of a label.
+
+    The closer vectors lie to their mean, the wider is the angle between near copies as seen from
+    it, and the more of their bits differ. Of all numbers of bits, each with as many tables as it
+    needs to miss no more than MISSED, the cheapest is taken. So keys grow longer with the table,
+    and the vectors compared with each one stay few.
+    """
+    distance = max(float(np.quantile(np.linalg.norm(centred, axis=1), 0.1)), 1e-6)
+    differ = 2 * np.arcsin(min(1.0, np.sqrt((1 - least_cosine) / 2) / distance)) / np.pi
+    bits = np.arange(1, MOST_BITS + 1)
+    tables = np.ceil(np.log(MISSED) / np.log1p(-np.maximum((1 - min(differ, 0.5)) ** bits, 1e-12)))
+    best = int(np.argmin(tables * (ENTRY_COST + rows / 2.0**bits)))
+    return int(tables[best]), int(bits[best])
+
+
 def _codes(mean: np.ndarray, rotations: list[np.ndarray], tables: int, bits: int):
     weights = 1 << np.arange(bits)
 
@@ -104,7 +120,7 @@ def _compare(least_cosine: float):
     return run
 
 
-def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98, tables: int = TABLES, bits: int = BITS) -> DataFrame:
+def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     """Link vectors of one label whose cosine is at least `least_cosine`.
 
     `vectors` has vec_id, embedding and label. Returns one row per input row: vec_id, n_links
@@ -112,8 +128,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98, tables: int
     (whether that is the row's own). Rows without a label, and vectors that are null, zero, of an
     unusual length or hold null or non-finite components, are linked with nothing.
 
-    Equal vectors count as one, with their number of copies. Keys should have about as many bits
-    as the logarithm of the rows of a label, and the number of tables grow with them.
+    Equal vectors count as one, with their number of copies.
     """
     rows = vectors.select(vectors["vec_id"].alias("vec_id"), vectors["embedding"].alias("embedding"), vectors["label"].alias("label"))
     valid = rows.where(usable(F.col("embedding")) & F.col("label").isNotNull())
@@ -129,9 +144,11 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98, tables: int
         sample = sample if len(sample) else np.eye(size)
         sample /= np.linalg.norm(sample, axis=1, keepdims=True)
         mean = sample.mean(axis=0)
+        largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+        tables, bits = plan_keys(sample - mean, largest, least_cosine)
         rotations = [learn_rotation(sample - mean, seed) for seed in range(-(-tables * bits // size))]
     else:
-        mean, rotations = np.zeros(1), [np.zeros((1, tables * bits))]
+        tables, bits, mean, rotations = 1, 1, np.zeros(1), [np.zeros((1, 1))]
     coded = keep(distinct.mapInPandas(_codes(mean, rotations, tables, bits), "label int, embedding array<double>, id long, copies long, codes array<int>"), "codes")
 
     keys = coded.select("id", "label", F.posexplode("codes").alias("table", "code"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from playpulse.llm import mixing, neighbours, packing, sharding, token_scan, vector_dedup
+from playpulse.llm import mixing, neighbours, packing, sharding, token_scan, tokens, vector_dedup
 
 # ---------------------------------------------------------------- mixing
 
@@ -106,6 +108,48 @@ def test_swaps_empty_a_bin_that_best_fit_leaves():
     assert len([b for b in bins.items if b]) == 3
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def odd_texts():
+    r = random.Random(10)
+    named = [None, "", " ", "One <|endoftext|> two", "<|ENDOFTEXT|>", "\u0130. x", "a_. b", "\x1c. a", "x " * 5000, "word. " * 1365 + "end"]
+    return named + ["".join(r.choice("ab \u0130\u00df\u00c9.,'-_<|>\n\t0 9\u00bb\u2026\x1c\xa0") for _ in range(r.randint(0, 40))) for _ in range(3000)]
+
+
+def test_ids_equal_the_tokenizer(vocabulary):
+    tokenizer, texts = Tokenizer.from_file(vocabulary), odd_texts()
+    for text, coded in zip(texts, tokens.WordEncoder(vocabulary).encode_all(texts)):
+        assert np.frombuffer(coded, "<u4").tolist() == (tokenizer.encode(text, add_special_tokens=False).ids if text else [])
+    tokenizer.encode_special_tokens = True
+    (coded,) = tokens.WordEncoder(vocabulary, plain=True).encode_all(["One <|endoftext|> two"])
+    assert np.frombuffer(coded, "<u4").tolist() == tokenizer.encode("One <|endoftext|> two", add_special_tokens=False).ids
+
+
+def test_packed_pieces_hold_every_document(spark, vocabulary):
+    tokenizer, texts = Tokenizer.from_file(vocabulary), odd_texts()[:300]
+    df = spark.createDataFrame([*enumerate(texts), (7, "again"), (None, "no id")], "doc_id long, text string")
+    wanted = []
+    for i, text in [*enumerate(texts), (7, "again"), (None, "no id")]:
+        ids = [*(tokenizer.encode(text, add_special_tokens=False).ids if text else []), 0]
+        for n, at in enumerate(range(0, len(ids), 2048)):
+            part = np.array(ids[at : at + 2048], "<u4")
+            wanted.append((i, n, at, len(part), zlib.crc32(part.tobytes())))
+    got = packing.pack_documents(df, vocabulary).collect()
+    assert sorted(map(repr, wanted)) == sorted(repr((x.doc_id, x.piece, x.start, x.length, x.ids_crc32)) for x in got)
+    held = {}
+    for x in got:
+        held.setdefault(x.sequence_id, []).append((x.offset, x.length))
+    for places in held.values():
+        places.sort()
+        assert [o for o, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))] and sum(n for _, n in places) <= 2048
+    assert packing.pack_documents(df.limit(0), vocabulary).count() == 0
+
+
 # ---------------------------------------------------------------- token files
 
 
@@ -156,6 +200,28 @@ def test_near_vectors_equal_brute_force(spark):
     assert vector_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.8])
+def test_near_vectors_with_a_common_direction_are_found(spark, common):
+    r = np.random.default_rng(11)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    base = unit(r.normal(size=(3000, 64)))
+    base = np.sqrt(1 - common) * base + np.sqrt(common) * np.eye(64)[0]  # a mean cosine of `common`
+    aside = r.normal(size=base.shape)
+    aside = unit(aside - (aside * unit(base)).sum(1, keepdims=True) * unit(base))
+    copies = unit(base) * 0.981 + aside * np.sqrt(1 - 0.981**2)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([base, copies]))]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("n_links > 0").count() >= 0.98 * 6000
+
+
+def test_keys_grow_with_the_rows_and_tables_with_the_angle():
+    r = np.random.default_rng(12)
+    spread = r.normal(size=(500, 32))
+    spread /= np.linalg.norm(spread, axis=1, keepdims=True)
+    plans = [vector_dedup.plan_keys(spread, rows, 0.98) for rows in (100, 10_000, 1_000_000)]
+    assert [b for _, b in plans] == sorted({b for _, b in plans}) and vector_dedup.plan_keys(spread / 2, 10_000, 0.98)[0] > plans[1][0]
+
+
 def test_search_finds_the_nearest_vectors(spark):
     r = np.random.default_rng(6)
     base = r.normal(size=(700, 16)) * r.uniform(0.5, 2, size=(700, 1))

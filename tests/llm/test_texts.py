@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -176,6 +178,28 @@ def test_pseudonyms_are_valid_values_of_the_same_form(kind, values, form):
         assert pseudonyms.pseudonymise_text(text, b"another key") != hidden
 
 
+def test_long_values_are_changed_all_over():
+    r = random.Random(7)
+    for size in (1000, 8000, 1_000_000):
+        value = "".join(r.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(size))  # made up for the test
+        for text in (f'token = "{value}"', f"{value}@example.com", "".join(r.choice("0123456789abcdef") for _ in range(size))):
+            hidden = pseudonyms.pseudonymise_text(text, KEY)
+            same = [a == b for a, b in zip(text, hidden)]
+            assert len(hidden) == len(text) and all(sum(same[at : at + 250]) < 100 for at in range(20, size - 250, 250))
+
+
+@pytest.mark.parametrize("length", [1, 2, 3])
+def test_characters_are_permuted_one_to_one(length):
+    texts = ["".join(t) for t in product("abcdefghijklmnopqrstuvwxyz", repeat=length)]
+    assert sorted(pseudonyms._characters(t, KEY, "x") for t in texts) == texts
+
+
+def test_no_two_dates_share_a_pseudonym():
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(0, 73_049)]
+    written = {d.strftime(form) for d in days for form in ("%d/%m/%Y", "%m/%d/%Y") if d.day > 12 or form == "%d/%m/%Y"}
+    assert len({pseudonyms._date(w, KEY) for w in written}) == len(written)
+
+
 def test_text_without_valid_values_is_unchanged(spark):
     texts = ["4111111111111112", "300.1.1.1", "1987-02-30", "000-12-3456", "Version 1.2.3", "In 2020, 100 000 people", "", None, "@", "a@b"]
     df = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, kind string")
@@ -219,12 +243,13 @@ def test_main_text_of_a_page(spark, model):
     "skipped",
     [
         '<svg class="x>y" />', "<svg/>", "<svg-icon></svg-icon>", "<title-bar></title-bar>", "<select-menu open></select-menu>",
+        """<img alt='It's nice' src=x>""", '<img alt="a > b" title=">">', "<br '>", "<!-->", "<!--->", "<!-- > -->", "<!-- no --!>", '<a b = "c>d"></a>',
         "<svg><path d='m0'/><text>no</text></svg>", "<script>no</script >", "<select/><option>no</select>", "<style>no</style x>",
     ],
 )
 def test_text_after_skipped_and_custom_elements_stays(skipped):
-    found = extraction.blocks_of(f"<p>one</p>{skipped}<p>two {skipped} three</p><svg><g/></svg><p>four</p>")
-    assert " ".join(b.text for b in found) == "one two three four"
+    found = extraction.blocks_of(f"<p>one</p>{skipped}<p>two {skipped} three</p><svg><g/></svg><p>four</p><p>It's \"five\"</p>")
+    assert " ".join(b.text for b in found) == "one two three four It's \"five\""
     assert all("leaf:p" in b.context for b in found)
 
 
