@@ -16,18 +16,16 @@ from playpulse.llm import mixing, packing, pseudonyms, text_dedup, toxicity
 from playpulse.llm.scratch import keep
 from playpulse.sources.tables import table_path
 
-TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic, by a model of the labelled ones.
+    """Documents that don't count as toxic, by a model of the labelled ones.
 
     Null and empty texts are clean. Without labels of both kinds every document has the same
     chance, the share of toxic labels.
     """
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "toxic")
     model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return docs.where(toxicity.chance(docs["text"], model) < TOXIC)
+    return docs.where(toxicity.chance(docs["text"], model) < toxicity.TOXIC)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Every row counts by itself, so different texts under one id and texts without an id stay.
     Texts without words all stay.
     """
-    # Rows are numbered in the order of their ids; the text spreads those without one.
-    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    rows = keep(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     found = text_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
-    kept = found.where("kept").select(F.col("doc_id").alias("_row"))
+    groups = found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    # Rows without an id come last in their group; the text decides between rows with one id.
+    order = F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", F.xxhash64("text").alias("t"), "_row")
+    ids = rows.select("_row", order.alias("_order")).join(groups.hint("merge"), "_row")
+    kept = ids.groupBy("_group").agg(F.min("_order").alias("_first")).select(F.col("_first._row").alias("_row"))
     return rows.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
