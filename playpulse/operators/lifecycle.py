@@ -59,6 +59,34 @@ def player_growth_weekly(player_days: DataFrame, rng: DateRange | None = None) -
     ).orderBy("week")
 
 
+def player_lifetime_curve(player_days: DataFrame, rng: DateRange | None = None, gap: int = 14) -> DataFrame:
+    """The share of the range's new players still playing after each number of days.
+
+    A player has left once `gap` days have passed without them. Those who still play were only
+    followed until `gap` days before the last activity in the table, so they count among the
+    players at risk up to that time and never among the leavers (the Kaplan-Meier estimate).
+
+    Players shrink to one row each, and then to one row per number of days.
+    """
+    rng = as_range(rng)
+    day = day_number_of_millis("last_active")
+    players = player_days.where("event_user is not null").groupBy("event_user").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    cutoff = player_days.where("event_user is not null").agg(F.max(day) - gap).scalar()
+    followed = players.where(F.col("first").between(rng.start_s // D, rng.end_s // D)).withColumn("cutoff", cutoff).where("first <= cutoff")
+    times = followed.groupBy((F.least("last", "cutoff") - F.col("first")).alias("days")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count(F.when(F.col("last") <= F.col("cutoff"), 1)).alias("leavers")
+    )
+    every = times.agg(F.max("days").alias("most")).where("most is not null").select(F.explode(F.expr("sequence(0, most)")).alias("days"))
+    none = F.lit(0).cast("long")
+    counts = every.join(times, "days", "left").select("days", F.coalesce("ended", none).alias("ended"), F.coalesce("leavers", none).alias("leavers"))
+    later = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = counts.withColumn("at_risk", F.sum("ended").over(later))
+    upto = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return at_risk.select(
+        F.col("days").cast("int").alias("days"), "at_risk", "leavers", F.product(1 - F.col("leavers") / F.col("at_risk")).over(upto).alias("still_active")
+    ).orderBy("days")
+
+
 def player_profiles(
     player_days: DataFrame, attempts: DataFrame, payments: DataFrame, currency_stream: DataFrame,
     cash_earned: DataFrame, cash_spent: DataFrame, as_of: str | None = None,
@@ -183,6 +211,14 @@ PLAYER_GROWTH_WEEKLY_SQL = (
     "(SELECT COUNT(*) FROM a WHERE w = week AND u IN (SELECT u FROM a WHERE w < week - 7) AND u NOT IN (SELECT u FROM a WHERE w = week - 7)) AS returned, "
     "(SELECT COUNT(*) FROM a WHERE w = week - 7 AND u NOT IN (SELECT u FROM a WHERE w = week)) AS lost FROM k ORDER BY week"
 )
+PLAYER_LIFETIME_CURVE_SQL = (
+    "WITH p AS (SELECT event_user, floor(MIN(last_active) / 86400000) AS f, floor(MAX(last_active) / 86400000) AS l FROM player_days "
+    "WHERE event_user IS NOT NULL GROUP BY 1), k AS (SELECT MAX(l) - 14 AS c FROM p), "
+    "t AS (SELECT LEAST(l, c) - f AS d, l <= c AS gone FROM p, k WHERE f BETWEEN 19478 AND 19508 AND f <= c), "
+    "n AS (SELECT i AS days, (SELECT COUNT(*) FROM t WHERE d >= i) AS at_risk, (SELECT COUNT(*) FROM t WHERE d = i AND gone) AS leavers "
+    "FROM range(200) r(i)) SELECT CAST(days AS INTEGER) AS days, at_risk, leavers, "
+    "product(1 - leavers / at_risk) OVER (ORDER BY days) AS still_active FROM n WHERE at_risk > 0 ORDER BY days"
+)
 _OF = "FROM {} WHERE day <= 1685491200 AND event_user IS NOT NULL"
 PLAYER_PROFILES_SQL = (
     "WITH d AS (SELECT event_user, CAST(to_timestamp(last_active / 1000) AT TIME ZONE 'UTC' AS DATE) AS d " + _OF.format("player_days") + "), "

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.payload import COIN_CURRENCIES
 from playpulse.functions.time import ALL_DAYS, DateRange, as_range
-from playpulse.operators import approx, asof, audience, combined, economy, gameplay, lifecycle, monetization, quality, sessions
+from playpulse.operators import approx, asof, audience, combined, economy, gameplay, journeys, levels, lifecycle, monetization, quality, sessions
 from playpulse.plans import jobs, storage
 from playpulse.sources.tables import GameTables, read_table
 from playpulse.streaming import streams
@@ -188,6 +188,17 @@ def level_attempts_summary(spark: SparkSession, base: str, rng: DateRange | None
     return gameplay.level_attempts_summary(_t(spark, base).attempts, rng)
 
 
+def level_difficulty_shift(
+    spark: SparkSession, base: str, before: DateRange | None = None, after: DateRange | None = None, limit: float = 0.05
+) -> DataFrame:
+    return levels.level_difficulty_shift(_t(spark, base).attempts, before, after, limit)
+
+
+def level_skill_ratings(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    storage.scratch_root(spark)
+    return levels.level_skill_ratings(_t(spark, base).attempts, rng)
+
+
 # ---------------------------------------------------------------- economy
 
 
@@ -257,9 +268,23 @@ def cash_ledger_audit(spark: SparkSession, base: str) -> DataFrame:
     return asof.cash_ledger_audit(t.cash_earned, t.cash_spent)
 
 
+def booster_effect(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    t = _t(spark, base)
+    return journeys.booster_effect(t.attempts, t.currency_stream, rng)
+
+
 # ---------------------------------------------------------------- players
 
 
+def player_lifetime_curve(spark: SparkSession, base: str, rng: DateRange | None = None, gap: int = 14) -> DataFrame:
+    return lifecycle.player_lifetime_curve(_t(spark, base).player_days, rng, gap)
+
+
+def paths_to_first_purchase(spark: SparkSession, base: str, min_share: str = "0.01") -> DataFrame:
+    t = _t(spark, base)
+    return journeys.paths_to_first_purchase(t.raw_events, t.payments, min_share)
+
+
 def player_growth_weekly(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
     return lifecycle.player_growth_weekly(_t(spark, base).player_days, rng)
 

@@ -64,6 +64,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
+    if isinstance(v, list):
+        return tuple(v)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
