@@ -28,7 +28,7 @@ from playpulse.llm.words import CHUNK_BYTES, Words, chunks, hash_words, mix
 #: One in so many places ends a chunk.
 CHUNK_WORDS = 64
 #: Bytes of text or chunks that a task counts before it passes the sums on.
-STEP_BYTES = 1 << 22
+STEP_BYTES = 3 << 20
 #: A part that makes up at least one in so many words is looked up in a broadcast table, which
 #: holds no more than that many phrases of each length.
 HEAVY = 10_000
