@@ -14,22 +14,29 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm.hash_filter import HashFilter, deal, in_steps, pack, part_power, slice_of, totals, unpack
-from playpulse.llm.words import CHUNK_BYTES, hash_places, mix
+from playpulse.llm.hash_filter import HashFilter, deal, frequent, in_steps, pack, part_power, slice_of, totals, unpack
+from playpulse.llm.scratch import keep
+from playpulse.llm.words import hash_places, mix
 from playpulse.plans.storage import is_complete, list_dirs
 
-#: Bytes of a suffix that its fingerprint covers. Fewer make fewer entries but more false proposals.
-BEGINNING = 20
+#: Bytes whose hash chooses a place, a third of the length of a match at most.
+BEGINNING = 16
+_PLACE = np.uint64(0xFFFFFFFF)
+#: Bytes of text that one numpy step handles. A longer text makes a step of its own.
+CHUNK_BYTES = 1 << 18
 #: Bytes of text that a task handles in one step, and strings compared in one.
-STEP_BYTES, STEP = 1 << 22, 1 << 15
+STEP_BYTES, STEP = 1 << 21, 1 << 15
 
 
+#: Tasks that compare text, for each part of the suffix arrays; a power of two.
+FINER = 3
 #: What tells a span: its document's id, a hash of the text, and the bytes from start to stop.
 SPAN = ["doc", "mark", "start", "stop"]
 
@@ -48,21 +55,37 @@ def _chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield part
 
 
-def _stretches(texts: list[bytes], data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbouring strings of `length` bytes that choose the same suffix.
+@dataclass
+class _Stretches:
+    """Neighbouring strings that choose the same suffix: one entry for each such stretch."""
 
-    Returns the fingerprint of the suffix, the text's number, the place in `data` where the first
-    string begins, and the number of strings. Each string chooses the suffix inside it whose beginning has the
-    smallest hash.
+    text: np.ndarray  # the text's number
+    first: np.ndarray  # where the first string begins
+    strings: np.ndarray
+    chosen: np.ndarray  # a hash of the bytes at the chosen place
+    keys: np.ndarray  # fingerprints of the suffixes that begin there and a little before
+    there: np.ndarray  # which of them lie within the text
+
+
+def _stretches(texts: list[bytes], data: np.ndarray, length: int) -> _Stretches:
+    """Each string of `length` bytes chooses the place inside it where the bytes have the smallest hash.
+
+    Besides those bytes, an equal string elsewhere shares at least half of the others before or
+    after them. So one of two longer suffixes, from a little before the place or from the place
+    itself, occurs in both texts.
     """
-    none = np.zeros(0, np.int64)
+    size = min(BEGINNING, length // 3)
+    more = -(-(length - size) // 2)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     starts, strings = np.cumsum(sizes) - sizes, sizes - length + 1
     named = np.flatnonzero(strings > 0)
     if not len(named):
-        return none.astype(np.uint64), none, none, none
+        none = np.zeros(0, np.int64)
+        return _Stretches(none, none, none, none.astype(np.uint64), np.zeros((2, 0), np.uint64), np.zeros((2, 0), bool))
     starts, strings = starts[named], strings[named]
-    least, width, done = hash_places(data, BEGINNING), length - BEGINNING + 1, 1
+    hashes = hash_places(data, size)
+    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)  # of equal hashes, the first place
+    width, done = length - size + 1, 1
     while done < width:
         step = min(done, width - done)
         least = np.minimum(least[:-step], least[step:])
@@ -76,7 +99,11 @@ def _stretches(texts: list[bytes], data: np.ndarray, length: int) -> tuple[np.nd
     first = np.flatnonzero(new)
     at = np.searchsorted(starts, first, "right") - 1
     stop = np.minimum(np.append(first[1:], len(least)), (starts + strings)[at])
-    return mix(least[first]), named[at], first, stop - first
+    place = (least[first] & _PLACE).astype(np.int64)
+    suffix = np.stack([place, place - more])
+    there = np.stack([place + size + more < (starts + strings)[at] + length, place - more >= starts[at]])
+    keys = hash_places(data, size + more)[np.where(there, suffix, 0)]
+    return _Stretches(named[at], first, stop - first, hashes[place], keys, there)
 
 
 def _arrays(length: int, power: int):
@@ -86,12 +113,12 @@ def _arrays(length: int, power: int):
         for batch in in_steps(batches, "text", STEP_BYTES):
             found, owners, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
             for part in _chunks(batch["text"]):
-                keys, text, _, _ = _stretches(part, np.frombuffer(b"".join(part), np.uint8), length)
-                found.append(keys)
-                owners.append(text + before)
+                own = _stretches(part, np.frombuffer(b"".join(part), np.uint8), length)
+                found.append(own.keys[own.there])
+                owners.append(np.broadcast_to(own.text, own.there.shape)[own.there] + before)
                 before += len(part)
             keys, owner = np.concatenate(found), np.concatenate(owners)
-            order = np.argsort(keys, kind="stable")
+            order = np.lexsort((owner, keys))
             keys, owner = keys[order], owner[order]
             once = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[: len(keys)]
             keys, texts, _ = totals(keys[once], np.ones(int(once.sum()), np.int64))
@@ -178,12 +205,12 @@ def _propose(length: int, power: int, known):
             found, before = [], 0
             for part in _chunks(batch["text"]):
                 joined = b"".join(part)
-                keys, text, first, strings = _stretches(part, np.frombuffer(joined, np.uint8), length)
-                some = known.value.has(keys)
-                keys, text, first, strings = keys[some], text[some], first[some], strings[some]
+                own = _stretches(part, np.frombuffer(joined, np.uint8), length)
+                some = (known.value.has(own.keys) & own.there).any(axis=0)
+                chosen, text, first, strings = mix(own.chosen[some]), own.text[some], own.first[some], own.strings[some]
                 begin = np.cumsum([0, *map(len, part)])[text]
                 pieces = [joined[a:b] for a, b in zip(first.tolist(), (first + strings + length - 1).tolist())]
-                found.append(pd.DataFrame({"part": (keys >> np.uint64(64 - power)).astype(np.int32), "text": text + before, "start": first - begin, "piece": pieces}))
+                found.append(pd.DataFrame({"part": (chosen >> np.uint64(64 - power - FINER)).astype(np.int32), "text": text + before, "start": first - begin, "piece": pieces}))
                 before += len(part)
             rows = pd.concat(found, ignore_index=True)
             rows["doc"], rows["mark"] = (batch[c].to_numpy()[rows["text"]] for c in ("doc", "mark"))
@@ -196,9 +223,12 @@ def _propose(length: int, power: int, known):
             new = open_ | apart | np.append(True, open_[:-1])[: len(rows)] | (rows["start"] > rows["stop"].shift()).to_numpy()
             stops = rows["stop"].to_numpy()[np.append(np.flatnonzero(new)[1:], len(rows)) - 1] if len(rows) else []
             rows = rows[new].assign(stop=stops).sort_values("part", kind="stable")
+            parts, spans, pieces = rows["part"].to_numpy(), [rows[c].to_numpy("<i8") for c in SPAN], rows["piece"].tolist()
+            asking = rows["piece"].notna().to_numpy()
+            edges = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])).tolist() if len(parts) else []
             yield pd.DataFrame([
-                (part, *(some[c].to_numpy("<i8").tobytes() for c in SPAN), some["piece"].notna().to_numpy().tobytes(), b"".join(some["piece"].dropna()))
-                for part, some in rows.groupby("part")
+                (parts[a], *(s[a:b].tobytes() for s in spans), asking[a:b].tobytes(), b"".join(filter(None, pieces[a:b])))
+                for a, b in zip(edges, [*edges[1:], len(parts)])
             ], columns=["part", *SPAN, "open", "pieces"])
 
     return run
@@ -241,6 +271,16 @@ def _compare(length: int):
     return run
 
 
+def _packed_marks(power: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            marks = np.unique(batch["mark"].to_numpy(np.int64).view(np.uint64))
+            rows = [(part, slots, np.ones(at.stop - at.start, "<u4").tobytes()) for part, at, slots in deal(marks, power)]
+            yield pd.DataFrame(rows, columns=["part", "slots", "counts"])
+
+    return run
+
+
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, with those that overlap or touch made one."""
     out: list[tuple[int, int]] = []
@@ -253,7 +293,7 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in in_steps(batches, "text", STEP_BYTES):
         rows = []
         for text, starts, stops in zip(batch["text"], batch["starts"], batch["stops"]):
             data = text.encode("utf-8", "replace") if isinstance(text, str) else b""
@@ -264,6 +304,16 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], **dict(zip(("n_bytes", "spans", "kept"), map(list, zip(*rows)) if rows else ([], [], [])))})
 
 
+def _with_spans(named, wanted: bool):
+    """The texts whose hash is among those with spans, or else the others, which are whole already."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chosen = (b[named.value.has(b["mark"].to_numpy(np.int64).view(np.uint64)) == wanted] for b in batches)
+        yield from chosen if wanted else _cut(b.assign(starts=None, stops=None) for b in chosen)
+
+    return run
+
+
 def remove_repeats(documents: DataFrame, folder: str, length: int = 50, batches: int = 3) -> DataFrame:
     """Remove every byte that lies in a string of `length` bytes which also begins in a document with a smaller id.
 
@@ -286,7 +336,12 @@ def remove_repeats(documents: DataFrame, folder: str, length: int = 50, batches:
     proposed = rows.select("doc", "mark", "text").mapInPandas(
         _propose(length, levels.power, known), "part int, doc binary, mark binary, start binary, stop binary, open binary, pieces binary"
     )
-    spans = proposed.groupBy("part").applyInPandas(_compare(length), "doc long, mark long, start long, stop long")
-    spans = spans.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("s"))
-    found = rows.join(spans, ["doc", "mark"], "left").select("doc_id", "text", F.col("s.start").alias("starts"), F.col("s.stop").alias("stops"))
-    return found.mapInPandas(_cut, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
+    # Few parts a task, so that none sorts much text.
+    spans = proposed.repartition(1 << (levels.power + FINER - 2), "part").groupBy("part").applyInPandas(_compare(length), "doc long, mark long, start long, stop long")
+    spans = keep(spans.groupBy("doc", "mark").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")), "repeated-spans")
+    # Only texts that have spans need to meet them; the others never leave their task.
+    named = spark.sparkContext.broadcast(frequent(spans.select("mark").mapInPandas(_packed_marks(levels.power), "part int, slots binary, counts binary"), levels.power, 1))
+    columns = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
+    touched = rows.mapInPandas(_with_spans(named, True), rows.schema).join(spans.hint("merge"), ["doc", "mark"], "left")
+    whole = rows.mapInPandas(_with_spans(named, False), columns)
+    return touched.select("doc_id", "text", "starts", "stops").mapInPandas(_cut, columns).unionByName(whole)
