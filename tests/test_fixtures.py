@@ -59,6 +59,12 @@ def test_mau_rolling_activity_reaches_back_and_ignores_storage_day(t):
     }
 
 
+def test_stickiness_is_daily_over_monthly_actives(t):
+    dau, mau = series(audience.dau_activity(t["player_days"], R)), series(audience.mau_rolling_activity(t["player_days"], R))
+    got = series(combined.stickiness_daily(t["player_days"], R).select("period", "stickiness"))
+    assert set(got) == set(mau) and all(abs(float(got[d]) - dau[d] / mau[d]) < 1e-9 for d in mau)
+
+
 def test_totals(t):
     assert audience.mau_total_snapshot(t["player_snapshots"], R).first()["mau"] == 4
     assert audience.mau_total_activity(t["player_days"], R).first()["mau"] == 5
