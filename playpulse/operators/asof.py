@@ -6,10 +6,12 @@ carries it on to the days beyond, so no task holds all events of a very active p
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.numeric import DEFAULT_SHARE, gross_sum, net_of
+from playpulse.functions.numeric import DEFAULT_SHARE, GROSS_TYPE, gross_sum, net_of
 from playpulse.functions.time import DAY_MILLIS, DateRange, as_range, floor_div
 from playpulse.operators.monetization import payments_in_range
 
@@ -113,6 +115,49 @@ def cash_ledger_audit(cash_earned: DataFrame, cash_spent: DataFrame) -> DataFram
     )
 
 
+#: The tables of a player's timeline, and the hour in milliseconds that it is cut into.
+TIMELINE_TABLES = ("payments", "attempts", "currency_stream", "cash_earned", "cash_spent", "raw_events")
+HOUR_MILLIS = 3_600_000
+
+
+def player_timelines(tables: Mapping[str, DataFrame], players: Collection[int] | None = None) -> DataFrame:
+    """Everything that players did, paid and received, each row with their level and spending at that moment.
+
+    `tables` holds the TIMELINE_TABLES by name. Their columns stay as they are, with NULLs where a
+    table lacks one; `source` names the table. Repeated deliveries count once and rows without a
+    player are left out. `level_then` is the level last attempted and `gross_then` the sum of all
+    prices paid, both up to and including the row's millisecond. `players` picks some players.
+
+    Windows run within one hour of a player. What earlier hours carry over comes from a second
+    pass that reads only the few columns it needs, so payloads are shuffled no more than twice.
+    """
+    chosen = F.col("event_user").isNotNull() if players is None else F.col("event_user").isin(list(players))
+    hour = floor_div("event_time", HOUR_MILLIS).alias("_hour")
+    last_level = F.max(F.when(F.col("level").isNotNull(), F.struct("event_time", "level")))
+    parts, slim = [], []
+    for name in TIMELINE_TABLES:
+        table = tables[name].where(chosen)
+        rows = table.distinct()
+        parts.append(rows.select("event_user", "event_time", F.lit(name).alias("source"), *[c for c in rows.columns if c not in ("event_user", "event_time")]))
+        known = rows if name == "payments" else table
+        slim.append(known.select("event_user", "event_time", *[c for c in ("level", "offer_price") if c in known.columns]))
+    every, marks = parts[0], slim[0].withColumn("level", F.lit(None).cast("int"))
+    for part, mark in zip(parts[1:], slim[1:]):
+        every, marks = every.unionByName(part, allowMissingColumns=True), marks.unionByName(mark, allowMissingColumns=True)
+    hours = marks.groupBy("event_user", hour).agg(last_level.alias("_level"), F.sum("offer_price").alias("_gross"))
+    earlier = Window.partitionBy("event_user").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("event_user", "_hour", F.max("_level").over(earlier).alias("_level"), F.sum("_gross").over(earlier).alias("_gross"))
+    # The window's default frame takes in all rows of the same millisecond.
+    upto = Window.partitionBy("event_user", "_hour").orderBy("event_time")
+    near = every.withColumn("_hour", hour).withColumns({"_near": last_level.over(upto), "_paid": F.sum("offer_price").over(upto)})
+    none = F.lit(0).cast(GROSS_TYPE)
+    return near.join(carried, ["event_user", "_hour"]).select(
+        "event_user", "event_time", "source", "day", "offer_price", "name", "level", "currency", "item", "quantity", "amount", "free_cash",
+        "event_id", "event_type", "parameters", F.coalesce("_near.level", "_level.level").alias("level_then"),
+        (F.coalesce("_paid", none) + F.coalesce("_gross", none)).cast(GROSS_TYPE).alias("gross_then"),
+    )
+
+
 # ---------------------------------------------------------------- check SQL
 # DuckDB statements over tables registered as views under their own names, for the default range
 # 2023-05-01 .. 2023-05-31: every event is joined with all candidate rows and the nearest is kept.
@@ -144,3 +189,10 @@ CASH_LEDGER_AUDIT_SQL = (
     "CAST(LEAST(MIN(balance), 0) AS BIGINT) AS lowest, "
     "CASE WHEN MIN(balance) < 0 THEN arg_min(event_time, (balance, event_time)) END AS lowest_time FROM r GROUP BY event_user"
 )
+PLAYER_TIMELINES_SQL = (
+    "WITH e AS ("
+    + " UNION ALL BY NAME ".join(f"SELECT DISTINCT *, '{name}' AS source FROM {name} WHERE event_user IS NOT NULL" for name in TIMELINE_TABLES)
+    + ") SELECT event_user, event_time, source, day, offer_price, name, level, currency, item, quantity, amount, free_cash, event_id, event_type, parameters, "
+    "arg_max(level, event_time::HUGEINT * 10000000000 + level) FILTER (WHERE level IS NOT NULL) OVER w AS level_then, "
+    "CAST(COALESCE(SUM(offer_price) OVER w, 0) AS DECIMAL(38, 2)) AS gross_then FROM e WINDOW w AS (PARTITION BY event_user ORDER BY event_time)"
+)

@@ -1,4 +1,4 @@
-"""Where players stand: weekly growth, profiles as of a date, and the risk of leaving."""
+"""Where players stand: weekly growth, profiles as of a date, the risk of leaving and what they will pay."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.numeric import GROSS_TYPE
+from playpulse.functions.numeric import DEFAULT_SHARE, GROSS_TYPE
 from playpulse.functions.time import DAY_SECONDS as D
 from playpulse.functions.time import (
     DateRange,
@@ -129,6 +130,14 @@ LEARNING_DATES = 4
 FEATURES = ("idle", "idle_first", "days_7", "days_14", "days_28", "age", "attempts", "payments")
 
 
+def _known(rows: DataFrame, time: str, now: int, *columns: str) -> DataFrame:
+    """Rows of players that had happened and been filed by day number `now`, with both dates as day numbers."""
+    dated = rows.where("event_user is not null").select(
+        "event_user", day_number_of_millis(time).alias("date"), day_number_of_seconds("day").alias("filed"), *columns
+    )
+    return dated.where((F.col("date") <= now) & (F.col("filed") <= now))
+
+
 def _standing(days: DataFrame, attempts: DataFrame, payments: DataFrame, dates: list[int]) -> DataFrame:
     """Features of every player recently active on each of `dates` (day numbers), from what was filed by then."""
     at = F.explode(F.array(*[F.lit(d) for d in dates])).alias("at")
@@ -170,12 +179,7 @@ def churn_risk_scores(player_days: DataFrame, attempts: DataFrame, payments: Dat
     held out to measure it on. Without any such history every player gets 0.5.
     """
     now = epoch_seconds(as_of or "2023-05-22") // D
-
-    def known(rows: DataFrame, time: str) -> DataFrame:
-        dated = rows.where("event_user is not null").select("event_user", day_number_of_millis(time).alias("date"), day_number_of_seconds("day").alias("filed"))
-        return dated.where((F.col("date") <= now) & (F.col("filed") <= now))
-
-    days, tries, paid = known(player_days, "last_active"), known(attempts, "event_time"), known(payments, "event_time")
+    days, tries, paid = _known(player_days, "last_active", now), _known(attempts, "event_time", now), _known(payments, "event_time", now)
     dates = [now - LEAVE_DAYS - 7 * i for i in range(LEARNING_DATES)]
     standing = _standing(days, tries, paid, [*dates, now])
     later = days.select("event_user", "date").distinct().select("*", F.explode(F.array(*[F.lit(d) for d in dates])).alias("at"))
@@ -197,6 +201,63 @@ def churn_risk_scores(player_days: DataFrame, attempts: DataFrame, payments: Dat
     return model.transform(scored).select("event_user", chance), ChurnModel(model, area)
 
 
+# ---------------------------------------------------------------- revenue to come
+
+#: Days ahead that a player's revenue is forecast for.
+VALUE_DAYS = 28
+VALUE_FEATURES = ("idle", "days_7", "days_28", "attempts", "payments", "gross_14", "gross", "payer")
+
+
+@dataclass
+class ValueModel:
+    """A fitted model and how it did on held-out players; None where there was nothing to learn from.
+
+    `top_share` is the part of their revenue that came from the tenth with the highest forecasts,
+    `expected` and `revenue` are the sums forecast and paid.
+    """
+
+    model: PipelineModel | None
+    top_share: float | None = None
+    expected: float | None = None
+    revenue: float | None = None
+
+
+def player_value_forecast(player_days: DataFrame, attempts: DataFrame, payments: DataFrame, as_of: str | None = None) -> tuple[DataFrame, ValueModel]:
+    """Net revenue to expect from each recently active player in the 28 days after `as_of`, and the model.
+
+    Only rows that had happened and been filed by `as_of` are used. The model learns from players'
+    standing on earlier dates whose 28 days had ended by then. It is a log-linear one whose
+    forecasts add up to the revenue it learned from; a tenth of the players is held out to measure
+    it on. Without any earlier revenue every forecast is 0.
+    """
+    now = epoch_seconds(as_of or "2023-05-08") // D
+    days, tries, paid = _known(player_days, "last_active", now), _known(attempts, "event_time", now), _known(payments, "event_time", now, "offer_price")
+    dates = [now - VALUE_DAYS - 7 * i for i in range(3)]
+    keys = ["event_user", "at"]
+    spent = paid.groupBy("event_user", "date", "filed").agg(F.sum("offer_price").cast("double").alias("price")).select(
+        "*", F.explode(F.array(*[F.lit(d) for d in [*dates, now]])).alias("at")
+    )
+    back = F.col("at") - F.col("date")
+    amount = lambda when: F.log1p(F.greatest(F.lit(0.0), F.coalesce(F.sum(F.when(when, F.col("price"))), F.lit(0.0))))
+    before = spent.where((back >= 0) & (F.col("filed") <= F.col("at"))).groupBy(*keys).agg(
+        amount(back < 14).alias("gross_14"), amount(F.lit(True)).alias("gross"), F.lit(1.0).alias("payer")
+    )
+    after = spent.where(back.between(-VALUE_DAYS, -1)).groupBy(*keys).agg((F.sum("price") * float(DEFAULT_SHARE)).alias("revenue"))
+    standing = _standing(days, tries, paid, [*dates, now]).join(before, keys, "left").fillna(0.0)
+    labelled = standing.where(F.col("at") < now).join(after, keys, "left").fillna(0.0).checkpoint()
+    held_out = F.pmod(F.xxhash64("event_user"), F.lit(10)) == 0
+    scored, learned = standing.where(F.col("at") == now), labelled.where(~held_out)
+    if not learned.agg(F.sum("revenue")).first()[0]:
+        return scored.select("event_user", F.lit(0.0).alias("expected_revenue")), ValueModel(None)
+    fit = GeneralizedLinearRegression(family="poisson", link="log", labelCol="revenue", regParam=0.01, maxIter=100)
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(VALUE_FEATURES), outputCol="features"), fit]).fit(learned)
+    tested = model.transform(labelled.where(held_out)).select("prediction", "revenue")
+    limit = F.lit(tested.agg(F.percentile_approx("prediction", 0.9, 10_000)).first()[0])
+    top, expected, revenue = tested.agg(F.sum(F.when(F.col("prediction") >= limit, F.col("revenue"))), F.sum("prediction"), F.sum("revenue")).first()
+    quality = ValueModel(model, (top or 0.0) / revenue if revenue else None, expected, revenue)
+    return model.transform(scored).select("event_user", F.col("prediction").alias("expected_revenue")), quality
+
+
 # ---------------------------------------------------------------- check SQL
 # DuckDB statements over tables registered as views under their own names: weeks of the default
 # range 2023-05-01 .. 2023-05-31, and profiles as of 2023-05-31.

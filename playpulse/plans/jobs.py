@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.time import DAY_SECONDS, DateRange, as_range, date_of_seconds, epoch_seconds
-from playpulse.operators import alerts, combined, ingest, lifecycle, players, quality
+from playpulse.operators import alerts, asof, combined, forecasts, ingest, lifecycle, players, quality, segments, suggestions
 from playpulse.operators.monthly import monthly_totals
 from playpulse.plans import storage
 from playpulse.sources.schemas import RAW_EVENTS, SCHEMAS, STORAGE_COLUMN
@@ -287,6 +287,73 @@ def churn_risk_scores(spark: SparkSession, source: str, out: str, as_of: str | N
     return spark.read.schema(scores.schema).parquet(f"{base}/scores.parquet")
 
 
+def player_value_forecast(spark: SparkSession, source: str, out: str, as_of: str | None = None) -> DataFrame:
+    """Forecast what recently active players will pay; save the forecasts, the model and its quality."""
+    as_of = as_of or "2023-05-08"
+    t = GameTables(spark, source)
+    storage.scratch_root(spark)
+    values, fitted = lifecycle.player_value_forecast(t.player_days, t.attempts, t.payments, as_of)
+    base = f"{out.rstrip('/')}/player_value/as_of={as_of}"
+    if fitted.model is not None:
+        fitted.model.write().overwrite().save(f"{base}/model")
+    quality = [(fitted.top_share, fitted.expected, fitted.revenue)]
+    storage.overwrite(spark.createDataFrame(quality, "top_share double, expected double, revenue double"), f"{base}/quality.parquet")
+    return _write_and_read(values, f"{base}/forecasts.parquet")
+
+
+def revenue_forecast_daily(spark: SparkSession, source: str, out: str, as_of: str | None = None) -> DataFrame:
+    """Forecast the next 14 days' revenue; save the forecasts and the errors of past ones."""
+    as_of = as_of or "2023-05-22"
+    days, errors = forecasts.revenue_forecast_daily(read_table(spark, source, "payments"), as_of)
+    base = f"{out.rstrip('/')}/revenue_forecast/as_of={as_of}"
+    storage.overwrite(errors, f"{base}/errors.parquet")
+    return _write_and_read(days, f"{base}/forecasts.parquet").orderBy("period")
+
+
+def player_segments(spark: SparkSession, source: str, out: str, as_of: str | None = None, number: int = 5) -> DataFrame:
+    """Put the players of a date into segments; save these, each one's size and mean figures, and their centres."""
+    as_of = as_of or "2023-05-31"
+    profiles = player_profiles(spark, source, out, as_of)
+    fitted = segments.fit_segments(profiles, number)
+    base = f"{out.rstrip('/')}/player_segments/as_of={as_of}"
+    centres = [(i + 1, fitted.means, fitted.scales, c) for i, c in enumerate(fitted.centres)]
+    storage.overwrite(spark.createDataFrame(centres, "segment int, means array<double>, scales array<double>, centre array<double>"), f"{base}/centres.parquet")
+    placed = profiles.withColumn("segment", fitted.number())
+    figures = placed.groupBy("segment").agg(F.count(F.lit(1)).alias("players"), *[F.avg(c).alias(c) for c in segments.MEASURES])
+    storage.overwrite(figures, f"{base}/figures.parquet")
+    return _write_and_read(placed.select("event_user", "segment"), f"{base}/players.parquet")
+
+
+def read_segments(spark: SparkSession, out: str, as_of: str) -> segments.Segments:
+    """The segments saved for a date, to put later players into them."""
+    rows = spark.read.parquet(f"{out.rstrip('/')}/player_segments/as_of={as_of}/centres.parquet").orderBy("segment").collect()
+    return segments.Segments(rows[0]["means"], rows[0]["scales"], [r["centre"] for r in rows])
+
+
+def booster_suggestions(spark: SparkSession, source: str, out: str, as_of: str | None = None, top: int = 3) -> DataFrame:
+    """Suggest boosters to each player; save the suggestions, what they were made from and how well they did."""
+    as_of = as_of or "2023-05-22"
+    storage.scratch_root(spark)
+    suggested, taste = suggestions.booster_suggestions(read_table(spark, source, "currency_stream"), as_of, top)
+    base = f"{out.rstrip('/')}/booster_suggestions/as_of={as_of}"
+    storage.overwrite(taste.shares, f"{base}/shares.parquet")
+    storage.overwrite(spark.createDataFrame([(taste.weight, taste.hit_rate)], "weight double, hit_rate double"), f"{base}/quality.parquet")
+    return _write_and_read(suggested, f"{base}/suggestions.parquet")
+
+
+def player_timelines(spark: SparkSession, source: str, out: str, chosen: Collection[int] | None = None) -> DataFrame:
+    """Write the timelines of the chosen players, or of all, in order, so that a look at one player reads few files."""
+    t = GameTables(spark, source)
+    order = ["event_user", "event_time"]
+    timelines = asof.player_timelines({name: t.table(name) for name in asof.TIMELINE_TABLES}, chosen).orderBy(order)
+    return _write_and_read(timelines, table_path(out, "player_timelines")).orderBy(order)
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    storage.overwrite(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def erase_players(spark: SparkSession, source: str, out: str, erased: Collection[int]) -> DataFrame:
     """Write a copy of every telemetry table without the given players; count the rows removed and kept.
 

@@ -297,6 +297,26 @@ def churn_risk_scores(spark: SparkSession, base: str, out: str | None = None, as
     return jobs.churn_risk_scores(spark, base, _out(spark, out, "churn-risk"), as_of)
 
 
+def player_value_forecast(spark: SparkSession, base: str, out: str | None = None, as_of: str | None = None) -> DataFrame:
+    return jobs.player_value_forecast(spark, base, _out(spark, out, "player-value"), as_of)
+
+
+def player_segments(spark: SparkSession, base: str, out: str | None = None, as_of: str | None = None, segments: int = 5) -> DataFrame:
+    return jobs.player_segments(spark, base, _out(spark, out, "segments"), as_of, segments)
+
+
+def player_timelines(spark: SparkSession, base: str, out: str | None = None, players: Collection[int] | None = None) -> DataFrame:
+    return jobs.player_timelines(spark, base, _out(spark, out, "timelines"), players)
+
+
+def booster_suggestions(spark: SparkSession, base: str, out: str | None = None, as_of: str | None = None, top: int = 3) -> DataFrame:
+    return jobs.booster_suggestions(spark, base, _out(spark, out, "suggestions"), as_of, top)
+
+
+def revenue_forecast_daily(spark: SparkSession, base: str, out: str | None = None, as_of: str | None = None) -> DataFrame:
+    return jobs.revenue_forecast_daily(spark, base, _out(spark, out, "revenue-forecast"), as_of)
+
+
 def erase_players(spark: SparkSession, base: str, out: str | None = None, players: Collection[int] = (TEST_ACCOUNT,)) -> DataFrame:
     return jobs.erase_players(spark, base, _out(spark, out, "erased"), players)
 
