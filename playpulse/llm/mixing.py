@@ -5,8 +5,10 @@ set of sources they belong to, and each pattern's words flow to the quotas of it
 a word once is free; every further repetition costs more than the one before, so repetition is
 spread as evenly as the quotas allow. Seeded documents then fill each pattern's flow.
 
-The flow network has one node per pattern and per source. It is solved on the driver, which
-refuses more than MAX_PATTERNS patterns; the documents themselves never leave the executors.
+The flow network has one node per pattern and per source. Patterns that share no source, directly
+or through others, don't affect each other, so each such group is a network of its own. They are
+solved on the driver, which refuses more than MAX_PATTERNS patterns; the documents themselves never
+leave the executors.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from playpulse.llm.scratch import keep
 
-MAX_PATTERNS = 50_000
+MAX_PATTERNS = 500_000
 #: Cost of taking a word for the first, second and third time.
 REPEAT_COSTS = (0, 1, 3)
 #: Documents that are weighed one by one where a pattern's selection ends, on average.
@@ -95,6 +97,31 @@ def route(patterns: Sequence[tuple[Sequence[int], int]], quotas: Sequence[int],
     return [{arcs[k][0] - first: arcs[k ^ 1][1] for k in out[1 + i] if arcs[k][0] >= first and arcs[k ^ 1][1]} for i in range(len(patterns))]
 
 
+def route_groups(patterns: Sequence[tuple[Sequence[int], int]], quotas: Sequence[int]) -> list[dict[int, int]]:
+    """The flow of `route`, with each group of patterns linked by common sources solved on its own."""
+    leader = list(range(len(quotas)))
+
+    def find(s: int) -> int:
+        while leader[s] != s:
+            leader[s] = s = leader[leader[s]]
+        return s
+
+    for sources, _ in patterns:
+        for s in sources[1:]:
+            leader[find(s)] = find(sources[0])
+    groups: dict[int, list[int]] = {}
+    for i, (sources, _) in enumerate(patterns):
+        groups.setdefault(find(sources[0]) if sources else -1, []).append(i)
+    flows: list[dict[int, int]] = [{} for _ in patterns]
+    for members in groups.values():
+        own = sorted({s for i in members for s in patterns[i][0]})
+        at = {s: k for k, s in enumerate(own)}
+        found = route([([at[s] for s in patterns[i][0]], patterns[i][1]) for i in members], [quotas[s] for s in own])
+        for i, flow in zip(members, found):
+            flows[i] = {own[k]: words for k, words in flow.items()}
+    return flows
+
+
 def _fill(edge: pd.DataFrame) -> pd.DataFrame:
     """Take documents in seeded order while they fit in what the pattern still needs."""
     edge = edge.sort_values(["_order", "_id"], kind="stable")
@@ -162,7 +189,7 @@ def mix_sources(members: DataFrame, targets: Mapping[str | None, float], seed: i
         raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
     names = sorted(targets, key=lambda s: (s is None, s or ""))
     at = {s: i for i, s in enumerate(names)}
-    flows = route([([at[s] for s in r[0]], int(r[1])) for r in rows], [round(targets[s]) for s in names])
+    flows = route_groups([([at[s] for s in r[0]], int(r[1])) for r in rows], [round(targets[s]) for s in names])
     plan = [(r[0], int(r[1]), int(r[2]), sum(f.values())) for r, f in zip(rows, flows)]
     schema = "_pattern array<string>, _words long, _documents long, _flow long"
     return select_documents(members, members.sparkSession.createDataFrame(plan, schema), seed)

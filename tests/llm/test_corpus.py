@@ -32,6 +32,31 @@ def test_flow_shares_overlapping_documents_and_repeats_evenly():
     assert mixing.route([((0,), 10)], [100]) == [{0: 30}]
 
 
+def test_independent_groups_flow_as_in_one_network():
+    r = random.Random(2)
+
+    def outcome(patterns, flows):
+        used = [sum(f.values()) for f in flows]
+        repeats = [mixing.REPEAT_COSTS[k] * min(words, max(0, u - k * words)) for u, (_, words) in zip(used, patterns) for k in range(3)]
+        return sum(used), sum(repeats)
+
+    for _ in range(200):
+        n = r.randint(1, 8)
+        quotas = [r.randint(0, 40) for _ in range(n)]
+        patterns = [(sorted(r.sample(range(n), r.randint(1, min(n, 2)))), r.randint(0, 9)) for _ in range(r.randint(0, 8))]
+        flows = mixing.route_groups(patterns, quotas)
+        assert outcome(patterns, flows) == outcome(patterns, mixing.route(patterns, quotas))
+        assert all(set(f) <= set(sources) for f, (sources, _) in zip(flows, patterns))
+        assert all(sum(f.get(s, 0) for f in flows) <= q for s, q in enumerate(quotas))
+
+
+def test_mix_of_more_sources_than_one_network_could_take(spark):
+    df = spark.range(60_000).selectExpr("id as doc_id", "repeat('w ', cast(1 + id % 5 as int)) as text", "concat('site', id) as source")
+    # A source's only document is taken as often as fits into the source's target.
+    got = mixing.mix_documents(df).selectExpr("count(*)", "min(round(target) - taken)", "max(round(target) - taken - size)").first()
+    assert got[0] == 60_000 and got[1] >= 0 and got[2] < 0
+
+
 def test_mix_reaches_its_targets(spark):
     r = random.Random(1)
     rows = [(i, "w " * r.randint(0, 60), r.choice(["s1", "s2", "s3", None])) for i in range(3000)]
