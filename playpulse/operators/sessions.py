@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.time import DateRange, as_range, date_of_millis, date_of_millis_sql, floor_div
+from playpulse.functions.time import DAY_MILLIS, DAY_SECONDS, DateRange, as_range, date_of_millis, date_of_millis_sql, floor_div
 from playpulse.operators.ingest import INGEST_RAW_EVENTS_SQL, clean_events
 
 # Inactivity, in milliseconds, that ends a session.
@@ -30,9 +30,13 @@ def sessions(raw_events: DataFrame, rng: DateRange | None = None, gap_ms: int =
     a bucket starts a session when its first event is at least `gap_ms` after
     the previous bucket's last. The window per player holds one row per
     bucket, bounded by the player's time span, not by their event count.
+
+    No valid event is filed before it happened, so storage days further back than one gap before
+    the range hold nothing that its sessions depend on, and they aren't read.
     """
     rng = as_range(rng)
-    chained = sessions_from_buckets(bucket_summaries(clean_events(raw_events), gap_ms), gap_ms)
+    first = rng.start_s - -(-gap_ms // DAY_MILLIS) * DAY_SECONDS
+    chained = sessions_from_buckets(bucket_summaries(clean_events(raw_events.where(F.col("day") >= first)), gap_ms), gap_ms)
     return chained.where((F.col("start_ms") >= rng.start_s * 1000) & (F.col("start_ms") < rng.after_s * 1000))
 
 
