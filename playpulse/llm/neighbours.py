@@ -23,7 +23,7 @@ from playpulse.llm.vectors import dimension, matrix, usable
 
 #: Vectors in a shard, edges of a vector, and vectors that a query keeps in view (half as many
 #: while the graph is built).
-SHARD_ROWS = 4096
+SHARD_ROWS = 16_384
 DEGREE = 32
 BEAM = 128
 #: An edge is pruned if a kept neighbour is this many times closer to its end. The first pass
@@ -32,6 +32,8 @@ RELAXED = 1.2
 #: Queries that one task answers on one shard, and vectors handled in one numpy step.
 QUERY_ROWS = 16_384
 STEP = 512
+#: How often reverse edges are added in one pass over a shard.
+BACK_STEPS = 2
 
 
 def _squares(a: np.ndarray) -> np.ndarray:
@@ -106,6 +108,24 @@ def prune(points: np.ndarray, owners: np.ndarray, near: np.ndarray, degree: int,
     return kept
 
 
+def _link_back(points: np.ndarray, edges: np.ndarray, owners: np.ndarray, degree: int, relaxed: float) -> None:
+    """Propose the reverse of every edge of `owners`, the shortest first, and prune the vectors with proposals again."""
+    source, target = np.repeat(owners, degree), edges[owners].ravel()
+    source, target = source[target >= 0], target[target >= 0]
+    known = (edges[target] == source[:, None]).any(axis=1)
+    source, target = source[~known], target[~known]
+    by = np.lexsort((_squares(points[source] - points[target]), target))
+    source, target = source[by], target[by]
+    places = np.arange(len(target)) - np.searchsorted(target, target)
+    source, target, places = (x[places < degree] for x in (source, target, places))
+    changed, line = np.unique(target, return_inverse=True)
+    proposed = np.full((len(changed), degree), -1)
+    proposed[line, places] = source
+    for part in range(0, len(changed), STEP):
+        some = slice(part, part + STEP)
+        edges[changed[some]] = prune(points, changed[some], np.concatenate([edges[changed[some]], proposed[some]], axis=1), degree, relaxed)
+
+
 def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relaxed: float = RELAXED, seed: int = 1) -> tuple[np.ndarray, int]:
     """The edges of a graph over `points`, and the vector where searches start."""
     count = len(points)
@@ -113,25 +133,15 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, rela
     dice = np.random.default_rng(seed)
     edges = dice.integers(0, count, (count, degree))
     edges[edges == np.arange(count)[:, None]] = -1
+    group = max(STEP, -(-count // BACK_STEPS))
     for factor in (1.0, relaxed):
         order = dice.permutation(count)
-        for at in range(0, count, STEP):
-            owners = order[at : at + STEP]
-            found, _ = beam_search(points, edges, start, points[owners], beam)
-            edges[owners] = prune(points, owners, np.concatenate([found, edges[owners]], axis=1), degree, factor)
-            # Every new edge proposes its reverse; vectors with proposals are pruned again.
-            source, target = np.repeat(owners, degree), edges[owners].ravel()
-            source, target = source[target >= 0], target[target >= 0]
-            by = np.lexsort((_squares(points[source] - points[target]), target))
-            source, target = source[by], target[by]
-            places = np.arange(len(target)) - np.searchsorted(target, target)
-            source, target, places = (x[places < 2 * degree] for x in (source, target, places))
-            changed, line = np.unique(target, return_inverse=True)
-            proposed = np.full((len(changed), 2 * degree), -1)
-            proposed[line, places] = source
-            for part in range(0, len(changed), STEP):
-                some = slice(part, part + STEP)
-                edges[changed[some]] = prune(points, changed[some], np.concatenate([edges[changed[some]], proposed[some]], axis=1), degree, factor)
+        for at in range(0, count, group):
+            owners = order[at : at + group]
+            for some in np.split(owners, range(STEP, len(owners), STEP)):
+                found, _ = beam_search(points, edges, start, points[some], beam)
+                edges[some] = prune(points, some, np.concatenate([found, edges[some]], axis=1), degree, factor)
+            _link_back(points, edges, owners, degree, factor)
     return edges, start
 
 
