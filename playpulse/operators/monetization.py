@@ -8,6 +8,7 @@ adds revenue but no payer. Ratios are rounded once, half away from zero.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -254,6 +255,44 @@ def revenue_by_price_point(payments: DataFrame, rng: DateRange | None = None) ->
     ).orderBy(F.asc_nulls_last("period"), F.asc_nulls_last("offer_price"))
 
 
+def spend_quantiles_daily(
+    payments: DataFrame, rng: DateRange | None = None, window_days: int = 30, percents: Collection[int] = (50, 90, 99)
+) -> DataFrame:
+    """Per day with purchases: exact quantiles of the price paid, that day and over the trailing days.
+
+    `p90` is the lowest price that at least 90 % of the day's purchases didn't exceed, and
+    `p90_trailing` the same over the `window_days` days that end with it. Payments without a price
+    take no part. Purchases shrink to one count per day and price before they are dealt to the
+    windows that hold them, so what is shuffled follows the number of price points.
+    """
+    rng = as_range(rng)
+    priced = payments.where(F.col("day").between(rng.start_s - (window_days - 1) * D, rng.end_s) & F.col("offer_price").isNotNull())
+    counts = priced.groupBy(date_of_seconds("day").alias("filed"), "offer_price").agg(F.count("*").alias("n"))
+    windows = F.explode(F.sequence("filed", F.date_add("filed", window_days - 1)))
+    dealt = counts.withColumn("period", windows).where(F.col("period").between(rng.start, rng.end))
+    prices = dealt.groupBy("period", "offer_price").agg(
+        F.sum(F.when(F.col("filed") == F.col("period"), F.col("n")).otherwise(0)).alias("day_n"), F.sum("n").alias("trailing_n")
+    )
+    whole = Window.partitionBy("period")
+    upwards = whole.orderBy("offer_price")
+    shares = prices.select(
+        "period", "offer_price", "day_n", "trailing_n",
+        *[F.sum(f"{c}_n").over(upwards).alias(f"{c}_upto") for c in ("day", "trailing")],
+        *[F.sum(f"{c}_n").over(whole).alias(f"{c}_all") for c in ("day", "trailing")],
+    ).where("day_all > 0")
+
+    def quantiles(c: str, suffix: str) -> list:
+        return [
+            F.min(F.when(F.col(f"{c}_upto") * 100 >= F.col(f"{c}_all") * p, F.col("offer_price"))).alias(f"p{p}{suffix}") for p in percents
+        ]
+
+    return _series(
+        shares.groupBy("period").agg(
+            F.sum("day_n").alias("purchases"), *quantiles("day", ""), F.sum("trailing_n").alias("purchases_trailing"), *quantiles("trailing", "_trailing")
+        )
+    )
+
+
 def new_payers_daily(payments: DataFrame, rng: DateRange | None = None) -> DataFrame:
     """Per day of the range: players whose first payment over the whole table is filed that day.
 
@@ -432,6 +471,22 @@ REVENUE_BY_PRICE_POINT_SQL = (
     "CAST(offer_price * COUNT(*) AS DECIMAL(38, 2)) AS gross FROM payments "
     f"WHERE {_IN_RANGE} GROUP BY 1, 2 ORDER BY period, offer_price"
 )
+
+
+def _price_at(percent: int, which: str = "") -> str:
+    return f"list_sort(LIST(offer_price){which})[({percent} * COUNT(*){which} + 99) // 100]"
+
+
+_TODAY = " FILTER (WHERE filed = period)"
+SPEND_QUANTILES_DAILY_SQL = (
+    f"WITH p AS (SELECT {_P_DAY} AS filed, offer_price FROM payments WHERE offer_price IS NOT NULL), "
+    f"d AS (SELECT DISTINCT {_P_DAY} AS period FROM payments WHERE offer_price IS NOT NULL AND {_IN_RANGE}) "
+    f"SELECT period, COUNT(*){_TODAY} AS purchases, "
+    f"{_price_at(50, _TODAY)} AS p50, {_price_at(90, _TODAY)} AS p90, {_price_at(99, _TODAY)} AS p99, "
+    "COUNT(*) AS purchases_trailing, "
+    f"{_price_at(50)} AS p50_trailing, {_price_at(90)} AS p90_trailing, {_price_at(99)} AS p99_trailing "
+    "FROM d JOIN p ON filed BETWEEN period - 29 AND period GROUP BY period ORDER BY period"
+)
 NEW_PAYERS_DAILY_SQL = (
     "WITH d AS (SELECT event_user, day, SUM(offer_price) AS g FROM payments "
     "WHERE event_user IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2), "

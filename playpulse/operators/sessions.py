@@ -36,7 +36,10 @@ def sessions(raw_events: DataFrame, rng: DateRange | None = None, gap_ms: int =
     """
     rng = as_range(rng)
     first = rng.start_s - -(-gap_ms // DAY_MILLIS) * DAY_SECONDS
-    chained = sessions_from_buckets(bucket_summaries(clean_events(raw_events.where(F.col("day") >= first)), gap_ms), gap_ms)
+    return starting_in(rng, sessions_from_buckets(bucket_summaries(clean_events(raw_events.where(F.col("day") >= first)), gap_ms), gap_ms))
+
+
+def starting_in(rng: DateRange, chained: DataFrame) -> DataFrame:
     return chained.where((F.col("start_ms") >= rng.start_s * 1000) & (F.col("start_ms") < rng.after_s * 1000))
 
 
@@ -51,6 +54,19 @@ def bucket_summaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
     )
 
 
+def stored_sessions(summaries: DataFrame, rng: DateRange | None = None, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """The sessions of `sessions` from stored bucket summaries, dated by `period`, the day their bucket begins.
+
+    A bucket may have several summaries, one per delivery of events; they add up. Days further
+    back than a gap and a bucket before the range aren't read.
+    """
+    rng = as_range(rng)
+    first = max(0, rng.start_s - -(-2 * gap_ms // DAY_MILLIS) * DAY_SECONDS)
+    kept = summaries.where(F.col("period") >= F.date_from_unix_date(F.lit(first // DAY_SECONDS))) if first else summaries
+    buckets = kept.groupBy("event_user", "b").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"))
+    return starting_in(rng, sessions_from_buckets(buckets, gap_ms))
+
+
 def sessions_from_buckets(buckets: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Chain each player's bucket summaries into sessions (see `sessions`)."""
     in_time = Window.partitionBy("event_user").orderBy("b")

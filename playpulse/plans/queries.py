@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.payload import COIN_CURRENCIES
-from playpulse.functions.time import ALL_DAYS, DateRange, as_range
+from playpulse.functions.time import DateRange, as_range
 from playpulse.operators import approx, asof, audience, combined, economy, gameplay, journeys, levels, lifecycle, monetization, quality, sessions
 from playpulse.plans import jobs, storage
 from playpulse.sources.tables import GameTables, read_table
@@ -157,6 +157,10 @@ def revenue_by_price_point(spark: SparkSession, base: str, rng: DateRange | None
     return monetization.revenue_by_price_point(_t(spark, base).payments, rng)
 
 
+def spend_quantiles_daily(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    return monetization.spend_quantiles_daily(_t(spark, base).payments, rng)
+
+
 def top_payers(spark: SparkSession, base: str, rng: DateRange | None = None, k: int = 10) -> DataFrame:
     return monetization.top_payers(_t(spark, base).payments, rng, k)
 
@@ -466,5 +470,7 @@ def stream_revenue_daily(spark: SparkSession, base: str, out: str | None = None)
 
 
 def stream_session_length_daily(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Sessions over the clean events that the ingest stream stores, each delivery counted once."""
-    return sessions.session_length_daily(stream_ingest_raw_events(spark, base, out), ALL_DAYS)
+    """Daily session lengths from the summaries that the ingest stream stores beside the clean events."""
+    out = _out(spark, out, "stream-sessions")
+    streams.run_to_end(streams.start_ingest(spark, base, out, session_summaries=True))
+    return streams.read_session_lengths(spark, out)

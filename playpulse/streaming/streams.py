@@ -18,14 +18,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from playpulse.functions.numeric import DEFAULT_SHARE, GROSS_TYPE, gross_sum, net_of
 from playpulse.functions.payload import COIN_CURRENCIES, is_currency_grant, payload_cost, payload_currency
-from playpulse.functions.time import date_of_millis, date_of_seconds
-from playpulse.operators import economy, ingest, players
+from playpulse.functions.time import ALL_DAYS, DateRange, date_of_millis, date_of_seconds
+from playpulse.operators import economy, ingest, players, sessions
 from playpulse.plans import storage
 from playpulse.sources.schemas import RAW_EVENTS, SCHEMAS
 from playpulse.sources.tables import table_path
 
 CLEAN = "raw_events_clean"
 QUARANTINE = "raw_events_quarantine"
+SESSIONS = "session_summaries"
+SESSION_SUMMARIES = "event_user long, b long, lo long, hi long, n long, period date, batch_id long"
 BATCH_COL = "batch_id"
 # Stored clean events carry the id of the batch that wrote them.
 STORED_EVENTS = StructType(RAW_EVENTS.fields + [StructField(BATCH_COL, LongType(), True)])
@@ -103,9 +105,35 @@ def ingest_batch(spark: SparkSession, out: str):
     return handle
 
 
-def start_ingest(spark, source, out, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
+def with_session_summaries(spark: SparkSession, out: str, store):
+    """Extend the ingest handler `store`: summarise the clean events that each batch added for its sessions.
+
+    Per player and half hour, a batch leaves the first and last event and their number, by date
+    and batch. A replayed batch replaces its own summaries.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        added = spark.read.schema(STORED_EVENTS).parquet(table_path(out, CLEAN)).where(F.col(BATCH_COL) == batch_id)
+        rows = sessions.bucket_summaries(added).withColumn("period", date_of_millis(F.col("b") * sessions.SESSION_GAP_MS))
+        storage.overwrite_partitions(rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), table_path(out, SESSIONS), "period", BATCH_COL)
+
+    return handle
+
+
+def start_ingest(spark, source, out, available_now=True, max_files_per_trigger=None, session_summaries=False) -> StreamingQuery:
+    """Start the ingest. Choose `session_summaries` from the first run on: events stored without them have none."""
     stream = read_stream(spark, source, "raw_events", max_files_per_trigger)
-    return _start(stream, out, "ingest", ingest_batch(spark, out), available_now, mode="append")
+    handler = ingest_batch(spark, out)
+    if session_summaries:
+        handler = with_session_summaries(spark, out, handler)
+    return _start(stream, out, "ingest", handler, available_now, mode="append")
+
+
+def read_session_lengths(spark: SparkSession, out: str, rng: DateRange | None = ALL_DAYS) -> DataFrame:
+    """Daily session lengths from the stored summaries; the events themselves aren't read again."""
+    stored = spark.read.schema(SESSION_SUMMARIES).parquet(table_path(out, SESSIONS))
+    return sessions.daily_lengths(sessions.stored_sessions(stored, rng))
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:

@@ -8,8 +8,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from playpulse.functions.time import ALL_DAYS
-from playpulse.operators import economy, ingest, monetization, players
+from playpulse.functions.time import ALL_DAYS, DateRange
+from playpulse.operators import economy, ingest, monetization, players, sessions
 from playpulse.plans import storage
 from playpulse.sources.schemas import RAW_EVENTS
 from playpulse.sources.tables import read_table
@@ -61,6 +61,23 @@ def test_ingest_stream_restart_and_replay(spark, odd):
     assert_same_rows(rows_of_spark(streams.read_ingested(spark, out)), expected)
 
 
+def test_sessions_across_batches_restarts_and_replays(spark, odd):
+    src = tempfile.mkdtemp(prefix="playpulse-src-")
+    out = tempfile.mkdtemp(prefix="playpulse-stream-")
+    _split_by_day(f"{odd}/raw_events.parquet", src, "raw_events", days_to=1683000000)
+    run = lambda: streams.run_to_end(streams.start_ingest(spark, src, out, max_files_per_trigger=9, session_summaries=True))
+    run()
+    _split_by_day(f"{odd}/raw_events.parquet", src, "raw_events", days_from=1683000001)
+    run()
+    _drop_last_commit(streams.checkpoint_of(out, "ingest"))
+    run()
+    raw = read_table(spark, odd, "raw_events")
+    for rng in (ALL_DAYS, DateRange.of("2023-05-03", "2023-05-09")):
+        expected = rows_of_spark(sessions.session_length_daily(raw, rng))
+        assert expected
+        assert_same_rows(rows_of_spark(streams.read_session_lengths(spark, out, rng)), expected)
+
+
 def test_player_days_stream_matches_batch(spark, odd):
     src = tempfile.mkdtemp(prefix="playpulse-src-")
     out = tempfile.mkdtemp(prefix="playpulse-stream-")
