@@ -1,4 +1,4 @@
-"""How hard levels are: shifts between two ranges, and ratings that allow for who plays a level."""
+"""How hard levels are: shifts between two ranges, ratings that allow for who plays a level, and chances to get further."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.time import DateRange, as_range
+from playpulse.functions.time import DAY_SECONDS, DateRange, as_range
 from playpulse.operators.gameplay import ALL_COMPLETIONS, attempts_in_range
 
 # ---------------------------------------------------------------- shifts
@@ -194,3 +194,56 @@ def level_skill_ratings(attempts: DataFrame, rng: DateRange | None = None) -> Da
 
     schema = "kind string, id long, attempts long, completions long, fair_rate double"
     return histories.mapInPandas(rate_players, schema).unionByName(levels.mapInPandas(rate_levels, schema))
+
+
+# ---------------------------------------------------------------- progress
+
+
+def level_progress_chances(attempts: DataFrame, rng: DateRange | None = None, ahead: int = 10, quiet_days: int = 14) -> DataFrame:
+    """Per level: the chance to move on to a higher one, and to ever get `ahead` levels further.
+
+    A player passes through all levels between the lowest and the highest that they attempted in
+    the range. On the highest they have stopped if they attempted nothing in its last `quiet_days`
+    days, and are undecided otherwise; `moves_on` is the share among players whose outcome is known.
+    `reaches_ahead` is the product of these shares over the levels on the way, so players who are
+    still on their way count as far as they have come. It is null where a share on the way is
+    unknown or nobody has attempted a level that high. Rows without a player or level are left out.
+
+    Each player shrinks to one row, and these to one row per level; only the levels meet in one window.
+    """
+    rng = as_range(rng)
+    kept = attempts_in_range(attempts, rng).where(F.col("event_user").isNotNull() & F.col("level").isNotNull())
+    paths = kept.groupBy("event_user").agg(F.min("level").alias("low"), F.max("level").alias("high"), F.max("day").alias("last"))
+    quiet = (F.col("last") <= rng.end_s - quiet_days * DAY_SECONDS).cast("long")
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    step = lambda level, entered, stopped, undecided: F.struct(
+        F.col(level).alias("level"), entered.alias("entered"), stopped.alias("stopped"), undecided.alias("undecided")
+    )
+    ends = paths.select(F.inline(F.array(step("low", one, none, none), step("high", none, quiet, one - quiet))))
+    passed = kept.select("level").distinct().select(F.inline(F.array(step("level", none, none, none))))
+    levels = ends.unionByName(passed).groupBy("level").agg(*[F.sum(c).alias(c) for c in ("entered", "stopped", "undecided")])
+    upwards = Window.orderBy("level")
+    left = F.col("stopped") + F.col("undecided")
+    present = F.sum("entered").over(upwards) - F.sum(left).over(upwards) + left
+    shares = levels.select("level", present.alias("players"), "stopped", "undecided").withColumn(
+        "moves_on", F.try_divide(F.col("players") - F.col("stopped") - F.col("undecided"), F.col("players") - F.col("undecided"))
+    )
+    way = upwards.rangeBetween(0, ahead - 1)
+    known = F.count("moves_on").over(way) == F.count("*").over(way)
+    top = F.max("level").over(Window.partitionBy())
+    return shares.withColumn("reaches_ahead", F.when(known & (F.col("level") + ahead <= top), F.product("moves_on").over(way))).orderBy("level")
+
+
+# DuckDB statement over attempts registered as a view, for the default range 2023-05-01 .. 2023-05-31.
+LEVEL_PROGRESS_CHANCES_SQL = (
+    "WITH k AS (SELECT * FROM attempts WHERE day BETWEEN 1682899200 AND 1685491200 AND event_user IS NOT NULL AND level IS NOT NULL), "
+    "p AS (SELECT event_user, MIN(level) AS low, MAX(level) AS high, MAX(day) <= 1685491200 - 14 * 86400 AS quiet FROM k GROUP BY 1), "
+    "c AS (SELECT level, COUNT(*) AS players, COUNT(*) FILTER (WHERE level = high AND quiet) AS stopped, "
+    "COUNT(*) FILTER (WHERE level = high AND NOT quiet) AS undecided "
+    "FROM (SELECT DISTINCT level FROM k) JOIN p ON level BETWEEN low AND high GROUP BY 1), "
+    "s AS (SELECT *, (players - stopped - undecided) / NULLIF(players - undecided, 0) AS moves_on FROM c), "
+    "w AS (SELECT a.level, CASE WHEN COUNT(*) = COUNT(b.moves_on) THEN PRODUCT(b.moves_on) END AS chance "
+    "FROM s a JOIN s b ON b.level BETWEEN a.level AND a.level + 9 GROUP BY 1) "
+    "SELECT s.*, CASE WHEN level + 10 <= (SELECT MAX(level) FROM k) THEN chance END AS reaches_ahead "
+    "FROM s JOIN w USING (level) ORDER BY level"
+)

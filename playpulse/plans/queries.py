@@ -184,6 +184,10 @@ def attempt_counts_by_name(spark: SparkSession, base: str, rng: DateRange | None
     return gameplay.attempt_counts_by_name(_t(spark, base).attempts, rng)
 
 
+def level_progress_chances(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
+    return levels.level_progress_chances(_t(spark, base).attempts, rng)
+
+
 def level_funnel(spark: SparkSession, base: str, rng: DateRange | None = None) -> DataFrame:
     return gameplay.level_funnel(_t(spark, base).attempts, rng)
 

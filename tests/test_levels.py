@@ -85,3 +85,13 @@ def test_levels_on_the_test_tables(spark, data_root, name):
     ratings = q.level_skill_ratings(spark, base).collect()
     assert shifts and all(0 <= x.p_value <= x.q_value <= 1 for x in shifts)
     assert {x.level for x in shifts} <= {x.id for x in ratings if x.kind == "level"} and all(0 < x.fair_rate < 1 for x in ratings)
+
+
+def test_progress_chances_of_small_rows(spark):
+    day = lambda d: 1682899200 + 86400 * (d - 1)
+    rows = [(1, day(1), "x", 1), (1, day(2), "x", 3), (2, day(3), "x", 1), (3, day(30), "x", 2), (3, day(30), "x", 2), (4, day(1), "x", 2), (4, day(31), "x", 4)]
+    rows += [(None, day(1), "x", 9), (5, day(1), "x", None), (6, day(40), "x", 7)]
+    df = spark.createDataFrame(rows, "event_user long, day long, name string, level int")
+    got = [tuple(r) for r in levels.level_progress_chances(df, ahead=2).collect()]
+    assert got == [(1, 2, 1, 0, 0.5, 0.5), (2, 3, 0, 1, 1.0, 0.5), (3, 2, 1, 0, 0.5, None), (4, 1, 0, 1, None, None)]
+    assert levels.level_progress_chances(df.limit(0)).count() == 0
