@@ -54,7 +54,8 @@ def _parse(most: int, chunk_words: int):
                     window = mix(window * np.uint64(3) + words.hashes[i : i + len(window)])
                 ends = np.flatnonzero(window % np.uint64(chunk_words) == 0) + shared  # after the window's last word
                 data, starts, stops = words.data.tobytes(), words.starts, words.ends
-                for lang, a, b in zip(langs, words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
+                # `langs` comes last: zip takes one from every iterator before the one that ends.
+                for a, b, lang in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), langs):
                     if a == b:
                         continue
                     cuts = ends[np.searchsorted(ends, a + shared, "right") : np.searchsorted(ends, b)]

@@ -50,6 +50,13 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, most, chunk_words
     assert {tuple(x) for x in got} == plain_collocations(rows, most, 10, 50, 25) and len(got) > 50
 
 
+def test_collocations_keep_languages_apart_in_megabytes_of_text(spark):
+    r = random.Random(4)
+    rows = [(" ".join(r.choice(WORDS[i % 3 * 3 :]) for _ in range(40_000)), ["en", "fr", None][i % 3]) for i in range(15)]
+    got = collocations.collocations(spark.createDataFrame(rows, "text string, lang string").coalesce(1), top=40).collect()
+    assert {tuple(x) for x in got} == plain_collocations(rows, 3, 10, 50, 40) and len(got) > 50
+
+
 def test_collocations_of_an_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
