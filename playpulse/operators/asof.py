@@ -115,9 +115,11 @@ def cash_ledger_audit(cash_earned: DataFrame, cash_spent: DataFrame) -> DataFram
     )
 
 
-#: The tables of a player's timeline, and the hour in milliseconds that it is cut into.
+#: The tables of a player's timeline.
 TIMELINE_TABLES = ("payments", "attempts", "currency_stream", "cash_earned", "cash_spent", "raw_events")
 HOUR_MILLIS = 3_600_000
+#: Players with more rows than this have their timelines cut into hours.
+BUSY_ROWS = 100_000
 
 
 def player_timelines(tables: Mapping[str, DataFrame], players: Collection[int] | None = None) -> DataFrame:
@@ -128,33 +130,45 @@ def player_timelines(tables: Mapping[str, DataFrame], players: Collection[int] |
     player are left out. `level_then` is the level last attempted and `gross_then` the sum of all
     prices paid, both up to and including the row's millisecond. `players` picks some players.
 
-    Windows run within one hour of a player. What earlier hours carry over comes from a second
-    pass that reads only the few columns it needs, so payloads are shuffled no more than twice.
+    Partitions follow each other by player and time, and so do the rows in them. One shuffle and one
+    sort serve the removal of repeats, the running values and this order. A very active player may
+    span several partitions: each of their hours begins with a row that carries the values so far.
     """
     chosen = F.col("event_user").isNotNull() if players is None else F.col("event_user").isin(list(players))
-    hour = floor_div("event_time", HOUR_MILLIS).alias("_hour")
-    last_level = F.max(F.when(F.col("level").isNotNull(), F.struct("event_time", "level")))
-    parts, slim = [], []
+    every = None
     for name in TIMELINE_TABLES:
-        table = tables[name].where(chosen)
-        rows = table.distinct()
-        parts.append(rows.select("event_user", "event_time", F.lit(name).alias("source"), *[c for c in rows.columns if c not in ("event_user", "event_time")]))
-        known = rows if name == "payments" else table
-        slim.append(known.select("event_user", "event_time", *[c for c in ("level", "offer_price") if c in known.columns]))
-    every, marks = parts[0], slim[0].withColumn("level", F.lit(None).cast("int"))
-    for part, mark in zip(parts[1:], slim[1:]):
-        every, marks = every.unionByName(part, allowMissingColumns=True), marks.unionByName(mark, allowMissingColumns=True)
-    hours = marks.groupBy("event_user", hour).agg(last_level.alias("_level"), F.sum("offer_price").alias("_gross"))
+        rows = tables[name].where(chosen).withColumn("source", F.lit(name))
+        every = rows if every is None else every.unionByName(rows, allowMissingColumns=True)
+    busy = F.broadcast(every.groupBy("event_user").count().where(F.col("count") > BUSY_ROWS).select("event_user", F.lit(True).alias("_busy")))
+    hour = floor_div("event_time", HOUR_MILLIS)
+    last_level = F.max(F.when(F.col("level").isNotNull(), F.struct("event_time", "level")))
+
+    levels = tables["attempts"].where(chosen).select("event_user", "event_time", "level")
+    paid = tables["payments"].where(chosen).distinct().select("event_user", "event_time", "offer_price")
+    times = every.select("event_user", "event_time")
+    marks = times.unionByName(levels, allowMissingColumns=True).unionByName(paid, allowMissingColumns=True).join(busy, "event_user")
+    hours = marks.groupBy("event_user", hour.alias("_hour")).agg(last_level.alias("_level"), F.sum("offer_price").alias("_gross"))
     earlier = Window.partitionBy("event_user").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select("event_user", "_hour", F.max("_level").over(earlier).alias("_level"), F.sum("_gross").over(earlier).alias("_gross"))
+    opening = hours.select(
+        "event_user", "_hour", (F.col("_hour") * HOUR_MILLIS).alias("event_time"), F.max("_level").over(earlier).alias("_level"), F.sum("_gross").over(earlier).alias("_gross")
+    )
+
+    cut = every.join(busy, "event_user", "left").withColumn("_hour", F.when(F.col("_busy"), hour).otherwise(F.lit(0).cast("long"))).drop("_busy")
+    dealt = cut.unionByName(opening, allowMissingColumns=True).repartitionByRange("event_user", "_hour")
+    # Both windows begin with the same columns, so the rows are sorted once.
+    first = ["event_user", "_hour", "event_time"]
+    repeats = Window.partitionBy(*first, "source", *[c for c in every.columns if c not in (*first, "source")]).orderBy("source")
+    once = dealt.withColumn("_copy", F.row_number().over(repeats)).where("_copy = 1")
     # The window's default frame takes in all rows of the same millisecond.
     upto = Window.partitionBy("event_user", "_hour").orderBy("event_time")
-    near = every.withColumn("_hour", hour).withColumns({"_near": last_level.over(upto), "_paid": F.sum("offer_price").over(upto)})
+    known = once.withColumns({
+        "_near": last_level.over(upto), "_carried": F.max("_level").over(upto), "_paid": F.sum("offer_price").over(upto), "_before": F.max("_gross").over(upto),
+    })
     none = F.lit(0).cast(GROSS_TYPE)
-    return near.join(carried, ["event_user", "_hour"]).select(
+    return known.where("source is not null").sortWithinPartitions(*first).select(
         "event_user", "event_time", "source", "day", "offer_price", "name", "level", "currency", "item", "quantity", "amount", "free_cash",
-        "event_id", "event_type", "parameters", F.coalesce("_near.level", "_level.level").alias("level_then"),
-        (F.coalesce("_paid", none) + F.coalesce("_gross", none)).cast(GROSS_TYPE).alias("gross_then"),
+        "event_id", "event_type", "parameters", F.coalesce("_near.level", "_carried.level").alias("level_then"),
+        (F.coalesce("_paid", none) + F.coalesce("_before", none)).cast(GROSS_TYPE).alias("gross_then"),
     )
 
 
