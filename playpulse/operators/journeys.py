@@ -30,6 +30,18 @@ def _middle_times(events: DataFrame) -> DataFrame:
     return found.select("event_user", F.col("event_time").alias("moment"))
 
 
+def _events_before(events: DataFrame, players: DataFrame, before: int) -> DataFrame:
+    """The typed events of each player's last `before` milliseconds before their moment: event_user, paid, event_type, event_time.
+
+    Players meet their events by day, so no task reads all events of a very active player.
+    """
+    day = floor_div("event_time", DAY_MILLIS)
+    days = F.sequence(floor_div(F.col("moment") - before, DAY_MILLIS), floor_div(F.col("moment") - 1, DAY_MILLIS))
+    typed = events.where("event_type is not null").select("event_user", "event_type", "event_time", day.alias("on_day"))
+    near = typed.join(players.withColumn("on_day", F.explode(days)), ["event_user", "on_day"])
+    return near.where((F.col("event_time") < F.col("moment")) & (F.col("event_time") >= F.col("moment") - before)).select("event_user", "paid", "event_type", "event_time")
+
+
 def paths_to_first_purchase(raw_events: DataFrame, payments: DataFrame, min_share: str = "0.01", before: int = DAY_MILLIS) -> DataFrame:
     """Orders of one to three event types in the day before a player's first payment, next to players who never paid.
 
@@ -42,10 +54,9 @@ def paths_to_first_purchase(raw_events: DataFrame, payments: DataFrame, min_shar
     """
     events = raw_events.where("event_user is not null")
     payers = payments.where("event_user is not null").groupBy("event_user").agg(F.min("event_time").alias("moment"))
-    others = _middle_times(events.join(payers, "event_user", "left_anti"))
+    others = _middle_times(events).join(payers, "event_user", "left_anti")
     players = payers.withColumn("paid", F.lit(True)).unionByName(others.withColumn("paid", F.lit(False)))
-    near = events.where("event_type is not null").join(players, "event_user").where((F.col("event_time") < F.col("moment")) & (F.col("event_time") >= F.col("moment") - before))
-    near = near.select("event_user", "paid", "event_type", "event_time")
+    near = _events_before(events, players, before)
     ends = near.groupBy("event_user", "paid", "event_type").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     types = ends.groupBy("event_user").agg(F.collect_list(F.struct("event_type", "first", "last")).alias("types"))
     # For each first type, the earliest event of each type after it.

@@ -1,4 +1,4 @@
-"""Timelines of very active players, on rows made up here."""
+"""Timelines and paths of very active players, on rows made up here."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 import re
 from decimal import Decimal
 
-from playpulse.operators import asof
+from playpulse.operators import asof, journeys
 
 SCHEMAS = {
     "payments": "event_user long, day long, event_time long, offer_price decimal(18,2)",
@@ -47,3 +47,19 @@ def test_timelines_of_busy_players_are_whole_and_in_order(spark, monkeypatch):
                 wanted.append((user, time, name, max(levels)[1] if levels else None, gross))
     key = lambda x: (x[0], x[1], x[2])
     assert sorted(((x.event_user, x.event_time, x.source, x.level_then, x.gross_then) for x in got), key=key) == sorted(wanted, key=key)
+
+
+def test_no_task_of_the_paths_reads_all_events_of_a_player(spark, tmp_path):
+    rows = {"raw_events": [(i, i % 3, 0, i * 1000, "login", "{}") for i in range(30)], "payments": [(1, 0, 20_000, Decimal(1))]}
+    for name, table in rows.items():
+        spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        paths = journeys.paths_to_first_purchase(*(spark.read.parquet(f"{tmp_path}/{name}") for name in rows))
+        plan = [re.sub(r"^[\s:+\-*()\d]*", "", line) for line in paths._jdf.queryExecution().executedPlan().toString().splitlines()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    by_player = [i for i, step in enumerate(plan) if re.match(r"Exchange hashpartitioning\(event_user#\d+L?, \d+", step)]
+    sources = [next(step for step in plan[i + 1 :] if not step.startswith(("Project", "Filter"))) for i in by_player]
+    assert sources and not [step for step in sources if "Scan" in step]
